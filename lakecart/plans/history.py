@@ -44,8 +44,9 @@ class Load:
     operation: str = "overwrite"
 
 
-def history_ref(root: str, name: str = "load_history") -> TableRef:
-    return TableRef(name=name, location=f"{root}/{name}", partition_by=())
+def history_ref(root: str, name: str = "load_history", database: str | None = None) -> TableRef:
+    qualified = f"{database}.{name}" if database else name
+    return TableRef(name=qualified, location=f"{root}/{name}", partition_by=(), label=name)
 
 
 def ensure_history(spark: SparkSession, ref: TableRef) -> None:

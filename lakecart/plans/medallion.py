@@ -120,16 +120,22 @@ class Lake:
     """Locations and settings of one medallion deployment."""
 
     root: str
-    prefix: str = "shop"
+    database: str | None = None
     fmt: str = "parquet"
     unit_price: float = DEFAULT_UNIT_PRICE
     publish: bool = False
     gold: GoldTarget | None = None
     declared: dict = field(default_factory=lambda: dict(DEFAULT_DECLARED))
 
+    def ensure_database(self, spark: SparkSession) -> None:
+        if self.database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+
     def ref(self, layer: str, partition_by: tuple[str, ...] = ("ingest_date",)) -> TableRef:
-        name = f"{self.prefix}_{layer}"
-        return TableRef(name=name, location=f"{self.root}/{name}", fmt=self.fmt, partition_by=partition_by)
+        name = f"{self.database}.{layer}" if self.database else layer
+        return TableRef(
+            name=name, location=f"{self.root}/{layer}", fmt=self.fmt, partition_by=partition_by, label=layer
+        )
 
     @property
     def bronze(self) -> TableRef:
@@ -145,7 +151,7 @@ class Lake:
 
     @property
     def history(self) -> TableRef:
-        return hist.history_ref(self.root, f"{self.prefix}_load_history")
+        return hist.history_ref(self.root, "load_history", self.database)
 
     def gold_target(self) -> GoldTarget:
         # Gold is partitioned by load date here so a republished date can be
@@ -255,6 +261,7 @@ def load_bronze(
     """
     run_dates = sorted(set(run_dates))
     ref = lake.bronze
+    lake.ensure_database(spark)
     tables.create_if_missing(spark, ref, lake.columns("bronze_orders"))
     pages_of = pages.where(F.col("run_date").isin(run_dates))
 
@@ -304,7 +311,7 @@ def load_bronze(
             )
             counts = tables.replace_dates(spark, ref, rows, accepted)
         on_step("bronze_write", accepted)
-        loads = [hist.Load(ref.name, d, counts.get(d, 0)) for d in accepted]
+        loads = [hist.Load(ref.history_name, d, counts.get(d, 0)) for d in accepted]
         hist.record_loads(spark, lake.history, loads)
         on_step("bronze_history", accepted)
         return BronzeResult(accepted, rejected, drift, counts, loads)
@@ -325,9 +332,10 @@ def promote_silver(
     types, replacing each pending date.  Returns rows per promoted date.
     """
     sref = lake.silver
+    lake.ensure_database(spark)
     tables.create_if_missing(spark, sref, lake.columns("silver_orders"))
     history = hist.read_history(spark, lake.history)
-    pending = hist.pending_dates(history, lake.bronze.name, sref.name, dates)
+    pending = hist.pending_dates(history, lake.bronze.history_name, sref.history_name, dates)
     if not pending:
         return {}
     bronze = spark.table(lake.bronze.name).where(F.col("ingest_date").isin(list(pending)))
@@ -337,7 +345,7 @@ def promote_silver(
         lines = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in lake.columns("silver_orders")]))
     counts = tables.replace_dates(spark, sref, lines.select(*SILVER_COLUMNS), list(pending))
     on_step("silver_write", list(pending))
-    hist.record_loads(spark, lake.history, [hist.Load(sref.name, d, counts[d], pending[d]) for d in pending])
+    hist.record_loads(spark, lake.history, [hist.Load(sref.history_name, d, counts[d], pending[d]) for d in pending])
     on_step("silver_history", list(pending))
     return counts
 
@@ -352,30 +360,39 @@ class GoldResult:
 
 
 def publish_gold(
-    spark: SparkSession, lake: Lake, dates: list[dt.date] | None = None, on_step: Step = _noop
+    spark: SparkSession,
+    lake: Lake,
+    dates: list[dt.date] | None = None,
+    on_step: Step = _noop,
+    force: list[dt.date] | None = None,
 ) -> GoldResult:
     """Publish pending silver dates to the warehouse target.
 
     With publishing off nothing is written and no history row is added;
     the newest silver snapshot is still returned.  A replaceable target
     replaces a republished date; an append-only target refuses any date
-    it has been given before.
+    it has been given before.  ``force`` republishes the given dates even
+    when gold already holds their newest silver load.
     """
     target = lake.gold_target()
-    gold_name = target.table.name if target.table else f"{lake.prefix}_gold_orders"
+    gold_name = target.table.history_name if target.table else "gold_orders"
     history = hist.read_history(spark, lake.history)
-    silver_newest = hist.newest_by_date(history, lake.silver.name)
+    silver_name = lake.silver.history_name
+    silver_newest = hist.newest_by_date(history, silver_name)
     latest = None
     if silver_newest:
         latest = (
-            history.where(F.col("table_name") == lake.silver.name)
+            history.where(F.col("table_name") == silver_name)
             .orderBy(F.desc("committed_at"), F.desc("snapshot_id"))
             .select("snapshot_id")
             .first()[0]
         )
     if not lake.publish:
         return GoldResult({}, [], latest)
-    pending = hist.pending_dates(history, lake.silver.name, gold_name, dates)
+    pending = hist.pending_dates(history, silver_name, gold_name, dates)
+    if force:
+        forced = {d: silver_newest[d][0] for d in (force or []) if d in silver_newest}
+        pending = dict(sorted({**pending, **forced}.items()))
     if not pending:
         return GoldResult({}, [], latest)
     silver = spark.table(lake.silver.name).where(F.col("ingest_date").isin(list(pending)))
@@ -427,10 +444,11 @@ def run_dates(
     if dates is None:
         dates = [r[0] for r in pages.select("run_date").distinct().collect()]
     dates = sorted(set(dates))
+    lake.ensure_database(spark)
     tables.create_if_missing(spark, lake.bronze, lake.columns("bronze_orders"))
     todo = dates
     if resume:
-        loaded = set(hist.newest_by_date(hist.read_history(spark, lake.history), lake.bronze.name))
+        loaded = set(hist.newest_by_date(hist.read_history(spark, lake.history), lake.bronze.history_name))
         todo = [d for d in dates if d not in loaded]
     bronze = load_bronze(spark, lake, pages, todo, on_step) if todo else BronzeResult([], {}, [], {}, [])
     silver = promote_silver(spark, lake, dates, on_step)
@@ -447,3 +465,84 @@ def read_gold(spark: SparkSession, lake: Lake, dates: list[dt.date] | None = Non
     if dates is not None:
         df = df.where(F.col("ingest_date").isin(dates))
     return df.select(*SILVER_COLUMNS)
+
+
+# ----------------------------------------------------------- other entries
+
+def land_bronze_batch(spark: SparkSession, lake: Lake, batch: DataFrame, dates: list[dt.date] | None = None) -> dict[dt.date, int]:
+    """Replace bronze dates with an already typed batch of records.
+
+    For record batches that arrive as a table rather than as API pages
+    (for example an export of cart records).  Columns the table lacks are
+    added first; each date is replaced and gets one history row.
+    """
+    lake.ensure_database(spark)
+    ref = lake.bronze
+    tables.create_if_missing(spark, ref, lake.columns("bronze_orders"))
+    have = {n for n, _ in tables.table_columns(spark, ref)}
+    tables.add_columns(spark, ref, [(f.name, f.dataType) for f in batch.schema.fields if f.name not in have])
+    if dates is None:
+        dates = [r[0] for r in batch.select("ingest_date").distinct().collect()]
+    dates = sorted(dates)
+    counts = tables.replace_dates(spark, ref, batch, dates)
+    hist.record_loads(spark, lake.history, [hist.Load(ref.history_name, d, counts[d]) for d in dates])
+    return counts
+
+
+def bronze_drift(
+    spark: SparkSession,
+    lake: Lake,
+    pages: DataFrame,
+    run_dates: list[dt.date] | None = None,
+) -> tuple[list[DriftRow], list[dt.date], dict[dt.date, list[str]]]:
+    """Schema drift of each run date against bronze as loaded so far,
+    starting from the declared bronze columns, without writing anything.
+
+    Returns the drift rows, the accepted dates and the rejected dates with
+    their retyped columns.
+    """
+    from lakecart.operators.schema import parse_variant_schema
+
+    if run_dates is not None:
+        pages = pages.where(F.col("run_date").isin(run_dates))
+    records = page_records(pages, keep=("run_date",))
+    by_date = {
+        r["run_date"]: r["s"]
+        for r in records.groupBy("run_date").agg(F.schema_of_variant_agg("record").alias("s")).collect()
+    }
+    dates = sorted(run_dates if run_dates is not None else {r[0] for r in pages.select("run_date").distinct().collect()})
+    per_date = {d: FlatSchema.of(parse_variant_schema(s)) for d, s in by_date.items()}
+    start = {n: ((n,), t) for n, t in lake.columns("bronze_orders") if n != "ingest_date"}
+    typed = {n: t for n, t in lake.columns("silver_orders") if n in COPIED_TO_SILVER}
+    _, accepted, rejected, drift = fold_schema(start, per_date, typed, dates)
+    return drift, accepted, rejected
+
+
+def backfill(
+    spark: SparkSession,
+    lake: Lake,
+    pages: DataFrame,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    chunk_days: int = 31,
+    resume: bool = False,
+    on_step: Step = _noop,
+) -> list[RunResult]:
+    """Catch up run dates ``[first, last]`` (all page run dates by default).
+
+    Dates are taken oldest first in chunks of ``chunk_days`` run dates; each
+    chunk goes through bronze, silver and gold like one daily run, so the
+    table sees fields appear in date order.  Loaded dates are replaced, a
+    rejected date is reported and skipped.  With ``resume``, dates whose
+    bronze history row exists are not reloaded.
+    """
+    sel = pages.select("run_date").distinct()
+    if first is not None:
+        sel = sel.where(F.col("run_date") >= F.lit(first))
+    if last is not None:
+        sel = sel.where(F.col("run_date") <= F.lit(last))
+    dates = sorted(r[0] for r in sel.collect())
+    out = []
+    for i in range(0, len(dates), max(1, chunk_days)):
+        out.append(run_dates(spark, lake, pages, dates[i : i + chunk_days], resume=resume, on_step=on_step))
+    return out

@@ -34,6 +34,12 @@ class TableRef:
     fmt: str = "parquet"
     partition_by: tuple[str, ...] = ("ingest_date",)
     options: dict = field(default_factory=dict, hash=False, compare=False)
+    label: str | None = None
+
+    @property
+    def history_name(self) -> str:
+        """The name load-history rows use for this table."""
+        return self.label or self.name
 
 
 def _q(name: str) -> str:
@@ -46,7 +52,7 @@ def _ddl(columns: list[tuple[str, T.DataType]]) -> str:
 
 def _files_schema(spark: SparkSession, ref: TableRef) -> T.StructType | None:
     """Merged schema of the data files at the table location, if any."""
-    if not ref.location:
+    if not ref.location or not path_exists(spark, ref.location):
         return None
     try:
         return spark.read.format(ref.fmt).option("mergeSchema", "true").load(ref.location).schema
@@ -54,6 +60,14 @@ def _files_schema(spark: SparkSession, ref: TableRef) -> T.StructType | None:
         return None
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, through Hadoop's FileSystem for the URI."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(path))
+
+
 def exists(spark: SparkSession, ref: TableRef) -> bool:
     return spark.catalog.tableExists(ref.name)
 
@@ -151,8 +165,13 @@ def replace_dates(
     # files of the advisory size, a large date is split over many tasks and
     # small dates are not scattered into one file per task.
     observed.hint("rebalance", date_col).write.insertInto(ref.name, overwrite=True)
-    metrics = obs.get
-    counts = {d: int(metrics[d.isoformat()]) for d in dates}
+    try:
+        metrics = obs.get
+        counts = {d: int(metrics[d.isoformat()]) for d in dates}
+    except Exception:
+        # The optimizer removes the observation when it proves the batch
+        # empty; then no date received rows.
+        counts = {d: 0 for d in dates}
     present = partition_dates(spark, ref, date_col)
     empty = [d for d in dates if counts[d] == 0 and d in present]
     if empty:
