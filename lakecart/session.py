@@ -40,4 +40,4 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def unique_name(label: str) -> str:
     """A catalog table name that no other run uses."""
-    return f"{label}_{uuid.uuid4().hex[:10]}"
+    return f"{label.replace('-', '_')}_{uuid.uuid4().hex[:10]}"
