@@ -31,25 +31,40 @@ def _wrapped(body: Column) -> Column:
 
 def with_payload(pages: DataFrame) -> DataFrame:
     """Add ``payload`` (the body as VARIANT, NULL unless the body is exactly
-    one JSON value), ``kind`` (``object``, ``array``, ``other``) and
-    ``records`` (array of record variants; NULL unless the page is good)
-    and ``reason`` (NULL for a good page, else why it yields no records)."""
+    one JSON value), ``kind`` (``object``, ``array``, ``other``),
+    ``reason`` (NULL for a good page, else why it yields no records) and
+    ``records`` (array of record variants; NULL unless the page is good).
+
+    Each body is parsed once and every later step reads the parsed value
+    once.  The parse and ``records`` carry ``spark_partition_id()`` so that
+    they are not deterministic for the optimizer: a later filter (on
+    ``reason``, or the non-empty filter inferred for an explode of
+    ``records``) is then not pushed below them, which would inline the
+    parse and the scans of the payload into the filter and repeat them for
+    every page.
+    """
+    parse = F.when(
+        (F.spark_partition_id() >= 0) & F.col("body").isNotNull(), _wrapped(F.col("body"))
+    )
     w = F.col("_w")
-    parts = w.try_cast("array<variant>")
+    parts = F.col("_parts")
     complete = (
         w.isNotNull()
         & (F.size(parts) == 2)
         & (F.try_variant_get(w, "$[1]", "string") == F.lit("\u0000\u0001end-of-body"))
     )
-    payload = F.when(complete, parts[0])
-    top = F.schema_of_variant(F.col("payload"))
+    top = F.col("_top")
     kind = (
         F.when(top.startswith("OBJECT"), F.lit("object"))
         .when(top.startswith("ARRAY"), F.lit("array"))
         .otherwise(F.lit("other"))
     )
-    elements = F.col("payload").try_cast("array<variant>")
-    all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    elements = F.col("_elements")
+    # The merged element type is OBJECT only when every non-null element is
+    # an object (VOID when there are none); null elements are tested apart.
+    all_objects = (top.startswith("ARRAY<OBJECT") | (top == "ARRAY<VOID>")) & F.forall(
+        elements, lambda e: ~F.is_variant_null(e)
+    )
     status_ok = F.col("http_status").between(200, 299)
     reason = (
         F.when(F.col("http_status").isNull() | F.col("body").isNull(), F.lit("no_response"))
@@ -62,16 +77,19 @@ def with_payload(pages: DataFrame) -> DataFrame:
         .otherwise(F.lit("not_records"))
     )
     records = F.when(
-        F.col("reason").isNull(),
+        (F.spark_partition_id() >= 0) & F.col("reason").isNull(),
         F.when(F.col("kind") == "object", F.array(F.col("payload"))).otherwise(elements),
     )
     return (
-        pages.withColumn("_w", F.when(F.col("body").isNotNull(), _wrapped(F.col("body"))))
-        .withColumn("payload", payload)
-        .drop("_w")
+        pages.withColumn("_w", parse)
+        .withColumn("_parts", w.try_cast("array<variant>"))
+        .withColumn("payload", F.when(complete, parts[0]))
+        .withColumn("_top", F.schema_of_variant(F.col("payload")))
+        .withColumn("_elements", F.when(top.startswith("ARRAY"), F.col("payload").try_cast("array<variant>")))
         .withColumn("kind", kind)
         .withColumn("reason", reason)
         .withColumn("records", records)
+        .drop("_w", "_parts", "_top", "_elements")
     )
 
 
@@ -91,8 +109,8 @@ def page_records(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "endpoint
     ``keep``, ``position`` (0-based index in the page) and ``record``
     (VARIANT).  A lone object, envelopes included, is one record at
     position 0; repeated pages each give their records."""
-    parsed = with_payload(pages).where(F.col("reason").isNull())
-    return parsed.select(*keep, F.posexplode("records").alias("position", "record"))
+    # Pages that are not good have NULL records, which explode to no rows.
+    return with_payload(pages).select(*keep, F.posexplode("records").alias("position", "record"))
 
 
 def record_text_field(record: Column, key: str) -> Column:
