@@ -33,6 +33,7 @@ from lakecart.operators.schema import (
     FlatSchema,
     can_store,
     extract_column,
+    parse_variant_schema,
     widen,
 )
 from lakecart.plans import history as hist
@@ -282,8 +283,6 @@ def load_bronze(
             r["run_date"]: r["s"]
             for r in records.groupBy("run_date").agg(F.schema_of_variant_agg("record").alias("s")).collect()
         }
-        from lakecart.operators.schema import parse_variant_schema
-
         per_date = {d: FlatSchema.of(parse_variant_schema(s)) for d, s in by_date.items()}
         known = {}
         for flat in per_date.values():
@@ -501,8 +500,6 @@ def bronze_drift(
     Returns the drift rows, the accepted dates and the rejected dates with
     their retyped columns.
     """
-    from lakecart.operators.schema import parse_variant_schema
-
     if run_dates is not None:
         pages = pages.where(F.col("run_date").isin(run_dates))
     records = page_records(pages, keep=("run_date",))

@@ -108,13 +108,13 @@ def table_columns(spark: SparkSession, ref: TableRef) -> list[tuple[str, T.DataT
     return [(f.name, f.dataType) for f in spark.table(ref.name).schema.fields]
 
 
-def _temp_view(df: DataFrame) -> str:
+def temp_view(df: DataFrame) -> str:
     name = f"batch_{uuid.uuid4().hex[:12]}"
     df.createOrReplaceTempView(name)
     return name
 
 
-def _select_in_table_order(spark: SparkSession, ref: TableRef, df: DataFrame) -> DataFrame:
+def select_in_table_order(spark: SparkSession, ref: TableRef, df: DataFrame) -> DataFrame:
     """Batch columns matched by name to the table, in table order and types."""
     target = table_columns(spark, ref)
     names = {n for n, _ in target}
@@ -131,7 +131,7 @@ def _select_in_table_order(spark: SparkSession, ref: TableRef, df: DataFrame) ->
 
 def append(spark: SparkSession, ref: TableRef, df: DataFrame) -> None:
     """Append rows by column name, with no deduplication."""
-    view = _temp_view(_select_in_table_order(spark, ref, df))
+    view = temp_view(select_in_table_order(spark, ref, df))
     try:
         spark.sql(f"INSERT INTO {ref.name} SELECT * FROM {view}")
     finally:
@@ -155,7 +155,7 @@ def replace_dates(
         return {}
     if date_col not in ref.partition_by:
         raise ValueError(f"{ref.name} is not partitioned by {date_col}; dates cannot be replaced")
-    batch = _select_in_table_order(spark, ref, df.where(F.col(date_col).isin(list(dates))))
+    batch = select_in_table_order(spark, ref, df.where(F.col(date_col).isin(list(dates))))
     # Rows per date are counted while the batch is written, not by a second pass.
     obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
     observed = batch.observe(
@@ -177,7 +177,7 @@ def replace_dates(
     if empty:
         data_cols = [(n, t) for n, t in table_columns(spark, ref) if n != date_col]
         nothing = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in data_cols]))
-        view = _temp_view(nothing)
+        view = temp_view(nothing)
         try:
             for d in empty:
                 spark.sql(
