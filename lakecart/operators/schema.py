@@ -10,8 +10,8 @@ normalised to storable types:
 * whole numbers give ``bigint``, any fraction ``double``;
 * values of different kinds at one path (number and text, ...) give
   ``string``;
-* paths that are always null, empty objects and arrays with only null
-  elements give no column;
+* paths that are always null and empty objects give no column; arrays
+  that never hold a non-null element give ``array<string>``;
 * objects inside arrays stay structs with the union of their fields,
   sorted by name.
 """
@@ -44,7 +44,8 @@ def normalize_type(dt: T.DataType) -> T.DataType | None:
     """Map an inferred variant type to the type a column stores it as.
 
     Returns None when nothing is known about the values (always null,
-    empty object, array of nulls only).
+    empty object); an array whose elements are all null or absent holds
+    text as far as anything is known.
     """
     if isinstance(dt, T.NullType):
         return None
@@ -57,6 +58,9 @@ def normalize_type(dt: T.DataType) -> T.DataType | None:
     if isinstance(dt, _INTEGRAL):
         return T.LongType()
     if isinstance(dt, T.ArrayType):
+        if isinstance(dt.elementType, T.NullType):
+            # No element seen: fits any array column; stored as text.
+            return T.ArrayType(T.NullType(), True)
         inner = normalize_type(dt.elementType)
         return None if inner is None else T.ArrayType(inner, True)
     if isinstance(dt, T.StructType):
@@ -71,6 +75,22 @@ def normalize_type(dt: T.DataType) -> T.DataType | None:
     return dt
 
 
+def storage_type(dt: T.DataType) -> T.DataType:
+    """The type a new column is created with: unknown elements become text."""
+    if isinstance(dt, T.NullType):
+        return T.StringType()
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(storage_type(dt.elementType), True)
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, storage_type(f.dataType), True) for f in dt.fields])
+    return dt
+
+
+def type_text(dt: T.DataType | None) -> str | None:
+    """Lower-case Spark type text of an inferred type, as it is stored."""
+    return None if dt is None else storage_type(dt).simpleString()
+
+
 def parse_variant_schema(text: str | None) -> T.DataType | None:
     """Parse the text of ``schema_of_variant(_agg)`` into a storable type."""
     if text is None:
@@ -138,7 +158,7 @@ def infer_record_types_by(records: DataFrame, key: str, record_col: str = "recor
 
 def inferred_columns(dt: T.DataType | None) -> list[tuple[str, str]]:
     """``(column_name, data_type)`` of a flattened record type."""
-    return [(name, t.simpleString()) for name, (_, t) in FlatSchema.of(dt).columns.items()]
+    return [(name, type_text(t)) for name, (_, t) in FlatSchema.of(dt).columns.items()]
 
 
 # ------------------------------------------------------------ type storage

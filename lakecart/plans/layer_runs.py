@@ -154,7 +154,9 @@ def run_page_load_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("good_pages"),
         F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("quarantined_pages"),
-        F.coalesce(F.sum(F.size("records")), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("records").isNotNull(), F.size("records"))), F.lit(0))
+        .cast("bigint")
+        .alias("records"),
     )
     # The rejected dates are a handful of rows known on the driver.
     return summary.join(F.broadcast(rejected_dates), F.col("run_date") == F.col("d"), "left").select(

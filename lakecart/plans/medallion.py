@@ -34,6 +34,8 @@ from lakecart.operators.schema import (
     can_store,
     extract_column,
     parse_variant_schema,
+    storage_type,
+    type_text,
     widen,
 )
 from lakecart.plans import history as hist
@@ -210,8 +212,8 @@ def fold_schema(
         changes: dict[str, tuple[tuple[str, ...], T.DataType]] = {}
         for name, (path, t) in seen.items():
             if name not in current:
-                target = typed.get(name, t)
-                rows.append(DriftRow(d, name, "added", None, t.simpleString()))
+                target = typed.get(name, storage_type(t))
+                rows.append(DriftRow(d, name, "added", None, type_text(t)))
                 if not can_store(target, t):
                     retyped.append(name)
                 changes[name] = (path, target)
@@ -219,7 +221,7 @@ def fold_schema(
                 have = current[name][1]
                 if not can_store(have, t):
                     retyped.append(name)
-                    rows.append(DriftRow(d, name, "retyped", have.simpleString(), t.simpleString()))
+                    rows.append(DriftRow(d, name, "retyped", have.simpleString(), type_text(t)))
                 else:
                     wider = widen(have, t)
                     if wider != have:

@@ -18,9 +18,10 @@ from lakecart.sources.pages import (
 
 
 def run_quarantine_bad_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages that yield no records, with the reason (body kept)."""
+    """Pages that yield no records, with the reason.  (The quarantine table
+    written by the bronze job also keeps each page's body.)"""
     return quarantined_pages(read_table(spark, folder, "api_pages")).select(
-        "page_id", "run_date", "http_status", "reason", "body"
+        "page_id", "run_date", "http_status", "reason"
     )
 
 

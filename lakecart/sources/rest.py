@@ -97,6 +97,11 @@ def land_pages(spark: SparkSession, fetched: DataFrame, ref: TableRef) -> dict:
     return tables.replace_dates(spark, ref, fetched, dates, date_col="run_date")
 
 
+def read_landed(spark: SparkSession, ref: TableRef) -> DataFrame:
+    """Landed pages in capture column order."""
+    return spark.table(ref.name).select("page_id", "endpoint", "run_date", "fetched_at", "http_status", "body")
+
+
 def page_requests(pages: DataFrame, base_url: str) -> DataFrame:
     """Requests for the endpoints of earlier captures against ``base_url``."""
     return pages.select(

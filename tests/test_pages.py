@@ -99,3 +99,19 @@ def test_records_keep_repeats(spark):
     df = pages(spark, [(200, '[{"id":1},{"id":1}]'), (200, '[{"id":1},{"id":1}]')])
     assert page_records(df).count() == 4
     assert page_records(df).where(F.col("position") == 1).count() == 2
+
+
+def test_empty_arrays_infer_as_text_arrays(spark):
+    df = pages(spark, [(200, '[{"id":1,"tags":[]},{"id":2,"tags":[null]}]')])
+    assert dict(inferred_columns(infer_record_type(page_records(df))))["tags"] == "array<string>"
+
+
+def test_empty_arrays_fit_an_array_of_structs_column(spark):
+    from pyspark.sql import types as T
+
+    from lakecart.operators.schema import can_store, parse_variant_schema, storage_type, widen
+
+    products = T.ArrayType(T.StructType([T.StructField("productId", T.LongType())]))
+    unknown = FlatSchema.of(parse_variant_schema("OBJECT<products: ARRAY<VOID>>")).types()["products"]
+    assert can_store(products, unknown) and widen(products, unknown) == products
+    assert storage_type(unknown) == T.ArrayType(T.StringType())
