@@ -142,3 +142,29 @@ def test_append_only_target_refuses_republish(spark):
     res = m.publish_gold(spark, lk, force=[D2])
     assert res.refused == [D2]
     assert spark.read.parquet(target.options["path"]).count() == first
+
+
+def test_backfill_equals_daily_runs(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/api_pages.parquet")
+    dates = sorted(r[0] for r in pages.select("run_date").distinct().collect())[:6]
+    some = pages.where(F.col("run_date").isin(dates))
+    daily = lake(spark, publish=True)
+    union = []
+    for d in dates:
+        m.run_dates(spark, daily, some, [d])
+        union += [tuple(r) for r in m.read_gold(spark, daily, [d]).collect()]
+    back = lake(spark, publish=True)
+    m.backfill(spark, back, some, chunk_days=4)
+    assert sorted(union, key=str) == sorted(map(tuple, m.read_gold(spark, back).collect()), key=str)
+
+
+def test_command_line_daily_run(spark, sf001, capsys):
+    from lakecart.__main__ import main
+
+    pages = spark.read.parquet(f"{sf001}/api_pages.parquet")
+    first = pages.agg(F.min("run_date")).first()[0]
+    root = new_work_dir(spark, "cli")
+    assert main(["daily", "--pages", f"{sf001}/api_pages.parquet", "--root", root,
+                 "--database", unique_name("cli"), "--run-date", first.isoformat(), "--publish"]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["accepted"] == [first.isoformat()] and out["gold_rows"]
