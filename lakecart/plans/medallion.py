@@ -405,16 +405,18 @@ def publish_gold(
         published_before = set(hist.newest_by_date(history, gold_name))
         refused = [d for d in pending if d in published_before]
         fresh = [d for d in pending if d not in published_before]
-        rows = silver.where(F.col("ingest_date").isin(fresh)) if fresh else silver.limit(0)
         obs_counts = {d: 0 for d in fresh}
         if fresh:
-            counted = rows.groupBy("ingest_date").count().collect()
-            obs_counts.update({r["ingest_date"]: r["count"] for r in counted})
+            # Published rows are silver's rows of those dates; their counts
+            # come from silver's partitions, not from a pass over the data.
+            obs_counts.update(tables.rows_per_date(spark, lake.silver, fresh))
+            rows = silver.where(F.col("ingest_date").isin(fresh)).select(*SILVER_COLUMNS)
             rows.write.format(target.fmt).options(**target.options).mode("append").save()
         counts = obs_counts
         pending = {d: pending[d] for d in fresh}
     on_step("gold_write", list(pending))
-    hist.record_loads(spark, lake.history, [hist.Load(gold_name, d, counts[d], pending[d], "append" if target.table is None else "overwrite") for d in pending])
+    operation = "append" if target.table is None else "overwrite"
+    hist.record_loads(spark, lake.history, [hist.Load(gold_name, d, counts[d], pending[d], operation) for d in pending])
     on_step("gold_history", list(pending))
     return GoldResult(counts, refused, latest)
 

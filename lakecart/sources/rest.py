@@ -52,12 +52,16 @@ def fetch_pages(
     timeout: float = 30.0,
     transport: Transport = http_get,
     retries: int = 2,
+    pages_per_task: int = 1,
 ) -> DataFrame:
-    """Fetch every requested URL on the executors, one page per task.
+    """Fetch every requested URL on the executors, ``pages_per_task`` pages
+    per task (one by default; raise it when a run fetches very many pages,
+    to bound the number of tasks).
 
     A page with no response is tried ``retries`` more times in its task.
     """
-    n = max(1, requests.select("page_id").distinct().count())
+    pages = requests.select("page_id").distinct().count()
+    n = max(1, -(-pages // max(1, pages_per_task)))
     spread = requests.repartition(n, "page_id")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

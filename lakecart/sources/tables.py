@@ -148,30 +148,32 @@ def replace_dates(
     """Make the rows of each date in ``dates`` exactly the batch's rows.
 
     Dates outside ``dates`` are never touched.  A date with no rows in the
-    batch ends up empty.  Returns the rows the table now holds per date,
-    as counted while writing, which is what a history row records.
+    batch ends up empty.  Returns the rows each date now holds, counted
+    from the written partitions (Parquet footers only), which is what a
+    history row records.
     """
     if not dates:
         return {}
     if date_col not in ref.partition_by:
         raise ValueError(f"{ref.name} is not partitioned by {date_col}; dates cannot be replaced")
     batch = select_in_table_order(spark, ref, df.where(F.col(date_col).isin(list(dates))))
-    # Rows per date are counted while the batch is written, not by a second pass.
-    obs = Observation(f"rows_{uuid.uuid4().hex[:12]}")
-    observed = batch.observe(
-        obs, *[F.count(F.when(F.col(date_col) == F.lit(d), F.lit(1))).alias(d.isoformat()) for d in dates]
-    )
+    # The dates the batch holds are collected while it is written (one
+    # set-valued aggregate, bounded by the number of dates), not by a
+    # second pass over the batch.
+    obs = Observation(f"dates_{uuid.uuid4().hex[:12]}")
+    observed = batch.observe(obs, F.collect_set(F.col(date_col)).alias("dates"))
     # Rebalance on the date: with adaptive execution each date becomes
     # files of the advisory size, a large date is split over many tasks and
     # small dates are not scattered into one file per task.
     observed.hint("rebalance", date_col).write.insertInto(ref.name, overwrite=True)
     try:
-        metrics = obs.get
-        counts = {d: int(metrics[d.isoformat()]) for d in dates}
+        written = set(obs.get["dates"])
     except Exception:
         # The optimizer removes the observation when it proves the batch
         # empty; then no date received rows.
-        counts = {d: 0 for d in dates}
+        written = set()
+    counts = rows_per_date(spark, ref, [d for d in dates if d in written], date_col) if written else {}
+    counts = {d: counts.get(d, 0) for d in dates}
     present = partition_dates(spark, ref, date_col)
     empty = [d for d in dates if counts[d] == 0 and d in present]
     if empty:
