@@ -172,3 +172,130 @@ def test_bronze_rows_of_accepted_dates(spark, sf001, captured):
             ] += 1
     got = Counter(tuple(x) for x in lr.run_bronze_ingest(spark, sf001).collect())
     assert got == want
+
+
+def _by_date(captured):
+    by_date = defaultdict(list)
+    for r, reason, records in captured:
+        by_date[r.run_date].extend(records or [])
+    return by_date
+
+
+
+
+def _rejected(captured):
+    numeric = {"shipping_fee", "discount"}
+    rejected = set()
+    by_date = _by_date(captured)
+    for d in sorted(by_date):
+        seen, bad = set(), False
+        for rec in by_date[d]:
+            for k, v in rec.items():
+                if isinstance(v, (int, float)) and not isinstance(v, bool):
+                    seen.add(k)
+                if k in numeric and isinstance(v, str):
+                    bad = True
+        if bad:
+            rejected.add(d)
+        else:
+            numeric |= seen
+    return rejected
+
+
+def test_conform_posts(spark, sf001, captured):
+    want = Counter()
+    for r, reason, records in captured:
+        if r.endpoint.startswith("/posts"):
+            for rec in records or []:
+                want[(text(rec.get("userId")), text(rec.get("id")), rec.get("title"), rec.get("body"), r.run_date)] += 1
+    got = Counter(tuple(x) for x in lr.run_conform_posts_to_bronze(spark, sf001).collect())
+    assert got == want
+
+
+def test_page_load_summary(spark, sf001, captured):
+    rejected = _rejected(captured)
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for r, reason, records in captured:
+        w = want[r.run_date]
+        w[0] += 1
+        w[1 if reason is None else 2] += 1
+        w[3] += len(records or [])
+    want = {d: (*v, d in rejected) for d, v in want.items()}
+    got = {r.run_date: tuple(r)[1:] for r in lr.run_page_load_summary(spark, sf001).collect()}
+    assert got == want
+
+
+def _leaf_paths(rec, prefix=""):
+    out = {}
+    for k, v in rec.items():
+        if isinstance(v, dict):
+            out.update(_leaf_paths(v, prefix + k + "."))
+        else:
+            out[prefix + k] = v
+    return out
+
+
+def test_schema_evolution_and_nested_fields(spark, sf001, captured):
+    rejected = _rejected(captured)
+    by_date = {d: recs for d, recs in _by_date(captured).items() if d not in rejected}
+    columns = {"userId", "id", "title", "body"}
+    for recs in by_date.values():
+        for rec in recs:
+            columns |= {p for p, v in _leaf_paths(rec).items() if v is not None}
+    want = {}
+    nested = {}
+    for d, recs in by_date.items():
+        leaves = [_leaf_paths(rec) for rec in recs]
+        for c in columns:
+            want[(d, c)] = sum(1 for leaf in leaves if leaf.get(c) is not None)
+        elements = [e for rec in recs for e in (rec.get("products") or [])]
+        if elements:
+            nested[d] = (
+                len(elements),
+                sum(1 for e in elements if e is not None and e.get("color") is not None),
+                sum(1 for e in elements if e is not None and e.get("quantity") is not None),
+            )
+    got = {(r.ingest_date, r.column_name): r.non_null for r in lr.run_schema_evolution(spark, sf001).collect()}
+    assert got == want
+    got_nested = {r.ingest_date: tuple(r)[1:] for r in lr.run_nested_field_evolution(spark, sf001).collect()}
+    assert got_nested == nested
+
+
+def test_daily_run_gold_rows(spark, sf001, captured):
+    by_date = _by_date(captured)
+    day = max(by_date)
+    want = Counter()
+    for rec in by_date[day]:
+        for e in rec.get("products") or []:
+            q = None if e is None else e.get("quantity")
+            fee, disc = rec.get("shipping_fee"), rec.get("discount")
+            want[
+                (
+                    text(rec.get("id")),
+                    text(rec.get("userId")),
+                    None if e is None else text(e.get("productId")),
+                    q,
+                    None if q is None else q * 10.0,
+                    None if fee is None else float(fee),
+                    None if disc is None else float(disc),
+                    text(rec.get("date")),
+                    day,
+                )
+            ] += 1
+    got = Counter(tuple(x) for x in lr.run_daily_medallion_run(spark, sf001).collect())
+    assert got == want
+
+
+def test_record_load_history(spark, sf001):
+    carts = read_table(spark, sf001, "carts").collect()
+    lines = Counter()
+    for r in carts:
+        lines[r.ingest_date] += len(r.products or [])
+    rows = sorted(lr.run_record_load_history(spark, sf001).collect(), key=lambda r: r.ingest_date)
+    assert [r.ingest_date for r in rows] == sorted(lines)
+    assert all(r.table_name == "silver_orders" and r.operation == "overwrite" for r in rows)
+    assert {r.ingest_date: r.added_records for r in rows} == dict(lines)
+    assert len({r.snapshot_id for r in rows}) == len(rows)
+    times = [r.committed_at for r in rows]
+    assert all(a < b for a, b in zip(times, times[1:]))
+    assert all(r.source_snapshot_id is not None for r in rows)
