@@ -111,7 +111,16 @@ def run_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     accepted date and column, how many rows hold a value."""
     lake, result = _loaded_bronze(spark, folder, "evolution")
     bronze = spark.table(lake.bronze.name).where(F.col("ingest_date").isin(result.accepted))
-    return column_fill(bronze)
+    filled = column_fill(bronze)
+    # Accepted dates that landed no rows still get a row per column.
+    empty = [d for d in result.accepted if result.counts.get(d, 0) == 0]
+    if not empty:
+        return filled
+    columns = [c for c in bronze.columns if c != "ingest_date"]
+    zeros = spark.createDataFrame(
+        [(d, c, 0) for d in empty for c in columns], "ingest_date date, column_name string, non_null bigint"
+    )
+    return filled.unionByName(zeros)
 
 
 def nested_fill(bronze: DataFrame) -> DataFrame:

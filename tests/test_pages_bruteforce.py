@@ -35,9 +35,16 @@ def text(v):
     return v if isinstance(v, str) else json.dumps(v)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def captured(spark, sf001):
-    rows = read_table(spark, sf001, "api_pages").collect()
+def captured(spark, folder):
+    rows = read_table(spark, folder, "api_pages").collect()
     out = []
     for r in rows:
         reason, records = classify(r.http_status, r.body)
@@ -45,18 +52,18 @@ def captured(spark, sf001):
     return out
 
 
-def test_quarantine_reasons(spark, sf001, captured):
-    got = {r.page_id: r.reason for r in quarantined_pages(read_table(spark, sf001, "api_pages")).collect()}
+def test_quarantine_reasons(spark, folder, captured):
+    got = {r.page_id: r.reason for r in quarantined_pages(read_table(spark, folder, "api_pages")).collect()}
     want = {r.page_id: reason for r, reason, _ in captured if reason is not None}
     assert got == want
 
 
-def test_parse_payloads(spark, sf001, captured):
+def test_parse_payloads(spark, folder, captured):
     want = Counter()
     for r, reason, records in captured:
         for i, rec in enumerate(records or []):
             want[(r.page_id, i, text(rec.get("id")), text(rec.get("userId")), len(rec))] += 1
-    got = Counter(tuple(x) for x in parse_payloads(read_table(spark, sf001, "api_pages")).collect())
+    got = Counter(tuple(x) for x in parse_payloads(read_table(spark, folder, "api_pages")).collect())
     assert got == want
 
 
@@ -122,16 +129,16 @@ def flatten(t, prefix=""):
     return out
 
 
-def test_infer_record_schema(spark, sf001, captured):
+def test_infer_record_schema(spark, folder, captured):
     t = None
     for _, _, records in captured:
         for rec in records or []:
             t = merge(t, type_of(rec))
-    got = {r.column_name: r.data_type for r in infer_record_schema(spark, read_table(spark, sf001, "api_pages")).collect()}
+    got = {r.column_name: r.data_type for r in infer_record_schema(spark, read_table(spark, folder, "api_pages")).collect()}
     assert got == flatten(t)
 
 
-def test_bronze_rows_of_accepted_dates(spark, sf001, captured):
+def test_bronze_rows_of_accepted_dates(spark, folder, captured):
     numeric = {"shipping_fee", "discount"}
     by_date = defaultdict(list)
     for r, reason, records in captured:
@@ -170,7 +177,7 @@ def test_bronze_rows_of_accepted_dates(spark, sf001, captured):
                     d,
                 )
             ] += 1
-    got = Counter(tuple(x) for x in lr.run_bronze_ingest(spark, sf001).collect())
+    got = Counter(tuple(x) for x in lr.run_bronze_ingest(spark, folder).collect())
     assert got == want
 
 
@@ -202,17 +209,17 @@ def _rejected(captured):
     return rejected
 
 
-def test_conform_posts(spark, sf001, captured):
+def test_conform_posts(spark, folder, captured):
     want = Counter()
     for r, reason, records in captured:
         if r.endpoint.startswith("/posts"):
             for rec in records or []:
                 want[(text(rec.get("userId")), text(rec.get("id")), rec.get("title"), rec.get("body"), r.run_date)] += 1
-    got = Counter(tuple(x) for x in lr.run_conform_posts_to_bronze(spark, sf001).collect())
+    got = Counter(tuple(x) for x in lr.run_conform_posts_to_bronze(spark, folder).collect())
     assert got == want
 
 
-def test_page_load_summary(spark, sf001, captured):
+def test_page_load_summary(spark, folder, captured):
     rejected = _rejected(captured)
     want = defaultdict(lambda: [0, 0, 0, 0])
     for r, reason, records in captured:
@@ -221,7 +228,7 @@ def test_page_load_summary(spark, sf001, captured):
         w[1 if reason is None else 2] += 1
         w[3] += len(records or [])
     want = {d: (*v, d in rejected) for d, v in want.items()}
-    got = {r.run_date: tuple(r)[1:] for r in lr.run_page_load_summary(spark, sf001).collect()}
+    got = {r.run_date: tuple(r)[1:] for r in lr.run_page_load_summary(spark, folder).collect()}
     assert got == want
 
 
@@ -235,7 +242,7 @@ def _leaf_paths(rec, prefix=""):
     return out
 
 
-def test_schema_evolution_and_nested_fields(spark, sf001, captured):
+def test_schema_evolution_and_nested_fields(spark, folder, captured):
     rejected = _rejected(captured)
     by_date = {d: recs for d, recs in _by_date(captured).items() if d not in rejected}
     columns = {"userId", "id", "title", "body"}
@@ -255,13 +262,13 @@ def test_schema_evolution_and_nested_fields(spark, sf001, captured):
                 sum(1 for e in elements if e is not None and e.get("color") is not None),
                 sum(1 for e in elements if e is not None and e.get("quantity") is not None),
             )
-    got = {(r.ingest_date, r.column_name): r.non_null for r in lr.run_schema_evolution(spark, sf001).collect()}
+    got = {(r.ingest_date, r.column_name): r.non_null for r in lr.run_schema_evolution(spark, folder).collect()}
     assert got == want
-    got_nested = {r.ingest_date: tuple(r)[1:] for r in lr.run_nested_field_evolution(spark, sf001).collect()}
+    got_nested = {r.ingest_date: tuple(r)[1:] for r in lr.run_nested_field_evolution(spark, folder).collect()}
     assert got_nested == nested
 
 
-def test_daily_run_gold_rows(spark, sf001, captured):
+def test_daily_run_gold_rows(spark, folder, captured):
     by_date = _by_date(captured)
     day = max(by_date)
     want = Counter()
@@ -282,16 +289,16 @@ def test_daily_run_gold_rows(spark, sf001, captured):
                     day,
                 )
             ] += 1
-    got = Counter(tuple(x) for x in lr.run_daily_medallion_run(spark, sf001).collect())
+    got = Counter(tuple(x) for x in lr.run_daily_medallion_run(spark, folder).collect())
     assert got == want
 
 
-def test_record_load_history(spark, sf001):
-    carts = read_table(spark, sf001, "carts").collect()
+def test_record_load_history(spark, folder):
+    carts = read_table(spark, folder, "carts").collect()
     lines = Counter()
     for r in carts:
         lines[r.ingest_date] += len(r.products or [])
-    rows = sorted(lr.run_record_load_history(spark, sf001).collect(), key=lambda r: r.ingest_date)
+    rows = sorted(lr.run_record_load_history(spark, folder).collect(), key=lambda r: r.ingest_date)
     assert [r.ingest_date for r in rows] == sorted(lines)
     assert all(r.table_name == "silver_orders" and r.operation == "overwrite" for r in rows)
     assert {r.ingest_date: r.added_records for r in rows} == dict(lines)

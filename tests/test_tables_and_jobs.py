@@ -168,3 +168,20 @@ def test_command_line_daily_run(spark, sf001, capsys):
                  "--database", unique_name("cli"), "--run-date", first.isoformat(), "--publish"]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out["accepted"] == [first.isoformat()] and out["gold_rows"]
+
+
+def test_lake_survives_a_lost_catalog(spark):
+    pages = capture(spark)
+    lk = lake(spark, publish=True)
+    m.backfill(spark, lk, pages, last=D3)
+    before = sorted(map(tuple, m.read_gold(spark, lk).collect()), key=str)
+    # A new session with an empty catalog: only the files remain.
+    for ref in (lk.bronze, lk.silver, lk.ref("gold_orders"), lk.quarantine, lk.history):
+        spark.sql(f"DROP TABLE IF EXISTS {ref.name}")
+    m.backfill(spark, lk, pages, resume=True)
+    after = m.read_gold(spark, lk)
+    assert sorted(map(tuple, after.where(F.col("ingest_date") <= D3).collect()), key=str) == before
+    assert counts(after) == {D2: 4, D3: 2}
+    assert {"shipping_fee", "discount", "products"} <= set(spark.table(lk.bronze.name).columns)
+    hist = read_history(spark, lk.history)
+    assert all(r["count"] == 1 for r in hist.groupBy("table_name", "ingest_date").count().collect())
