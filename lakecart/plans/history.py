@@ -95,32 +95,60 @@ def read_history(spark: SparkSession, ref: TableRef) -> DataFrame:
     return spark.table(ref.name)
 
 
-def newest_by_date(history: DataFrame, table_name: str) -> dict[dt.date, tuple[int, int | None]]:
-    """``{ingest_date: (snapshot_id, source_snapshot_id)}`` of a table's newest rows."""
+def newest_rows(history: DataFrame, table_names: list[str]) -> dict[str, dict[dt.date, tuple]]:
+    """Newest row per load date of each named table, from one query.
+
+    Returns ``{table: {ingest_date: (snapshot_id, source_snapshot_id,
+    committed_at)}}``; the history holds a few rows per table and date, so
+    the result is small whatever the data volume.
+    """
     rows = (
-        history.where(F.col("table_name") == F.lit(table_name))
-        .groupBy("ingest_date")
+        history.where(F.col("table_name").isin(list(table_names)))
+        .groupBy("table_name", "ingest_date")
         .agg(
             F.max_by(
-                F.struct("snapshot_id", "source_snapshot_id"), F.struct("committed_at", "snapshot_id")
+                F.struct("snapshot_id", "source_snapshot_id", "committed_at"),
+                F.struct("committed_at", "snapshot_id"),
             ).alias("n")
         )
         .collect()
     )
-    return {r["ingest_date"]: (r["n"]["snapshot_id"], r["n"]["source_snapshot_id"]) for r in rows}
+    out: dict[str, dict] = {name: {} for name in table_names}
+    for r in rows:
+        n = r["n"]
+        out[r["table_name"]][r["ingest_date"]] = (n["snapshot_id"], n["source_snapshot_id"], n["committed_at"])
+    return out
 
 
-def pending_dates(history: DataFrame, source: str, target: str, dates: list[dt.date] | None = None) -> dict[dt.date, int]:
+def newest_by_date(history: DataFrame, table_name: str) -> dict[dt.date, tuple[int, int | None]]:
+    """``{ingest_date: (snapshot_id, source_snapshot_id)}`` of a table's newest rows."""
+    return {d: v[:2] for d, v in newest_rows(history, [table_name])[table_name].items()}
+
+
+def pending_between(
+    newest: dict[str, dict], source: str, target: str, dates: list[dt.date] | None = None
+) -> dict[dt.date, int]:
     """Source dates whose newest load the target has not been built from.
 
     Returns ``{date: source snapshot id}``; restricted to ``dates`` if given.
     """
-    src = newest_by_date(history, source)
-    tgt = newest_by_date(history, target)
+    src, tgt = newest.get(source, {}), newest.get(target, {})
     out = {}
-    for d, (snap, _) in src.items():
+    for d, (snap, _, _) in src.items():
         if dates is not None and d not in dates:
             continue
         if d not in tgt or tgt[d][1] != snap:
             out[d] = snap
     return dict(sorted(out.items()))
+
+
+def pending_dates(history: DataFrame, source: str, target: str, dates: list[dt.date] | None = None) -> dict[dt.date, int]:
+    """Source dates whose newest load the target has not been built from."""
+    return pending_between(newest_rows(history, [source, target]), source, target, dates)
+
+
+def latest_of(newest: dict[dt.date, tuple]) -> int | None:
+    """The newest snapshot of a table from its newest row per date."""
+    if not newest:
+        return None
+    return max(newest.values(), key=lambda v: (v[2], v[0]))[0]

@@ -275,7 +275,7 @@ def load_bronze(
         )
         qref = lake.quarantine
         tables.create_if_missing(spark, qref, [(f.name, f.dataType) for f in bad.schema.fields])
-        tables.replace_dates(spark, qref, bad, run_dates, date_col="run_date")
+        tables.replace_dates(spark, qref, bad, run_dates, date_col="run_date", count_rows=False)
         on_step("quarantine", run_dates)
 
         records = parsed.where(F.col("reason").isNull()).select(
@@ -377,22 +377,14 @@ def publish_gold(
     """
     target = lake.gold_target()
     gold_name = target.table.history_name if target.table else "gold_orders"
-    history = hist.read_history(spark, lake.history)
     silver_name = lake.silver.history_name
-    silver_newest = hist.newest_by_date(history, silver_name)
-    latest = None
-    if silver_newest:
-        latest = (
-            history.where(F.col("table_name") == silver_name)
-            .orderBy(F.desc("committed_at"), F.desc("snapshot_id"))
-            .select("snapshot_id")
-            .first()[0]
-        )
+    newest = hist.newest_rows(hist.read_history(spark, lake.history), [silver_name, gold_name])
+    latest = hist.latest_of(newest[silver_name])
     if not lake.publish:
         return GoldResult({}, [], latest)
-    pending = hist.pending_dates(history, silver_name, gold_name, dates)
+    pending = hist.pending_between(newest, silver_name, gold_name, dates)
     if force:
-        forced = {d: silver_newest[d][0] for d in (force or []) if d in silver_newest}
+        forced = {d: newest[silver_name][d][0] for d in force if d in newest[silver_name]}
         pending = dict(sorted({**pending, **forced}.items()))
     if not pending:
         return GoldResult({}, [], latest)
@@ -402,7 +394,7 @@ def publish_gold(
         tables.create_if_missing(spark, target.table, lake.columns("gold_orders"))
         counts = tables.replace_dates(spark, target.table, silver, list(pending))
     else:
-        published_before = set(hist.newest_by_date(history, gold_name))
+        published_before = set(newest[gold_name])
         refused = [d for d in pending if d in published_before]
         fresh = [d for d in pending if d not in published_before]
         obs_counts = {d: 0 for d in fresh}

@@ -144,13 +144,15 @@ def replace_dates(
     df: DataFrame,
     dates: list[dt.date],
     date_col: str = "ingest_date",
+    count_rows: bool = True,
 ) -> dict[dt.date, int]:
     """Make the rows of each date in ``dates`` exactly the batch's rows.
 
     Dates outside ``dates`` are never touched.  A date with no rows in the
     batch ends up empty.  Returns the rows each date now holds, counted
     from the written partitions (Parquet footers only), which is what a
-    history row records.
+    history row records (with ``count_rows=False``, 1 marks a date that
+    received rows and the partitions are not read back).
     """
     if not dates:
         return {}
@@ -172,7 +174,10 @@ def replace_dates(
         # The optimizer removes the observation when it proves the batch
         # empty; then no date received rows.
         written = set()
-    counts = rows_per_date(spark, ref, [d for d in dates if d in written], date_col) if written else {}
+    if count_rows and written:
+        counts = rows_per_date(spark, ref, [d for d in dates if d in written], date_col)
+    else:
+        counts = {d: 1 for d in written}
     counts = {d: counts.get(d, 0) for d in dates}
     present = partition_dates(spark, ref, date_col)
     empty = [d for d in dates if counts[d] == 0 and d in present]
