@@ -101,6 +101,10 @@ def parse_variant_schema(text: str | None) -> T.DataType | None:
 class ColumnNameCollision(ValueError):
     """Two different JSON paths flatten to the same dot-joined name."""
 
+    def __init__(self, column: str, message: str):
+        super().__init__(message)
+        self.column = column
+
 
 def flatten_type(dt: T.DataType | None, prefix: tuple[str, ...] = ()) -> dict[tuple[str, ...], T.DataType]:
     """Flatten nested structs of a record type to ``{key path: leaf type}``.
@@ -136,7 +140,7 @@ class FlatSchema:
         for path, t in flatten_type(dt).items():
             name = column_name(path)
             if name in cols:
-                raise ColumnNameCollision(f"JSON paths {cols[name][0]} and {path} both flatten to '{name}'")
+                raise ColumnNameCollision(name, f"JSON paths {cols[name][0]} and {path} both flatten to '{name}'")
             cols[name] = (path, t)
         return cls(cols)
 

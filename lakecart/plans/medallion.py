@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from lakecart.operators.lines import DEFAULT_UNIT_PRICE, SILVER_COLUMNS, cart_lines
 from lakecart.operators.schema import (
+    ColumnNameCollision,
     FlatSchema,
     can_store,
     extract_column,
@@ -238,6 +239,19 @@ def fold_schema(
     return current, accepted, rejected, drift
 
 
+def flat_per_date(type_text_by_date: dict) -> tuple[dict, dict]:
+    """Flattened record schema per date; dates whose records flatten two
+    different JSON paths to one column name are returned apart, with the
+    colliding name, to be rejected."""
+    flats, collisions = {}, {}
+    for d, text in type_text_by_date.items():
+        try:
+            flats[d] = FlatSchema.of(parse_variant_schema(text))
+        except ColumnNameCollision as err:
+            collisions[d] = [err.column]
+    return flats, collisions
+
+
 def _table_flat(spark: SparkSession, ref: TableRef, known: dict) -> dict[str, tuple[tuple[str, ...], T.DataType]]:
     out = {}
     for name, t in tables.table_columns(spark, ref):
@@ -285,13 +299,16 @@ def load_bronze(
             r["run_date"]: r["s"]
             for r in records.groupBy("run_date").agg(F.schema_of_variant_agg("record").alias("s")).collect()
         }
-        per_date = {d: FlatSchema.of(parse_variant_schema(s)) for d, s in by_date.items()}
+        per_date, collisions = flat_per_date(by_date)
         known = {}
         for flat in per_date.values():
             known.update(flat.columns)
         start = _table_flat(spark, ref, known)
         typed = {n: t for n, t in lake.columns("silver_orders") if n in COPIED_TO_SILVER}
-        final, accepted, rejected, drift = fold_schema(start, per_date, typed, run_dates)
+        final, accepted, rejected, drift = fold_schema(
+            start, per_date, typed, [d for d in run_dates if d not in collisions]
+        )
+        rejected = dict(sorted({**rejected, **collisions}.items()))
 
         new_cols = [(n, t) for n, (_, t) in final.items() if n not in start]
         widened = [n for n in start if final[n][1] != start[n][1]]
@@ -504,11 +521,11 @@ def bronze_drift(
         for r in records.groupBy("run_date").agg(F.schema_of_variant_agg("record").alias("s")).collect()
     }
     dates = sorted(run_dates if run_dates is not None else {r[0] for r in pages.select("run_date").distinct().collect()})
-    per_date = {d: FlatSchema.of(parse_variant_schema(s)) for d, s in by_date.items()}
+    per_date, collisions = flat_per_date(by_date)
     start = {n: ((n,), t) for n, t in lake.columns("bronze_orders") if n != "ingest_date"}
     typed = {n: t for n, t in lake.columns("silver_orders") if n in COPIED_TO_SILVER}
-    _, accepted, rejected, drift = fold_schema(start, per_date, typed, dates)
-    return drift, accepted, rejected
+    _, accepted, rejected, drift = fold_schema(start, per_date, typed, [d for d in dates if d not in collisions])
+    return drift, accepted, dict(sorted({**rejected, **collisions}.items()))
 
 
 def backfill(

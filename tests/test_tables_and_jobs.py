@@ -185,3 +185,16 @@ def test_lake_survives_a_lost_catalog(spark):
     assert {"shipping_fee", "discount", "products"} <= set(spark.table(lk.bronze.name).columns)
     hist = read_history(spark, lk.history)
     assert all(r["count"] == 1 for r in hist.groupBy("table_name", "ingest_date").count().collect())
+
+
+def test_colliding_names_reject_only_their_date(spark):
+    rows = [
+        (1, "/carts", D1, dt.datetime(2026, 1, 1, 1), 200, json.dumps([{"id": 1, "a": {"b": 2}}])),
+        (2, "/carts", D2, dt.datetime(2026, 1, 2, 1), 200, json.dumps([{"id": 2, "a.b": 1, "a": {"b": 2}}])),
+        (3, "/carts", D3, dt.datetime(2026, 1, 3, 1), 200, json.dumps([{"id": 3, "a": {"b": 4}}])),
+    ]
+    lk = lake(spark)
+    res = m.load_bronze(spark, lk, spark.createDataFrame(rows, PAGES_DDL), [D1, D2, D3])
+    assert res.accepted == [D1, D3] and res.rejected == {D2: ["a.b"]}
+    got = sorted((r.id, r["a.b"]) for r in spark.table(lk.bronze.name).collect())
+    assert got == [("1", 2), ("3", 4)]
