@@ -282,7 +282,22 @@ def load_bronze(
     tables.create_if_missing(spark, ref, lake.columns("bronze_orders"))
     pages_of = pages.where(F.col("run_date").isin(run_dates))
 
-    parsed = with_payload(pages_of).persist(StorageLevel.MEMORY_AND_DISK)
+    # Cache only what the later steps read: the records of good pages and
+    # the body of failed pages (kept in quarantine), not the parsed payload.
+    parsed = (
+        with_payload(pages_of)
+        .select(
+            "page_id",
+            "endpoint",
+            "run_date",
+            "fetched_at",
+            "http_status",
+            "reason",
+            F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+            "records",
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "page_id", "endpoint", "fetched_at", "http_status", "reason", "body", "run_date"

@@ -86,3 +86,20 @@ def test_late_arrival_reads_only_leading_iso_dates(spark):
     df = spark.createDataFrame(rows, "date string, ingest_date date")
     got = {r.ingest_date: (r.rows, r.late_rows, r.unreadable_rows) for r in br.late_arrival_report(df).collect()}
     assert got == {dt.date(2026, 1, 5): (5, 2, 2), dt.date(2026, 3, 5): (1, 0, 1)}
+
+
+def test_current_state_table_merges_in_place(spark, sf001):
+    from lakecart.plans.current_state import merge_date
+    from lakecart.session import new_work_dir, unique_name
+    from lakecart.sources.tables import TableRef
+
+    carts = read_table(spark, sf001, "carts")
+    dates = sorted(r[0] for r in carts.select("ingest_date").distinct().collect())[:5]
+    ref = TableRef(unique_name("current"), new_work_dir(spark, "current"), partition_by=())
+    for d in dates:
+        merge_date(spark, ref, carts.where(F.col("ingest_date") == d))
+    key = lambda r: (r.order_id, r.first_ingest_date, r.last_ingest_date, r.load_dates)
+    once = sorted(map(key, br.current_carts(carts.where(F.col("ingest_date").isin(dates))).collect()))
+    assert sorted(map(key, spark.table(ref.name).collect())) == once
+    merge_date(spark, ref, carts.where(F.col("ingest_date") == dates[-1]))
+    assert sorted(map(key, spark.table(ref.name).collect())) == once
