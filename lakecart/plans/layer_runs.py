@@ -265,9 +265,14 @@ class StopRun(RuntimeError):
 
 def run_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a backfill after a chunk's bronze write, before its history
-    rows, then start the same backfill again with ``resume``."""
+    rows, then start the same backfill again with ``resume``.
+
+    The backfill is cut into about three chunks so the stop falls after
+    the first chunk has completed.
+    """
     lake = new_lake(spark, folder, "resume", publish=True)
     pages = read_table(spark, folder, "api_pages")
+    budget = pages.count() // 3 + 1
     seen = {"bronze_write": 0}
 
     def stop_second_chunk(step: str, dates: list) -> None:
@@ -277,10 +282,10 @@ def run_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
                 raise StopRun(f"stopped after bronze write of {len(dates)} dates")
 
     try:
-        m.backfill(spark, lake, pages, on_step=stop_second_chunk)
+        m.backfill(spark, lake, pages, max_pages_per_chunk=budget, on_step=stop_second_chunk)
     except StopRun:
         pass
-    m.backfill(spark, lake, pages, resume=True)
+    m.backfill(spark, lake, pages, max_pages_per_chunk=budget, resume=True)
     return m.read_gold(spark, lake)
 
 

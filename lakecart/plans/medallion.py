@@ -543,31 +543,55 @@ def bronze_drift(
     return drift, accepted, dict(sorted({**rejected, **collisions}.items()))
 
 
+def plan_chunks(page_counts: dict[dt.date, int], max_pages: int, max_days: int | None = None) -> list[list[dt.date]]:
+    """Group consecutive run dates, oldest first, into chunks of at most
+    ``max_pages`` pages (a larger date is a chunk of its own) and at most
+    ``max_days`` dates."""
+    chunks: list[list[dt.date]] = []
+    current: list[dt.date] = []
+    size = 0
+    for d in sorted(page_counts):
+        n = page_counts[d]
+        full = current and (size + n > max_pages or (max_days is not None and len(current) >= max_days))
+        if full:
+            chunks.append(current)
+            current, size = [], 0
+        current.append(d)
+        size += n
+    if current:
+        chunks.append(current)
+    return chunks
+
+
 def backfill(
     spark: SparkSession,
     lake: Lake,
     pages: DataFrame,
     first: dt.date | None = None,
     last: dt.date | None = None,
-    chunk_days: int = 31,
+    max_pages_per_chunk: int = 500_000,
+    chunk_days: int | None = None,
     resume: bool = False,
     on_step: Step = _noop,
 ) -> list[RunResult]:
     """Catch up run dates ``[first, last]`` (all page run dates by default).
 
-    Dates are taken oldest first in chunks of ``chunk_days`` run dates; each
-    chunk goes through bronze, silver and gold like one daily run, so the
-    table sees fields appear in date order.  Loaded dates are replaced, a
+    Dates are taken oldest first in chunks of consecutive dates holding at
+    most ``max_pages_per_chunk`` pages (and at most ``chunk_days`` dates);
+    each chunk goes through bronze, silver and gold like one daily run, so
+    the table sees fields appear in date order and each job's size is
+    bounded by volume rather than by the calendar.  Page counts per date
+    read only the ``run_date`` column.  Loaded dates are replaced, a
     rejected date is reported and skipped.  With ``resume``, dates whose
     bronze history row exists are not reloaded.
     """
-    sel = pages.select("run_date").distinct()
+    sel = pages.select("run_date")
     if first is not None:
         sel = sel.where(F.col("run_date") >= F.lit(first))
     if last is not None:
         sel = sel.where(F.col("run_date") <= F.lit(last))
-    dates = sorted(r[0] for r in sel.collect())
+    counts = {r[0]: r[1] for r in sel.groupBy("run_date").count().collect()}
     out = []
-    for i in range(0, len(dates), max(1, chunk_days)):
-        out.append(run_dates(spark, lake, pages, dates[i : i + chunk_days], resume=resume, on_step=on_step))
+    for chunk in plan_chunks(counts, max_pages_per_chunk, chunk_days):
+        out.append(run_dates(spark, lake, pages, chunk, resume=resume, on_step=on_step))
     return out

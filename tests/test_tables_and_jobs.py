@@ -198,3 +198,17 @@ def test_colliding_names_reject_only_their_date(spark):
     assert res.accepted == [D1, D3] and res.rejected == {D2: ["a.b"]}
     got = sorted((r.id, r["a.b"]) for r in spark.table(lk.bronze.name).collect())
     assert got == [("1", 2), ("3", 4)]
+
+
+def test_plan_chunks_bounds_pages_and_days():
+    counts = {dt.date(2026, 1, i): n for i, n in zip(range(1, 8), [5, 5, 20, 1, 1, 1, 1])}
+    assert m.plan_chunks(counts, 10) == [
+        [dt.date(2026, 1, 1), dt.date(2026, 1, 2)],
+        [dt.date(2026, 1, 3)],
+        [dt.date(2026, 1, i) for i in range(4, 8)],
+    ]
+    assert m.plan_chunks(counts, 100, max_days=3) == [
+        [dt.date(2026, 1, i) for i in range(1, 4)],
+        [dt.date(2026, 1, i) for i in range(4, 7)],
+        [dt.date(2026, 1, 7)],
+    ]
