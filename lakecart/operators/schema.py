@@ -192,7 +192,10 @@ def can_store(table: T.DataType, value: T.DataType | None) -> bool:
 
 
 def widen(table: T.DataType, value: T.DataType | None) -> T.DataType:
-    """``table`` with the struct fields ``value`` adds (inside arrays too)."""
+    """``table`` with the struct fields ``value`` adds (inside arrays too).
+
+    Only nested structs are widened; they keep their fields sorted by name.
+    """
     if value is None:
         return table
     if isinstance(table, T.ArrayType) and isinstance(value, T.ArrayType):
@@ -201,7 +204,11 @@ def widen(table: T.DataType, value: T.DataType | None) -> T.DataType:
         have = {f.name: f for f in table.fields}
         fields = [T.StructField(f.name, widen(f.dataType, _field_type(value, f.name)), True) for f in table.fields]
         fields += [T.StructField(f.name, f.dataType, True) for f in value.fields if f.name not in have]
-        return T.StructType(fields)
+        if not fields or len(fields) == len(table.fields):
+            return T.StructType(fields)
+        # Nested structs are inferred with fields sorted by name; a widened
+        # one stays sorted (Parquet matches nested fields by name).
+        return T.StructType(sorted(fields, key=lambda f: f.name))
     return table
 
 

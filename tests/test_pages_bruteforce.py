@@ -306,3 +306,72 @@ def test_record_load_history(spark, folder):
     times = [r.committed_at for r in rows]
     assert all(a < b for a, b in zip(times, times[1:]))
     assert all(r.source_snapshot_id is not None for r in rows)
+
+
+def _fits(table, value):
+    """Whether a column of type ``table`` stores ``value`` without loss."""
+    if value is None or table == value:
+        return True
+    if table == "string":
+        return isinstance(value, str)
+    if table == "double":
+        return value in ("bigint", "double")
+    if isinstance(table, tuple) and isinstance(value, tuple) and table[0] == value[0] == "array":
+        return _fits(table[1], value[1])
+    if isinstance(table, tuple) and isinstance(value, tuple) and table[0] == value[0] == "struct":
+        have = dict(table[1])
+        return all(_fits(have[k], t) for k, t in value[1] if k in have)
+    return False
+
+
+def _flat_types(t, prefix=""):
+    out = {}
+    for k, x in (t[1] if t else ()):
+        if isinstance(x, tuple) and x[0] == "struct":
+            out.update(_flat_types(x, prefix + k + "."))
+        elif x is not None and not (isinstance(x, tuple) and x[0] == "struct"):
+            if isinstance(x, tuple) and x[0] == "array" and isinstance(x[1], tuple) and render(x[1]) is None:
+                continue
+            out[prefix + k] = x
+    return out
+
+
+def _widen(table, value):
+    if isinstance(table, tuple) and isinstance(value, tuple) and table[0] == value[0] == "array":
+        return ("array", _widen(table[1], value[1]) if value[1] is not None else table[1])
+    if isinstance(table, tuple) and isinstance(value, tuple) and table[0] == value[0] == "struct":
+        fields = dict(table[1])
+        for k, t in value[1]:
+            fields[k] = _widen(fields[k], t) if k in fields else t
+        return ("struct", tuple(sorted(fields.items())))
+    return table
+
+
+def test_schema_drift(spark, folder, captured):
+    table = {"userId": "string", "id": "string", "title": "string", "body": "string"}
+    money = {"shipping_fee": "double", "discount": "double", "date": "string"}
+    want = set()
+    for d, recs in sorted(_by_date(captured).items()):
+        t = None
+        for rec in recs:
+            t = merge(t, type_of(rec))
+        seen = _flat_types(t)
+        changes, bad = {}, False
+        for name, vt in seen.items():
+            if name not in table:
+                want.add((d, name, "added", None, render(vt) or "array<string>"))
+                target = money.get(name, vt)
+                bad |= not _fits(target, vt)
+                changes[name] = target if not (isinstance(target, tuple) and target == ("array", None)) else ("array", "string")
+            elif not _fits(table[name], vt):
+                bad = True
+                want.add((d, name, "retyped", render(table[name]), render(vt)))
+            else:
+                changes[name] = _widen(table[name], vt)
+        for name, tt in table.items():
+            if name not in seen:
+                want.add((d, name, "missing", render(tt), None))
+        if not bad:
+            table.update(changes)
+    got = {tuple(r) for r in lr.run_schema_drift(spark, folder).collect()}
+    assert got == want
