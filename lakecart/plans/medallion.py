@@ -153,6 +153,10 @@ class Lake:
     def quarantine(self) -> TableRef:
         return self.ref("quarantine_pages", partition_by=("run_date",))
 
+    @property
+    def rejections(self) -> TableRef:
+        return self.ref("rejected_dates", partition_by=("run_date",))
+
     @property
     def history(self) -> TableRef:
         return hist.history_ref(self.root, "load_history", self.database)
@@ -334,6 +338,7 @@ def load_bronze(
             tables.replace_definition(spark, ref, cols)
         else:
             tables.add_columns(spark, ref, new_cols)
+        record_rejections(spark, lake, drift, rejected, run_dates)
         on_step("bronze_schema", run_dates)
 
         counts: dict[dt.date, int] = {}
@@ -352,6 +357,39 @@ def load_bronze(
         parsed.unpersist()
 
 
+REJECTION_SCHEMA = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("table_type", T.StringType()),
+        T.StructField("batch_type", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+    ]
+)
+
+
+def record_rejections(
+    spark: SparkSession,
+    lake: Lake,
+    drift: list[DriftRow],
+    rejected: dict[dt.date, list[str]],
+    run_dates: list[dt.date],
+) -> None:
+    """Store why each rejected run date was refused, one row per column.
+
+    The run dates of this load are replaced, so a date accepted on a rerun
+    loses its old rejection rows.
+    """
+    types = {(r.run_date, r.column_name): (r.old_type, r.new_type) for r in drift if r.change == "retyped"}
+    rows = [
+        (col, *types.get((d, col), (None, None)), d) for d, cols in sorted(rejected.items()) for col in cols
+    ]
+    ref = lake.rejections
+    tables.create_if_missing(spark, ref, [(f.name, f.dataType) for f in REJECTION_SCHEMA.fields])
+    tables.replace_dates(
+        spark, ref, spark.createDataFrame(rows, REJECTION_SCHEMA), run_dates, date_col="run_date", count_rows=False
+    )
+
+
 # ------------------------------------------------------------------ silver
 
 def promote_silver(

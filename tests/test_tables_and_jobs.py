@@ -87,6 +87,8 @@ def test_load_sequence_evolves_and_rejects(spark):
     assert sorted(r.total_amount for r in gold.where(F.col("ingest_date") == D2).collect()) == [10.0, 10.0, 40.0, 40.0]
     q = spark.table(lk.quarantine.name).collect()
     assert [(r.page_id, r.reason) for r in q] == [(4, "http_status")]
+    rej = [tuple(r) for r in spark.table(lk.rejections.name).collect()]
+    assert rej == [("discount", "double", "string", D4)]
 
 
 def test_rerun_and_resume_give_same_gold(spark):
