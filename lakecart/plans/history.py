@@ -95,6 +95,21 @@ def read_history(spark: SparkSession, ref: TableRef) -> DataFrame:
     return spark.table(ref.name)
 
 
+def newest_per_table_date(history: DataFrame, table_names: list[str]) -> DataFrame:
+    """Newest row per table and load date of the named tables, as a frame."""
+    return (
+        history.where(F.col("table_name").isin(list(table_names)))
+        .groupBy("table_name", "ingest_date")
+        .agg(
+            F.max_by(
+                F.struct("snapshot_id", "source_snapshot_id", "committed_at"),
+                F.struct("committed_at", "snapshot_id"),
+            ).alias("n")
+        )
+        .select("table_name", "ingest_date", "n.snapshot_id", "n.source_snapshot_id", "n.committed_at")
+    )
+
+
 def newest_rows(history: DataFrame, table_names: list[str]) -> dict[str, dict[dt.date, tuple]]:
     """Newest row per load date of each named table, from one query.
 

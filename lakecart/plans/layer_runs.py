@@ -259,6 +259,15 @@ def run_backfill_dates(spark: SparkSession, folder: str) -> DataFrame:
     return m.read_gold(spark, lake)
 
 
+def run_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill every run date of the captures, then reconcile the layers."""
+    from lakecart.plans.reconciliation import layer_reconciliation
+
+    lake = new_lake(spark, folder, "reconcile", publish=True)
+    m.backfill(spark, lake, read_table(spark, folder, "api_pages"))
+    return layer_reconciliation(spark, lake)
+
+
 class StopRun(RuntimeError):
     """Raised by a step hook to stop a run part way."""
 

@@ -375,3 +375,15 @@ def test_schema_drift(spark, folder, captured):
             table.update(changes)
     got = {tuple(r) for r in lr.run_schema_drift(spark, folder).collect()}
     assert got == want
+
+
+def test_layer_reconciliation(spark, folder, captured):
+    rejected = _rejected(captured)
+    want = {}
+    for d, recs in _by_date(captured).items():
+        if d in rejected or not recs:
+            continue
+        elements = sum(len(rec.get("products") or []) for rec in recs)
+        want[d] = (len(recs), elements, elements, elements, True, True, True)
+    got = {r.ingest_date: tuple(r)[1:] for r in lr.run_layer_reconciliation(spark, folder).collect()}
+    assert got == want

@@ -214,3 +214,19 @@ def test_plan_chunks_bounds_pages_and_days():
         [dt.date(2026, 1, i) for i in range(4, 7)],
         [dt.date(2026, 1, 7)],
     ]
+
+
+def test_layer_reconciliation_flags_stale_and_lost_lines(spark):
+    from lakecart.plans.reconciliation import layer_reconciliation
+
+    pages = capture(spark)
+    lk = lake(spark, publish=True)
+    m.run_dates(spark, lk, pages)
+    rows = {r.ingest_date: r for r in layer_reconciliation(spark, lk).collect()}
+    assert set(rows) == {D1, D2, D3, D5}
+    assert all(r.balanced and r.silver_current and r.gold_current for r in rows.values())
+    assert (rows[D2].bronze_elements, rows[D2].silver_lines, rows[D2].gold_lines) == (4, 4, 4)
+    # Reload bronze for one date without promoting: silver is now stale.
+    m.load_bronze(spark, lk, pages, [D3])
+    rows = {r.ingest_date: r for r in layer_reconciliation(spark, lk).collect()}
+    assert not rows[D3].silver_current and rows[D2].silver_current
