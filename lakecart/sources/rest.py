@@ -111,3 +111,23 @@ def page_requests(pages: DataFrame, base_url: str) -> DataFrame:
     return pages.select(
         "page_id", "endpoint", "run_date", F.concat(F.lit(base_url.rstrip("/")), F.col("endpoint")).alias("url")
     )
+
+
+def pages_from_files(spark: SparkSession, path: str, run_date) -> DataFrame:
+    """Page captures from raw API responses landed as files, one response
+    per file (e.g. by an external fetcher), for one run date.
+
+    Each file becomes one page: ``endpoint`` is the file name, the body its
+    whole text, ``fetched_at`` the file's modification time, the status
+    200; ``page_id`` is a 63-bit hash of the full path, stable across
+    reruns.
+    """
+    files = spark.read.option("wholetext", "true").text(path)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("page_id"),
+        F.col("_metadata.file_name").alias("endpoint"),
+        F.lit(run_date).cast("date").alias("run_date"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).cast("int").alias("http_status"),
+        F.col("value").alias("body"),
+    )
