@@ -521,6 +521,15 @@ def run_dates(
     return RunResult(bronze, silver, gold)
 
 
+def latest_snapshot_id(spark: SparkSession, lake: Lake, layer: str) -> int | None:
+    """The newest committed snapshot of a layer table (``bronze_orders``,
+    ``silver_orders``, ``gold_orders``), or None when it has no history.
+    Equal commit times go to the larger snapshot id."""
+    name = layer
+    newest = hist.newest_rows(hist.read_history(spark, lake.history), [name])[name]
+    return hist.latest_of(newest)
+
+
 def read_gold(spark: SparkSession, lake: Lake, dates: list[dt.date] | None = None) -> DataFrame:
     target = lake.gold_target()
     if target.table is None:
