@@ -133,7 +133,7 @@ class Lake:
 
     def ensure_database(self, spark: SparkSession) -> None:
         if self.database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
 
     def ref(self, layer: str, partition_by: tuple[str, ...] = ("ingest_date",)) -> TableRef:
         name = f"{self.database}.{layer}" if self.database else layer

@@ -12,18 +12,25 @@ landed copy, so a retried downstream task never fetches a page again.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import urllib.error
 import urllib.request
 from typing import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.sources import tables
 from lakecart.sources.tables import TableRef
 
+# Functions of this module run inside Python workers; ship them by value so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CAPTURE_DDL = (
     "page_id long, endpoint string, run_date date, fetched_at timestamp, http_status int, body string"
 )
@@ -90,15 +97,22 @@ def fetch_pages(
     return spread.mapInPandas(fetch, CAPTURE_DDL)
 
 
-def land_pages(spark: SparkSession, fetched: DataFrame, ref: TableRef) -> dict:
-    """Store fetched pages once, replacing their run dates; returns rows per date."""
+def land_pages(spark: SparkSession, fetched: DataFrame, ref: TableRef, run_dates: list) -> dict:
+    """Store fetched pages once, replacing ``run_dates`` (taken from the
+    requests, so the fetch runs only for the write); rows per date."""
     tables.create_if_missing(
         spark,
         ref,
         [(f.name, f.dataType) for f in spark.createDataFrame([], CAPTURE_DDL).schema.fields],
     )
-    dates = [r[0] for r in fetched.select("run_date").distinct().collect()]
-    return tables.replace_dates(spark, ref, fetched, dates, date_col="run_date")
+    return tables.replace_dates(spark, ref, fetched, sorted(run_dates), date_col="run_date")
+
+
+def fetch_and_land(spark: SparkSession, requests: DataFrame, ref: TableRef, **fetch_options) -> dict:
+    """Fetch every request on the executors and land the responses, each
+    page fetched once per run."""
+    dates = [r[0] for r in requests.select("run_date").distinct().collect()]
+    return land_pages(spark, fetch_pages(requests, **fetch_options), ref, dates)
 
 
 def read_landed(spark: SparkSession, ref: TableRef) -> DataFrame:

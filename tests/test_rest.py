@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakecart.session import new_work_dir, unique_name
 from lakecart.sources.pages import with_payload
-from lakecart.sources.rest import fetch_pages, land_pages, pages_from_files, read_landed
+from lakecart.sources.rest import fetch_and_land, pages_from_files, read_landed
 from lakecart.sources.tables import TableRef
 
 RESPONSES = {
@@ -30,13 +30,20 @@ def test_fetch_and_land_once(spark):
         [(i, url.split("api.test")[1], d, url) for i, url in enumerate(RESPONSES)],
         "page_id long, endpoint string, run_date date, url string",
     )
-    fetched = fetch_pages(reqs, transport=transport, retries=1)
     ref = TableRef(unique_name("landed"), new_work_dir(spark, "landed"), partition_by=("run_date",))
-    assert land_pages(spark, fetched, ref) == {d: 4}
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(url, timeout):
+        calls.add(1)
+        return transport(url, timeout)
+
+    assert fetch_and_land(spark, reqs, ref, transport=counted, retries=1) == {d: 4}
+    # One call per page, two for the page without a response (one retry).
+    assert calls.value == 5
     landed = read_landed(spark, ref)
     reasons = {r.page_id: r.reason for r in with_payload(landed).collect()}
     assert reasons == {0: None, 1: "http_status", 2: "no_response", 3: "malformed_json"}
-    assert land_pages(spark, fetched, ref) == {d: 4}
+    assert fetch_and_land(spark, reqs, ref, transport=transport) == {d: 4}
     assert landed.count() == 4
 
 
