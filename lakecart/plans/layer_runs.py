@@ -325,11 +325,11 @@ def run_create_table_if_missing(spark: SparkSession, folder: str) -> DataFrame:
             label=name,
         )
         refs[name] = ref
-        tables.create_if_missing(spark, ref, [(n, m._TYPE_NAMES[t]) for n, t, _ in cols])
+        tables.create_if_missing(spark, ref, [(n, m.TYPE_NAMES[t]) for n, t, _ in cols])
     if "silver_orders" in refs:
         tables.append(spark, refs["silver_orders"], cart_lines(read_table(spark, folder, "carts")))
     for name, cols in declared.items():
-        tables.create_if_missing(spark, refs[name], [(n, m._TYPE_NAMES[t]) for n, t, _ in cols])
+        tables.create_if_missing(spark, refs[name], [(n, m.TYPE_NAMES[t]) for n, t, _ in cols])
     parts = [
         spark.table(ref.name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"),

@@ -44,7 +44,7 @@ from lakecart.sources import tables
 from lakecart.sources.pages import page_records, with_payload
 from lakecart.sources.tables import TableRef
 
-_TYPE_NAMES = {
+TYPE_NAMES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
     "bigint": T.LongType(),
@@ -167,7 +167,7 @@ class Lake:
         return self.gold or GoldTarget(table=self.ref("gold_orders"))
 
     def columns(self, layer: str) -> list[tuple[str, T.DataType]]:
-        return [(n, _TYPE_NAMES[t]) for n, t, _ in self.declared[layer]]
+        return [(n, TYPE_NAMES[t]) for n, t, _ in self.declared[layer]]
 
 
 @dataclass

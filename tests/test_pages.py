@@ -115,3 +115,24 @@ def test_empty_arrays_fit_an_array_of_structs_column(spark):
     unknown = FlatSchema.of(parse_variant_schema("OBJECT<products: ARRAY<VOID>>")).types()["products"]
     assert can_store(products, unknown) and widen(products, unknown) == products
     assert storage_type(unknown) == T.ArrayType(T.StringType())
+
+
+def test_conform_matches_by_name(spark):
+    from pyspark.sql import types as T
+
+    from lakecart.operators.schema import conform
+
+    df = spark.createDataFrame([(2, "7", 1.5)], "quantity long, customer_id string, shipping_fee double")
+    target = [
+        ("order_id", T.StringType()),
+        ("customer_id", T.StringType()),
+        ("quantity", T.IntegerType()),
+        ("shipping_fee", T.DoubleType()),
+    ]
+    out = conform(df, target)
+    assert out.columns == ["order_id", "customer_id", "quantity", "shipping_fee"]
+    assert tuple(out.first()) == (None, "7", 2, 1.5)
+    with pytest.raises(ValueError):
+        conform(df.withColumn("extra", F.lit(1)), target)
+    with pytest.raises(ValueError):
+        conform(df, target, allow_missing=False)
