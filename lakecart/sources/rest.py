@@ -60,10 +60,12 @@ def fetch_pages(
     transport: Transport = http_get,
     retries: int = 2,
     pages_per_task: int = 1,
+    max_in_flight: int = 1,
 ) -> DataFrame:
     """Fetch every requested URL on the executors, ``pages_per_task`` pages
     per task (one by default; raise it when a run fetches very many pages,
-    to bound the number of tasks).
+    to bound the number of tasks), at most ``max_in_flight`` requests at a
+    time within a task.
 
     A page with no response is tried ``retries`` more times in its task.
     """
@@ -71,28 +73,30 @@ def fetch_pages(
     n = max(1, -(-pages // max(1, pages_per_task)))
     spread = requests.repartition(n, "page_id")
 
+    def one(row) -> dict:
+        status, body = None, None
+        for _ in range(retries + 1):
+            status, body = transport(row.url, timeout)
+            if status is not None:
+                break
+        return {
+            "page_id": row.page_id,
+            "endpoint": row.endpoint,
+            "run_date": row.run_date,
+            "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)),
+            "http_status": status,
+            "body": body,
+        }
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                status, body = None, None
-                for _ in range(retries + 1):
-                    status, body = transport(row.url, timeout)
-                    if status is not None:
-                        break
-                out.append(
-                    {
-                        "page_id": row.page_id,
-                        "endpoint": row.endpoint,
-                        "run_date": row.run_date,
-                        "fetched_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)),
-                        "http_status": status,
-                        "body": body,
-                    }
-                )
-            frame = pd.DataFrame(out, columns=["page_id", "endpoint", "run_date", "fetched_at", "http_status", "body"])
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, max_in_flight)) as pool:
+            for pdf in batches:
+                out = list(pool.map(one, pdf.itertuples(index=False)))
+                frame = pd.DataFrame(out, columns=["page_id", "endpoint", "run_date", "fetched_at", "http_status", "body"])
+                frame["http_status"] = frame["http_status"].astype("Int32")
+                yield frame
 
     return spread.mapInPandas(fetch, CAPTURE_DDL)
 

@@ -43,8 +43,9 @@ def test_fetch_and_land_once(spark):
     landed = read_landed(spark, ref)
     reasons = {r.page_id: r.reason for r in with_payload(landed).collect()}
     assert reasons == {0: None, 1: "http_status", 2: "no_response", 3: "malformed_json"}
-    assert fetch_and_land(spark, reqs, ref, transport=transport) == {d: 4}
+    assert fetch_and_land(spark, reqs, ref, transport=transport, pages_per_task=4, max_in_flight=4) == {d: 4}
     assert landed.count() == 4
+    assert {r.page_id: r.reason for r in with_payload(landed).collect()} == reasons
 
 
 def test_pages_from_files(spark):
