@@ -135,13 +135,20 @@ class FlatSchema:
     columns: dict[str, tuple[tuple[str, ...], T.DataType]]
 
     @classmethod
-    def of(cls, dt: T.DataType | None) -> "FlatSchema":
+    def of(cls, dt: T.DataType | None, fold_case: bool = False) -> "FlatSchema":
+        """Flatten a record type; two paths giving the same column name
+        raise :class:`ColumnNameCollision`, and so do names equal but for
+        case when ``fold_case`` (table columns resolve without regard to
+        case)."""
         cols: dict[str, tuple[tuple[str, ...], T.DataType]] = {}
+        folded: dict[str, str] = {}
         for path, t in flatten_type(dt).items():
             name = column_name(path)
-            if name in cols:
-                raise ColumnNameCollision(name, f"JSON paths {cols[name][0]} and {path} both flatten to '{name}'")
+            other = folded.get(name.lower() if fold_case else name)
+            if other is not None:
+                raise ColumnNameCollision(name, f"JSON paths {cols[other][0]} and {path} both give column '{name}'")
             cols[name] = (path, t)
+            folded[name.lower() if fold_case else name] = name
         return cls(cols)
 
     def types(self) -> dict[str, T.DataType]:

@@ -215,8 +215,13 @@ def fold_schema(
         seen = flat.columns
         rows, retyped = [], []
         changes: dict[str, tuple[tuple[str, ...], T.DataType]] = {}
+        folded = {n.lower(): n for n in current}
         for name, (path, t) in seen.items():
-            if name not in current:
+            if name not in current and name.lower() in folded:
+                # A new key equal to a column but for case cannot be added.
+                retyped.append(name)
+                rows.append(DriftRow(d, name, "retyped", current[folded[name.lower()]][1].simpleString(), type_text(t)))
+            elif name not in current:
                 target = typed.get(name, storage_type(t))
                 rows.append(DriftRow(d, name, "added", None, type_text(t)))
                 if not can_store(target, t):
@@ -250,7 +255,7 @@ def flat_per_date(type_text_by_date: dict) -> tuple[dict, dict]:
     flats, collisions = {}, {}
     for d, text in type_text_by_date.items():
         try:
-            flats[d] = FlatSchema.of(parse_variant_schema(text))
+            flats[d] = FlatSchema.of(parse_variant_schema(text), fold_case=True)
         except ColumnNameCollision as err:
             collisions[d] = [err.column]
     return flats, collisions

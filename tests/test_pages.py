@@ -136,3 +136,8 @@ def test_conform_matches_by_name(spark):
         conform(df.withColumn("extra", F.lit(1)), target)
     with pytest.raises(ValueError):
         conform(df, target, allow_missing=False)
+
+
+def test_inference_keeps_keys_that_differ_in_case(spark):
+    df = pages(spark, [(200, '[{"userId": 1, "userid": "x"}]')])
+    assert dict(inferred_columns(infer_record_type(page_records(df)))) == {"userId": "bigint", "userid": "string"}
