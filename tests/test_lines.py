@@ -12,6 +12,7 @@ CARTS_DDL = (
 
 
 def test_explode_edge_cases(spark):
+    # Made-up carts covering empty, absent, null and repeated elements.
     d = dt.date(2026, 1, 1)
     rows = [
         ("1", "7", "2026-01-01T09:30:00Z", [("1", 4, None), ("2", 1, None)], 4.5, 0.25, d),

@@ -16,6 +16,7 @@ PAGES_DDL = "page_id long, endpoint string, run_date date, fetched_at timestamp,
 
 
 def pages(spark, bodies):
+    """Page captures around bodies made up for each test."""
     d = dt.date(2026, 1, 1)
     t = dt.datetime(2026, 1, 1, 5)
     rows = [(i, "/carts?skip=0", d, t, status, body) for i, (status, body) in enumerate(bodies)]
@@ -23,6 +24,7 @@ def pages(spark, bodies):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up bodies, some deliberately broken (truncated, trailing text).
     df = pages(
         spark,
         [
