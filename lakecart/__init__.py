@@ -7,6 +7,11 @@ history table, and a set of reports reads the layers and the history.
 
 All work is expressed with DataFrame / Spark SQL operations; the session,
 locations, table format and run dates are arguments, nothing runs on import.
+
+Main entry points::
+
+    from lakecart.plans.medallion import Lake, run_dates, backfill
+    from lakecart.operators.lines import cart_lines
 """
 
 __version__ = "0.1.0"
