@@ -153,24 +153,35 @@ def run_nested_field_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_page_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run date: pages, loadable and quarantined pages, records, and
-    whether the date is rejected by the retyping rule."""
+    whether the date is rejected by the retyping rule.  The bodies are
+    parsed once and cached for both the counts and the retyping fold."""
     lake = new_lake(spark, folder, "summary")
     pages = read_table(spark, folder, "api_pages")
-    _, _, rejected = m.bronze_drift(spark, lake, pages)
-    parsed = with_payload(pages)
-    rejected_dates = spark.createDataFrame([(d,) for d in rejected], "d date")
-    summary = parsed.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("good_pages"),
-        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("quarantined_pages"),
-        F.coalesce(F.sum(F.when(F.col("records").isNotNull(), F.size("records"))), F.lit(0))
-        .cast("bigint")
-        .alias("records"),
-    )
-    # The rejected dates are a handful of rows known on the driver.
-    return summary.join(F.broadcast(rejected_dates), F.col("run_date") == F.col("d"), "left").select(
-        "run_date", "pages", "good_pages", "quarantined_pages", "records", F.col("d").isNotNull().alias("rejected")
-    )
+    parsed = with_payload(pages).select("run_date", "reason", "records").persist()
+    try:
+        _, _, rejected = m.bronze_drift(spark, lake, pages, parsed=parsed)
+        summary = parsed.groupBy("run_date").agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("good_pages"),
+            F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("quarantined_pages"),
+            F.coalesce(F.sum(F.when(F.col("records").isNotNull(), F.size("records"))), F.lit(0))
+            .cast("bigint")
+            .alias("records"),
+        )
+        # The rejected dates are a handful of rows known on the driver.
+        rejected_dates = spark.createDataFrame([(d,) for d in rejected], "d date")
+        out = summary.join(F.broadcast(rejected_dates), F.col("run_date") == F.col("d"), "left").select(
+            "run_date",
+            "pages",
+            "good_pages",
+            "quarantined_pages",
+            "records",
+            F.col("d").isNotNull().alias("rejected"),
+        )
+        # One row per run date: materialized so the cached parse can be released.
+        return spark.createDataFrame(out.collect(), out.schema)
+    finally:
+        parsed.unpersist()
 
 
 def conform_posts(spark: SparkSession, pages: DataFrame, declared: list[tuple[str, T.DataType]]) -> DataFrame:

@@ -573,16 +573,24 @@ def bronze_drift(
     lake: Lake,
     pages: DataFrame,
     run_dates: list[dt.date] | None = None,
+    parsed: DataFrame | None = None,
 ) -> tuple[list[DriftRow], list[dt.date], dict[dt.date, list[str]]]:
     """Schema drift of each run date against bronze as loaded so far,
     starting from the declared bronze columns, without writing anything.
 
-    Returns the drift rows, the accepted dates and the rejected dates with
-    their retyped columns.
+    ``parsed`` may pass the pages already run through ``with_payload`` so
+    a caller that also needs them parses the bodies once.  Returns the
+    drift rows, the accepted dates and the rejected dates with their
+    retyped columns.
     """
     if run_dates is not None:
         pages = pages.where(F.col("run_date").isin(run_dates))
-    records = page_records(pages, keep=("run_date",))
+        if parsed is not None:
+            parsed = parsed.where(F.col("run_date").isin(run_dates))
+    if parsed is None:
+        records = page_records(pages, keep=("run_date",))
+    else:
+        records = parsed.select("run_date", F.explode("records").alias("record"))
     by_date = {
         r["run_date"]: r["s"]
         for r in records.groupBy("run_date").agg(F.schema_of_variant_agg("record").alias("s")).collect()
