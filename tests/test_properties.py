@@ -48,3 +48,33 @@ def test_one_line_per_element(spark, rows):
     lines = cart_lines(carts)
     assert multiset(lines.collect()) == multiset(want)
     assert all(r.balanced for r in silver_reconciliation(carts, lines).collect())
+
+
+DAYS = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+load = st.tuples(
+    st.lists(st.sampled_from(DAYS), min_size=1, max_size=3, unique=True),
+    st.lists(st.tuples(st.integers(0, 5), st.sampled_from(DAYS)), max_size=6),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(load, min_size=1, max_size=3))
+def test_each_date_holds_its_last_batch(spark, loads):
+    from pyspark.sql import types as T
+
+    from lakecart.session import new_work_dir, unique_name
+    from lakecart.sources import tables
+
+    ref = tables.TableRef(unique_name("p"), new_work_dir(spark, "p"))
+    tables.create_if_missing(spark, ref, [("v", T.LongType()), ("ingest_date", T.DateType())])
+    expected: dict = {}
+    for dates, rows in loads:
+        batch = spark.createDataFrame(rows, "v long, ingest_date date")
+        counts = tables.replace_dates(spark, ref, batch, dates)
+        for d in dates:
+            expected[d] = sorted(v for v, day in rows if day == d)
+            assert counts[d] == len(expected[d])
+    got: dict = {}
+    for r in spark.table(ref.name).collect():
+        got.setdefault(r.ingest_date, []).append(r.v)
+    assert {d: sorted(v) for d, v in got.items()} == {d: v for d, v in expected.items() if v}

@@ -244,3 +244,20 @@ def test_keys_equal_but_for_case_reject_their_date(spark):
     assert res.accepted == [D1, D4]
     assert set(res.rejected) == {D2, D3}
     assert sorted((r.id, r.userId) for r in spark.table(lk.bronze.name).collect()) == [("1", "7"), ("4", "9")]
+
+
+def test_command_line_backfill_resumes(spark, sf001, capsys):
+    from lakecart.__main__ import main
+
+    pages = f"{sf001}/api_pages.parquet"
+    first = spark.read.parquet(pages).agg(F.min("run_date")).first()[0]
+    last = first + dt.timedelta(days=2)
+    root, db = new_work_dir(spark, "cli"), unique_name("cli")
+    args = ["backfill", "--pages", pages, "--root", root, "--database", db,
+            "--first", first.isoformat(), "--last", last.isoformat(), "--publish"]
+    assert main(args) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["accepted"] == [(first + dt.timedelta(days=i)).isoformat() for i in range(3)]
+    assert main(args + ["--resume"]) == 0
+    again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert again["accepted"] == [] and again["gold_rows"] == {}
