@@ -143,3 +143,20 @@ def test_conform_matches_by_name(spark):
 def test_inference_keeps_keys_that_differ_in_case(spark):
     df = pages(spark, [(200, '[{"userId": 1, "userid": "x"}]')])
     assert dict(inferred_columns(infer_record_type(page_records(df)))) == {"userId": "bigint", "userid": "string"}
+
+
+def test_conform_posts_fails_on_a_field_the_table_lacks(spark):
+    from pyspark.sql import types as T
+
+    from lakecart.plans.layer_runs import conform_posts
+
+    declared = [(n, T.StringType()) for n in ("userId", "id", "title", "body")] + [("ingest_date", T.DateType())]
+    d = dt.date(2026, 1, 1)
+    t = dt.datetime(2026, 1, 1, 5)
+    # Made-up post records; the second page carries an undeclared field.
+    ok = spark.createDataFrame([(1, "/posts?skip=0", d, t, 200, '[{"userId": 3, "id": 10, "title": " Hi\\t"}]')], PAGES_DDL)
+    rows = [tuple(r) for r in conform_posts(spark, ok, declared).collect()]
+    assert rows == [("3", "10", " Hi\t", None, d)]
+    bad = ok.union(spark.createDataFrame([(2, "/posts?skip=10", d, t, 200, '[{"id": 11, "likes": 4}]')], PAGES_DDL))
+    with pytest.raises(ValueError):
+        conform_posts(spark, bad, declared)
