@@ -161,10 +161,12 @@ def infer_record_type(records: DataFrame, record_col: str = "record") -> T.DataT
     return parse_variant_schema(row["s"] if row else None)
 
 
-def infer_record_types_by(records: DataFrame, key: str, record_col: str = "record") -> dict:
-    """Merged record type per value of ``key`` (e.g. per run date)."""
+def record_type_texts_by(records: DataFrame, key: str, record_col: str = "record") -> dict:
+    """Merged record type text per value of ``key`` (e.g. per run date),
+    from one grouped aggregation; one short string per key reaches the
+    driver."""
     rows = records.groupBy(key).agg(F.schema_of_variant_agg(F.col(record_col)).alias("s")).collect()
-    return {r[key]: parse_variant_schema(r["s"]) for r in rows}
+    return {r[key]: r["s"] for r in rows}
 
 
 def inferred_columns(dt: T.DataType | None) -> list[tuple[str, str]]:

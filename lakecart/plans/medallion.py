@@ -35,6 +35,7 @@ from lakecart.operators.schema import (
     can_store,
     extract_column,
     parse_variant_schema,
+    record_type_texts_by,
     storage_type,
     type_text,
     widen,
@@ -319,11 +320,7 @@ def load_bronze(
         records = parsed.where(F.col("reason").isNull()).select(
             "run_date", F.posexplode("records").alias("position", "record")
         )
-        by_date = {
-            r["run_date"]: r["s"]
-            for r in records.groupBy("run_date").agg(F.schema_of_variant_agg("record").alias("s")).collect()
-        }
-        per_date, collisions = flat_per_date(by_date)
+        per_date, collisions = flat_per_date(record_type_texts_by(records, "run_date"))
         known = {}
         for flat in per_date.values():
             known.update(flat.columns)
@@ -591,10 +588,7 @@ def bronze_drift(
         records = page_records(pages, keep=("run_date",))
     else:
         records = parsed.select("run_date", F.explode("records").alias("record"))
-    by_date = {
-        r["run_date"]: r["s"]
-        for r in records.groupBy("run_date").agg(F.schema_of_variant_agg("record").alias("s")).collect()
-    }
+    by_date = record_type_texts_by(records, "run_date")
     dates = sorted(run_dates if run_dates is not None else {r[0] for r in pages.select("run_date").distinct().collect()})
     per_date, collisions = flat_per_date(by_date)
     start = {n: ((n,), t) for n, t in lake.columns("bronze_orders") if n != "ingest_date"}
