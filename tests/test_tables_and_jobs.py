@@ -209,6 +209,8 @@ def test_plan_chunks_bounds_pages_and_days():
         [dt.date(2026, 1, 3)],
         [dt.date(2026, 1, i) for i in range(4, 8)],
     ]
+    assert m.plan_chunks({}, 10) == []
+    assert m.plan_chunks({dt.date(2026, 1, 1): 50}, 10) == [[dt.date(2026, 1, 1)]]
     assert m.plan_chunks(counts, 100, max_days=3) == [
         [dt.date(2026, 1, i) for i in range(1, 4)],
         [dt.date(2026, 1, i) for i in range(4, 7)],
