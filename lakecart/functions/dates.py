@@ -16,7 +16,8 @@ def order_date(text: Column) -> Column:
     ``yyyy-MM-dd`` (any time part after it is ignored).  Other shapes such as
     ``dd/MM/yyyy`` and impossible dates such as ``2026-02-30`` give NULL.
     """
-    t = F.trim(text)
+    # Any surrounding white space (spaces, tabs, line breaks), not only spaces.
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     head = F.substring(t, 1, 10)
     return F.when(
         t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(head, "yyyy-MM-dd")

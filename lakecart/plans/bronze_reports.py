@@ -24,8 +24,9 @@ def _count_if(cond) -> F.Column:
 LATE_ARRIVAL_REPORT_SQL = """
 WITH d AS (
   SELECT ingest_date,
-         CASE WHEN regexp_matches(trim("date"), '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              THEN try_strptime(substr(trim("date"), 1, 10), '%Y-%m-%d')::DATE END AS od
+         CASE WHEN regexp_matches(regexp_replace("date", '^\\s+|\\s+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(substr(regexp_replace("date", '^\\s+|\\s+$', '', 'g'), 1, 10), '%Y-%m-%d')::DATE
+         END AS od
   FROM carts)
 SELECT ingest_date, count(*)::BIGINT AS "rows",
        count(*) FILTER (WHERE od IS NOT NULL AND ingest_date - od > 1)::BIGINT AS late_rows,

@@ -78,3 +78,40 @@ def test_each_date_holds_its_last_batch(spark, loads):
     for r in spark.table(ref.name).collect():
         got.setdefault(r.ingest_date, []).append(r.v)
     assert {d: sorted(v) for d, v in got.items()} == {d: v for d, v in expected.items() if v}
+
+
+text = st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789-/T: Z", max_size=14),
+    st.builds(
+        lambda y, m, d, tail: f"{y:04d}-{m:02d}-{d:02d}{tail}",
+        st.integers(1990, 2030),
+        st.integers(0, 13),
+        st.integers(0, 32),
+        st.sampled_from(["", "T10:00:00Z", " 09:01:34", "x"]),
+    ).map(lambda s: s),
+    st.sampled_from(["  2026-01-04 ", "05/01/2026", "2026-02-29", "2024-02-29", "\t2026-01-01\n"]),
+)
+
+
+def _python_order_date(s):
+    if s is None:
+        return None
+    t = s.strip()
+    head = t[:10]
+    if len(head) == 10 and head[4] == "-" and head[7] == "-" and (head[:4] + head[5:7] + head[8:]).isdigit():
+        try:
+            return dt.date.fromisoformat(head)
+        except ValueError:
+            return None
+    return None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(text, min_size=1, max_size=40))
+def test_order_date_matches_python(spark, values):
+    from lakecart.functions.dates import order_date
+
+    df = spark.createDataFrame([(v,) for v in values], "date string")
+    got = [r[0] for r in df.select(order_date(df["date"])).collect()]
+    assert got == [_python_order_date(v) for v in values]
