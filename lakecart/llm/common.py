@@ -49,7 +49,7 @@ def text_udf(returns: str, make: Callable[[], Callable[[str | None], tuple]]):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of_text = make()
         for texts in batches:
-            rows = [of_text(t if isinstance(t, str) else None) for t in texts]
+            rows = [of_text(t if isinstance(t, (str, bytes)) else None) for t in texts]
             yield pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, zip(*rows))}, columns=names)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
