@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from lakecart.llm.common import table, text_udf, written
 
 COORDINATES = 192
+#: Coordinates of the finer signatures that estimate the similarity of candidates.
+FINE = 768
 #: Chance that a pair exactly at the threshold shares no bucket.
 MISS = 1e-6
 #: Members of a bucket that are compared in one piece, and nodes whose sets are held together.
 BLOCK = 512
 
-_SHIFTS = np.arange(COORDINATES, dtype=np.uint32)[:, None]
-
 
 def rows_per_band(percent: int) -> int:
     """The longest bands with which a pair of this similarity is missed at most with chance ``MISS``."""
@@ -61,12 +61,13 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """The least rank of the shingles under the second permutation at each shift."""
     first = (shingles >> np.uint64(32)).astype(np.uint32) * np.uint32(0x9E3779B1) + np.uint32(0x7F4A7C15)
-    least = np.full(COORDINATES, 0xFFFFFFFF, np.uint32)
+    shifts = np.arange(coordinates, dtype=np.uint32)[:, None]
+    least = np.full(coordinates, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(first), 1024):
-        x = first[at : at + 1024] + _SHIFTS
+        x = first[at : at + 1024] + shifts
         # A mixing function of 32 bits that is one to one, so it permutes all values.
         x ^= x >> np.uint32(16)
         x *= np.uint32(0x7FEB352D)
@@ -83,13 +84,13 @@ def _sketcher(size: int, rows: int) -> Callable[[str | None], tuple]:
     def sketch(text: str | None) -> tuple:
         shingles = shingle_set(text, size)
         if not len(shingles):
-            return 0, None, None, None
+            return 0, None, None
         least = signature(shingles)
         keys = np.arange(bands, dtype=np.uint64)
         for column in least[: bands * rows].reshape(bands, rows).T:
             keys ^= keys >> np.uint64(31)
             keys = keys * np.uint64(0xBF58476D1CE4E5B9) + column
-        return len(shingles), hashlib.md5(shingles.tobytes()).digest(), keys.view(np.int64), least.astype(np.uint8).tobytes()
+        return len(shingles), hashlib.md5(shingles.tobytes()).digest(), keys.view(np.int64)
 
     return sketch
 
@@ -110,7 +111,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     blocks = max(1, -(-sets.count() // BLOCK))
     block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks))
     pairs = pairs.select(block("a").alias("i"), block("b").alias("j"), "a", "b")
-    needed = pairs.select("i", "j", F.explode(F.array("a", "b")).alias("node")).distinct().join(sets, "node")
+    needed = pairs.select("i", "j", F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "shingles"), "node")
     rows = needed.select("i", "j", F.lit(0).alias("kind"), F.col("node").alias("a"), F.lit(None).cast("bigint").alias("b"), "shingles")
     rows = rows.unionByName(pairs.withColumns({"kind": F.lit(1), "shingles": F.lit(None).cast("binary")}))
 
@@ -166,12 +167,12 @@ def _unjoined_pairs(members: DataFrame, codes: DataFrame, labels: DataFrame, per
         "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component", "n_shingles", "codes"
     )
     s = percent / 100
-    alike = COORDINATES * (s - 4.3 * math.sqrt(s * (1 - s) / COORDINATES))
+    alike = FINE * (s - 4.3 * math.sqrt(s * (1 - s) / FINE))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in _grouped(batches, 3):
             _, i, j, own, node, component, size, packed = (np.array(c) if k < 7 else c for k, c in enumerate(zip(*run)))
-            codes = np.frombuffer(b"".join(packed), np.uint8).reshape(len(node), COORDINATES)
+            codes = np.frombuffer(b"".join(packed), np.uint8).reshape(len(node), FINE)
             index = np.arange(len(node))
             found = []
             for k in range(len(node)):
@@ -200,19 +201,24 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     empty set and stay alone. Keys must be unique; other columns are left out.
     """
     rows = rows_per_band(percent)
-    sketch = text_udf("n_shingles bigint, set_id binary, bands array<bigint>, codes binary", lambda: _sketcher(shingle, rows))
+    sketch = text_udf("n_shingles bigint, set_id binary, bands array<bigint>", lambda: _sketcher(shingle, rows))
     sketches = written(docs.select(F.col(key).alias("node"), sketch(F.col(text)).alias("s")).select("node", "s.*"), "sketches")
     # Equal sets are one node, named by its smallest key.
     nodes = written(
-        sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("node").alias("first"), F.min_by(F.struct("n_shingles", "bands", "codes"), "node").alias("s")).select("set_id", F.col("first").alias("node"), "s.*"),
+        sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("node").alias("first"), F.min_by("bands", "node").alias("bands")).select("set_id", F.col("first").alias("node"), "bands"),
         "nodes",
     )
     slots = nodes.select("node", F.explode("bands").alias("band"))
     shared = slots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = written(slots.join(shared, "band"), "members")
-    sets = text_udf("shingles binary", lambda: lambda t: (shingle_set(t, shingle).tobytes(),))
+
+    def full(value: str | None) -> tuple:
+        found = shingle_set(value, shingle)
+        return found.tobytes(), len(found), signature(found, FINE).astype(np.uint8).tobytes()
+
+    sets = text_udf("shingles binary, n_shingles bigint, codes binary", lambda: full)
     candidates = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(members.select("node").distinct(), "node", "left_semi")
-    sets = written(candidates.select("node", sets(F.col("text")).getField("shingles").alias("shingles")), "sets")
+    sets = written(candidates.select("node", sets(F.col("text")).alias("s")).select("node", "s.*"), "sets")
 
     # The original of many copies sits in the fullest buckets.
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
@@ -220,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     pairs = members.join(typical, "band").select(F.col("node").alias("a"), (-F.col("top").getField("other")).alias("b")).where("a <> b").distinct()
     links = written(_confirmed(pairs, sets, percent), "links")
     labels = connected(links)
-    rest = _unjoined_pairs(members.select("band", "node"), nodes.select("node", "n_shingles", "codes"), labels, percent)
+    rest = _unjoined_pairs(members.select("band", "node"), sets.select("node", "n_shingles", "codes"), labels, percent)
     more = written(_confirmed(rest, sets, percent), "links")
     if not more.isEmpty():
         labels = connected(links.union(more))
