@@ -25,6 +25,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def beside(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` packed into the column ``row``, with ``columns`` beside it.
+
+    Working columns then never clash with those of ``docs``, whatever their names.
+    """
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from lakecart.llm.common import table, text_udf, written
 
-DEPTH = 5
+DEPTH = 6
 #: Entries that are broadcast; each takes some 100 bytes in a Python worker.
 HOT_WORDS, HOT_GRAMS = 200_000, 500_000
 _FLUSH = 200_000
@@ -189,16 +189,25 @@ def word_scores(words: DataFrame, grams: DataFrame, depth: int = DEPTH) -> DataF
 def with_kinds(words: DataFrame, kinds: int) -> DataFrame:
     """Add ``k0``, ``k1`` and so on: log10 of a word's probability in a kind over that in general.
 
-    The shares of the kinds are taken over the tree's own distribution, so each
-    kind's word probabilities sum to one. Unseen words tell nothing of the kind.
+    The kinds' shares among equal words are smoothed by those among words with
+    the same last two bytes, which also stand in for unseen words. They are
+    taken relative to the tree's own distribution over the seen words.
     """
-    seen, general = F.col("n") > 0, F.pow(F.lit(10.0), F.col("score"))
-    total = sum((F.col(f"n{k}") for k in range(kinds)), F.lit(0))
-    shares = words.agg(*[F.sum(f"n{k}") for k in range(kinds)], F.lit(0)).first()
-    shares = [(n or 0) + 0.5 for n in shares[:kinds]]
-    given = [(F.col(f"n{k}") + 0.5 * n / sum(shares)) / (total + 0.5) for k, n in enumerate(shares)]
-    own = words.where(seen).agg(F.sum(general), *[F.sum(general * g) for g in given]).first()
-    return words.withColumns({f"k{k}": F.when(seen, F.log10(g * own[0] / own[k + 1])).otherwise(0.0) for k, g in enumerate(given) if own[0]} or {f"k{k}": F.lit(0.0) for k in range(kinds)})
+    if not kinds:
+        return words
+    counts = [F.col(f"n{k}") for k in range(kinds)]
+    ending = F.when(F.octet_length("word") > 1, F.substring("word", -2, 2)).otherwise(F.col("word"))
+    words = words.withColumn("ending", ending)
+    # There are at most 256 * 257 endings. Each different word counts once there.
+    once = [F.sum((c / F.greatest(F.col("n"), F.lit(1)))).alias(f"e{k}") for k, c in enumerate(counts)]
+    words = words.join(F.broadcast(words.groupBy("ending").agg(*once)), "ending").drop("ending")
+    totals = words.agg(*[F.sum(c) for c in counts]).first()
+    shares = [(n or 0) + 0.5 for n in totals]
+    ends = [(F.col(f"e{k}") + n / sum(shares)) / (sum(F.col(f"e{j}") for j in range(kinds)) + 1) for k, n in enumerate(shares)]
+    given = [(c + 0.2 * e) / (sum(counts) + 0.2) for c, e in zip(counts, ends)]
+    general = F.when(F.col("n") > 0, F.pow(F.lit(10.0), F.col("score")))
+    seen, *own = words.agg(F.sum(general), *[F.sum(general * g) for g in given]).first()
+    return words.withColumns({f"k{k}": F.log10(g * ((seen or 1) / (own[k] or 1))) for k, g in enumerate(given)})
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", kind: str = "lang", depth: int = DEPTH) -> DataFrame:

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm.common import table, text_udf, written
+from lakecart.llm.common import beside, table, text_udf, written
 
 WINDOW = 10
 
@@ -190,15 +190,15 @@ def remove_passages(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5
     dropped. A line feed takes the place of each removed span, and ``n_chars``,
     where there is one, follows the text. All other documents stay untouched.
     """
-    marked = with_passages(docs, items)
+    marked = with_passages(beside(docs, "text"), items)
     spans, text = F.col("found.spans"), F.col("text")
     before = F.transform(spans, lambda s, i: F.substring(text, F.when(i == 0, 1).otherwise(F.get(spans, i - 1)["stop"] + 1), s["start"] - F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["stop"])))
     rest = F.substring(text, F.element_at(spans, -1)["stop"] + 1, F.length(text))
     clean = F.when(F.size(spans) > 0, F.array_join(F.concat(before, F.array(rest)), "\n")).otherwise(text)
-    kept = marked.where(n_hit(F.col("found")) <= max_coverage * F.col("found.n_words")).withColumn("text", clean)
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return kept.select(docs.columns)
+    kept = marked.where(n_hit(F.col("found")) <= max_coverage * F.col("found.n_words")).withColumn("clean", clean)
+    length = F.when(F.size(spans) > 0, F.length("clean").cast("long")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None
+    new = {"text": F.col("clean"), "n_chars": length}
+    return kept.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

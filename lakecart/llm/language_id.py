@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm.common import table, text_udf
+from lakecart.llm.common import beside, table, text_udf
 
 #: About so many documents of each language are learned from.
 DOCS_PER_LANGUAGE = 1000
@@ -130,8 +130,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents whose text is clearly in one of the languages that ``lang`` names."""
-    judged = with_language(docs, fit_languages(docs))
-    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select(docs.columns)
+    judged = with_language(beside(docs, "text"), fit_languages(docs))
+    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select("row.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,14 @@ reads a text again. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm.common import SPACE, SPACE_RUN, let, table
+from lakecart.llm.common import SPACE, SPACE_RUN, beside, let, table
 
 WINDOW = 8
 
@@ -153,15 +155,10 @@ def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The documents whose text passes ``policy``, with all their columns."""
-    m = "_measured"
-    measured = docs.withColumn(m, measurements(F.col("text")))
-    fields = {n: f"{m}.w.{n}" for n in ("n_words", "word_chars", "n_repeat_words")}
-    fields |= {"n_lines": f"{m}.l.n_lines", "n_dup_lines": f"{m}.l.n_dup_lines", "n_symbols": f"{m}.n_symbols"}
-    failed = F.lit(False)
-    for rule in policy.rules:
-        words = [fields.get(token, token) for token in RULES[rule].split(" ")]
-        failed = failed | F.expr(" ".join(words))
-    return measured.where(~failed).drop(m)
+    measured = beside(docs, "text").select("row", measurements(F.col("text")).alias("m"))
+    flat = measured.select("row", "m.w.*", "m.l.*", "m.n_symbols")
+    failed = [F.expr(RULES[rule]) for rule in policy.rules]
+    return flat.where(~functools.reduce(operator.or_, failed, F.lit(False))).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
