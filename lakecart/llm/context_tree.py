@@ -54,7 +54,7 @@ def _grams(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     code = text[1:].copy()
     for back in range(depth):
         before = np.zeros_like(code)
-        before[back:] = text[: len(code) - back]
+        before[back:] = text[: max(0, len(code) - back)]
         code |= np.where(place >= back, before, 0) << (8 * (back + 1))
     return code, word
 

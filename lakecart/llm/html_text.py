@@ -23,7 +23,7 @@ from lakecart.llm.common import table
 
 #: Real pages whose text fills the training pages, and the number of those.
 SAMPLE_PAGES, TRAINING_PAGES = 200, 1500
-PATH, WORDS, HIDDEN = 96, 16, 24
+PATH, WORDS, HIDDEN = 256, 16, 24
 
 # Elements without text of the page, void elements, and those that start a block.
 _SKIPPED = "script|style|noscript|template|svg|title|textarea|iframe|math"
