@@ -25,12 +25,6 @@ SILVER_COLUMNS = [
     "ingest_date",
 ]
 
-SILVER_DDL = (
-    "order_id STRING, customer_id STRING, product_id STRING, quantity INT, "
-    "total_amount DOUBLE, shipping_fee DOUBLE, discount DOUBLE, date STRING, "
-    "ingest_date DATE"
-)
-
 DEFAULT_UNIT_PRICE = 10.0
 
 
@@ -43,6 +37,13 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _whole_quantity(quantity: Column) -> Column:
+    """The quantity as an int; one beyond its range fails the job, none is lost."""
+    whole = quantity.try_cast("bigint")
+    too_large = F.raise_error(F.concat(F.lit("quantity beyond the int range: "), whole.cast("string")))
+    return F.when(whole.isNull() | whole.between(-(2**31), 2**31 - 1), whole.try_cast("int")).otherwise(too_large.cast("int"))
+
+
 def cart_lines(carts: DataFrame, unit_price: float = DEFAULT_UNIT_PRICE) -> DataFrame:
     """One silver line per ``products`` element of every cart row.
 
@@ -68,7 +69,7 @@ def cart_lines(carts: DataFrame, unit_price: float = DEFAULT_UNIT_PRICE) -> Data
         opt("date", "string").cast("string").alias("date"),
         F.col("ingest_date"),
     )
-    quantity = F.col("item.quantity").try_cast("int")
+    quantity = _whole_quantity(F.col("item.quantity"))
     return exploded.select(
         "order_id",
         "customer_id",

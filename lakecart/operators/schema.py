@@ -52,7 +52,9 @@ def normalize_type(dt: T.DataType) -> T.DataType | None:
     if isinstance(dt, T.VariantType):
         return T.StringType()
     if isinstance(dt, T.DecimalType):
-        return T.DoubleType() if dt.scale > 0 or dt.precision > 18 else T.LongType()
+        # Whole numbers in range are inferred as integers, so this one was
+        # written with a fraction (2.0 too) or is beyond the integer range.
+        return T.DoubleType()
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         return T.DoubleType()
     if isinstance(dt, _INTEGRAL):

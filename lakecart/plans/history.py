@@ -68,10 +68,11 @@ def record_loads(spark: SparkSession, ref: TableRef, loads: list[Load], now: dt.
     if not loads:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     last = spark.table(ref.name).agg(F.max("committed_at")).first()[0]
-    clock = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # Zone-aware throughout: Spark reads a datetime without a zone as local time.
+    clock = now or dt.datetime.now(dt.timezone.utc)
+    clock = clock if clock.tzinfo else clock.replace(tzinfo=dt.timezone.utc)
     if last is not None:
-        last = last.replace(tzinfo=None) if last.tzinfo else last
-        clock = max(clock, last + dt.timedelta(microseconds=1))
+        clock = max(clock, last.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1))
     rows = []
     for i, load in enumerate(loads):
         rows.append(

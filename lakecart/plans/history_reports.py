@@ -239,7 +239,7 @@ newest AS (
 src AS (
   SELECT *, CASE layer WHEN 'bronze_orders' THEN ns || '.silver_orders'
                        ELSE ns || '.gold_orders' END AS target_table
-  FROM newest WHERE layer IN ('bronze_orders', 'silver_orders'))
+  FROM newest WHERE layer IN ('bronze_orders', 'silver_orders') AND ns <> '')
 SELECT src.table_name AS source_table, src.target_table, src.ingest_date,
        src.snapshot_id AS source_snapshot_id
 FROM src LEFT JOIN newest t
@@ -267,7 +267,8 @@ def incremental_promotion(history: DataFrame) -> DataFrame:
     target_of = F.when(layer == "bronze_orders", F.concat(ns, F.lit(".silver_orders"))).when(
         layer == "silver_orders", F.concat(ns, F.lit(".gold_orders"))
     )
-    known = history.where(layer.isin("bronze_orders", "silver_orders", "gold_orders"))
+    # A layer's neighbours are known by their common namespace only.
+    known = history.where(layer.isin("bronze_orders", "silver_orders", "gold_orders") & (ns != ""))
     newest = newest_per_date(known)
     sources = newest.where(target_of.isNotNull()).select(
         F.col("table_name").alias("source_table"),

@@ -23,7 +23,7 @@ from lakecart.plans.history import HISTORY_SCHEMA, read_history
 from lakecart.session import new_work_dir, unique_name
 from lakecart.sources import tables
 from lakecart.sources.files import read_table
-from lakecart.sources.pages import endpoint_resource, page_records, with_payload
+from lakecart.sources.pages import page_records, with_payload
 
 BRONZE_REPORT_COLUMNS = [
     ("id", "string"),
@@ -188,7 +188,7 @@ def conform_posts(spark: SparkSession, pages: DataFrame, declared: list[tuple[st
     """Records of ``/posts`` pages conformed by name to the declared bronze
     columns; a field the table lacks fails instead of being dropped."""
     posts = page_records(
-        pages.where(endpoint_resource(F.col("endpoint")) == "posts"), keep=("run_date",)
+        pages.where(F.col("endpoint").startswith("/posts")), keep=("run_date",)
     )
     seen = FlatSchema.of(infer_record_type(posts))
     names = {n for n, _ in declared}

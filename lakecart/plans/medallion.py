@@ -282,7 +282,8 @@ def load_bronze(
     """Land the good pages of ``run_dates`` in bronze, oldest date first.
 
     Each accepted date is replaced as a whole (a rerun never appends a
-    second copy); a rejected date leaves the table unchanged.  Failed pages
+    second copy); a rejected date, or one without a good page, leaves the
+    table unchanged.  Failed pages
     of the dates are stored in the quarantine table with their reason and
     body.  History rows are written after the data.
     """
@@ -343,15 +344,19 @@ def load_bronze(
         record_rejections(spark, lake, drift, rejected, run_dates)
         on_step("bronze_schema", run_dates)
 
+        # A date without a single good page tells nothing of its records, so
+        # what an earlier load wrote for it stays. An empty array does count.
+        answered = {r[0] for r in parsed.where(F.col("reason").isNull()).select("run_date").distinct().collect()}
+        loaded = [d for d in accepted if d in answered]
         counts: dict[dt.date, int] = {}
-        if accepted:
-            rows = records.where(F.col("run_date").isin(accepted)).select(
+        if loaded:
+            rows = records.where(F.col("run_date").isin(loaded)).select(
                 *[extract_column(F.col("record"), path, t).alias(n) for n, (path, t) in final.items()],
                 F.col("run_date").alias("ingest_date"),
             )
-            counts = tables.replace_dates(spark, ref, rows, accepted)
+            counts = tables.replace_dates(spark, ref, rows, loaded)
         on_step("bronze_write", accepted)
-        loads = [hist.Load(ref.history_name, d, counts.get(d, 0)) for d in accepted]
+        loads = [hist.Load(ref.history_name, d, counts.get(d, 0)) for d in loaded]
         hist.record_loads(spark, lake.history, loads)
         on_step("bronze_history", accepted)
         return BronzeResult(accepted, rejected, drift, counts, loads)

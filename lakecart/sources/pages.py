@@ -43,6 +43,8 @@ def with_payload(pages: DataFrame) -> DataFrame:
     parse and the scans of the payload into the filter and repeat them for
     every page.
     """
+    # A repeated key is valid JSON; its last value counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parse = F.when(
         (F.spark_partition_id() >= 0) & F.col("body").isNotNull(), _wrapped(F.col("body"))
     )
@@ -127,8 +129,3 @@ def record_key_count(record: Column) -> Column:
 def json_path(keys: list[str]) -> str:
     """A variant path selecting nested object keys, e.g. ``$['a']['b']``."""
     return "$" + "".join("['" + k.replace("\\", "\\\\").replace("'", "\\'") + "']" for k in keys)
-
-
-def endpoint_resource(endpoint: Column) -> Column:
-    """The first path segment of an endpoint, e.g. ``/carts?skip=0`` -> ``carts``."""
-    return F.regexp_extract(endpoint, r"^/([^/?]*)", 1)

@@ -71,7 +71,7 @@ def fetch_pages(
     """
     pages = requests.select("page_id").distinct().count()
     n = max(1, -(-pages // max(1, pages_per_task)))
-    spread = requests.repartition(n, "page_id")
+    spread = requests.repartitionByRange(n, "page_id")
 
     def one(row) -> dict:
         status, body = None, None

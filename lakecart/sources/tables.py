@@ -87,8 +87,6 @@ def create_if_missing(spark: SparkSession, ref: TableRef, columns: list[tuple[st
     if found is not None:
         have = {n for n, _ in cols}
         cols += [(f.name, f.dataType) for f in found.fields if f.name not in have]
-        declared = {n: t for n, t in cols}
-        cols = [(n, declared[n]) for n, _ in cols]
     data_cols = [(n, t) for n, t in cols if n not in ref.partition_by]
     part_cols = [(n, t) for n, t in cols if n in ref.partition_by]
     opts = {"partitionOverwriteMode": "dynamic", **ref.options}
@@ -172,39 +170,48 @@ def replace_dates(
         written = set(obs.get["dates"])
     except Exception:
         # The optimizer removes the observation when it proves the batch
-        # empty; then no date received rows.
-        written = set()
+        # empty, and metrics can be lost. Only the batch itself can tell.
+        written = {r[0] for r in batch.select(date_col).distinct().collect()}
+    # Finer partitions that the batch doesn't name hold the date's old rows.
+    finer = [c for c in ref.partition_by if c != date_col and c not in df.columns]
+    if finer:
+        _clear(spark, ref, [p for p in _partitions(spark, ref) if _as_date(p[date_col]) in dates and any(p[c] for c in finer)])
     if count_rows and written:
         counts = rows_per_date(spark, ref, [d for d in dates if d in written], date_col)
     else:
         counts = {d: 1 for d in written}
     counts = {d: counts.get(d, 0) for d in dates}
-    present = partition_dates(spark, ref, date_col)
-    empty = [d for d in dates if counts[d] == 0 and d in present]
-    if empty:
-        data_cols = [(n, t) for n, t in table_columns(spark, ref) if n != date_col]
-        nothing = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in data_cols]))
-        view = temp_view(nothing)
-        try:
-            for d in empty:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {ref.name} PARTITION ({_q(date_col)} = DATE'{d.isoformat()}') "
-                    f"SELECT * FROM {view}"
-                )
-        finally:
-            spark.catalog.dropTempView(view)
+    _clear(spark, ref, [p for p in _partitions(spark, ref) if counts.get(_as_date(p[date_col])) == 0])
     return counts
 
 
+def _partitions(spark: SparkSession, ref: TableRef) -> list[dict[str, str | None]]:
+    """The values of each partition, from the catalog (no data read)."""
+    rows = [dict(part.split("=", 1) for part in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {ref.name}").collect()]
+    return [{k: None if v in ("null", "__HIVE_DEFAULT_PARTITION__") else v for k, v in row.items()} for row in rows]
+
+
+def _as_date(value: str | None) -> dt.date | None:
+    return dt.date.fromisoformat(value) if value else None
+
+
+def _clear(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str | None]]) -> None:
+    """Overwrite whole partitions with no rows."""
+    if not partitions:
+        return
+    data = [T.StructField(n, t) for n, t in table_columns(spark, ref) if n not in ref.partition_by]
+    view = temp_view(spark.createDataFrame([], T.StructType(data)))
+    try:
+        for values in partitions:
+            spec = ", ".join(f"{_q(c)} = " + ("NULL" if v is None else f"'{v}'") for c, v in values.items())
+            spark.sql(f"INSERT OVERWRITE TABLE {ref.name} PARTITION ({spec}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def partition_dates(spark: SparkSession, ref: TableRef, date_col: str = "ingest_date") -> set[dt.date]:
     """Dates that currently have a partition, from the catalog (no data read)."""
-    out = set()
-    for row in spark.sql(f"SHOW PARTITIONS {ref.name}").collect():
-        for part in row[0].split("/"):
-            key, _, value = part.partition("=")
-            if key == date_col and value and value != "__HIVE_DEFAULT_PARTITION__":
-                out.add(dt.date.fromisoformat(value))
-    return out
+    return {_as_date(p[date_col]) for p in _partitions(spark, ref)} - {None}
 
 
 def rows_per_date(spark: SparkSession, ref: TableRef, dates: list[dt.date], date_col: str = "ingest_date") -> dict[dt.date, int]:

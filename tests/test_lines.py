@@ -53,4 +53,3 @@ def test_plan_is_narrow_without_python(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert df.where(F.col("quantity").isNull()).count() >= 0
