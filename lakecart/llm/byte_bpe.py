@@ -12,6 +12,7 @@ the longest token.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 import struct
@@ -28,10 +29,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPLIT = regex.compile(PATTERN)
 #: A space with white space on both sides; the pattern then splits by what is around it.
 INNER_SPACE = re.compile(r" (?<=\s )(?=\s)")
-#: Sizes at which what a Python worker remembers is forgotten and built anew.
-MAX_STATES = 500_000
-MAX_PAIRS = 1_000_000
-MAX_WORDS = 300_000
+#: Sizes at which what a Python worker remembers is forgotten and built anew; together some 250 MB.
+MAX_STATES = 200_000
+MAX_PAIRS = 300_000
+MAX_WORDS = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -228,8 +229,14 @@ class Encoder:
         if INNER_SPACE.search(text):
             return self._pack(text)
         first, *words = text.split(" ")
-        known = self.young.get
-        return self._pack(first) + b"".join([known(word) or self._word(word) for word in words])
+        # States are tuples without cycles; searching them for some takes a fifth of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._pack(first) + b"".join([self.young.get(word) or self._word(word) for word in words])
+        finally:
+            if collecting:
+                gc.enable()
 
 
 def decode_stream(tokens: dict[int, bytes], ids: Iterable[int], chunk: int = 4096) -> Iterator[str]:
