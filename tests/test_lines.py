@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lakecart.operators.lines import SILVER_COLUMNS, cart_lines
 
 CARTS_DDL = (
