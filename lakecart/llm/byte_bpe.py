@@ -3,21 +3,21 @@
 The merges decide which tokens may stand side by side: two neighbours are final
 exactly if no merge would have joined their touching ends earlier. A sequence
 of tokens in which all neighbours fit is the one that merging produces, so the
-tokens of a piece can be found from left to right. ``Transducer`` compiles this
-into states on demand. A state holds the readings that are still open; tokens
-on which all of them agree are emitted at once, so the lookahead is bounded by
-the longest token.
+tokens of a piece can be found from left to right. ``Transducer`` has a state
+for each token and builds its moves to the tokens that may follow on demand.
+Several of them can match the bytes ahead; the longest after which the input
+can go on is right.
 """
 
 from __future__ import annotations
 
 import base64
-import gc
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +29,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPLIT = regex.compile(PATTERN)
 #: A space with white space on both sides; the pattern then splits by what is around it.
 INNER_SPACE = re.compile(r" (?<=\s )(?=\s)")
-#: Sizes at which what a Python worker remembers is forgotten and built anew; together some 250 MB.
-MAX_STATES = 200_000
-MAX_PAIRS = 300_000
-MAX_WORDS = 150_000
+#: Sizes at which what a Python worker remembers is forgotten and built anew; together some 300 MB.
+MAX_MOVES = 600_000
+MAX_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,7 +41,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes bytes with the merges given by ``ranks``; states are built when first reached.
+    """Encodes bytes with the merges given by ``ranks``; moves are built when first needed.
 
     What it has built is left out when it is pickled, and stays in a Python
     worker from task to task when the transducer is broadcast.
@@ -51,32 +50,21 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # The tokens as a tree: children by node and byte, and the token that ends at a node.
-        self.children: dict[int, int] = {}
-        self.ends, self.inner = [-1], bytearray(1)
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.longest = max(self.sizes.values(), default=0)
+        # The tokens as a tree: a node's children by byte, and under -1 the token that ends there.
+        self.tree: dict = {}
         for token, rank in ranks.items():
-            node = 0
+            node = self.tree
             for byte in token:
-                self.inner[node] = 1
-                node = self.children.setdefault(node << 8 | byte, len(self.ends))
-                if node == len(self.ends):
-                    self.ends.append(-1)
-                    self.inner.append(0)
-            self.ends[node] = rank
+                node = node.setdefault(byte, {})
+            node[-1] = rank
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.fitting: dict[int, bool] = {}
-        self._forget()
+        self.moves: dict[int, tuple[int, ...]] = {}
 
     def __reduce__(self):
         return type(self), (self.ranks,)
 
-    def _forget(self) -> None:
-        # A state is (last emitted token, open readings); a reading is its
-        # tokens since then and the tree's node for its unfinished token.
-        start = (-1, (((), 0),))
-        self.states, self.numbers = [start], {start: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte or a token no merge reaches."""
         if token not in self.halves:
@@ -111,57 +99,45 @@ class Transducer:
                 break
         return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Build the move from ``state`` over ``byte``."""
-        last, readings = self.states[state]
-        children, ends, inner, fitting = self.children, self.ends, self.inner, self.fitting
-        whole, still, agreed = None, [], None
-        for done, node in readings:
-            node = children.get(node << 8 | byte)
-            if node is None:
-                continue
-            if whole is None and (token := ends[node]) >= 0:
-                before = done[-1] if done else last
-                fits = fitting.get(before << 32 | token)
-                if fits is None:
-                    if len(fitting) > MAX_PAIRS:
-                        fitting.clear()
-                    fits = fitting[before << 32 | token] = self._fit(before, token)
-                if fits:
-                    whole = (*done, token)
-            if inner[node]:
-                still.append((done, node))
-                if agreed is None or len(done) < len(agreed):
-                    agreed = done
-        if whole is None:
-            raise ValueError(f"no token ends at byte {byte}: the ranks lack a single byte")
-        if agreed is None:
-            agreed = whole
-        elif agreed:
-            agreed = os.path.commonprefix([whole, *(done for done, _ in still)])
-        if agreed:
-            n, last = len(agreed), agreed[-1]
-            target = (last, ((whole[n:], 0), *[(done[n:], node) for done, node in still]))
-        else:
-            target = (last, ((whole, 0), *still))
-        number = self.numbers.setdefault(target, len(self.states))
-        if number == len(self.states):
-            self.states.append(target)
-        self.steps[state << 8 | byte] = step = number, agreed
-        return step
+    def _build(self, state: int, match: int) -> tuple[int, ...]:
+        """The beginnings of the token ``match`` that may follow the token ``state``, longest first."""
+        if len(self.moves) >= MAX_MOVES:
+            self.moves.clear()
+        text = self.tokens.get(match, b"")
+        starts = [self.ranks.get(text[:n]) for n in range(len(text), 0, -1)]
+        self.moves[state << 32 | match] = found = tuple(t for t in starts if t is not None and self._fit(state, t))
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES:
-            self._forget()
-        state, out, steps = 0, [], self.steps
-        for byte in piece:
-            state, tokens = steps.get(state << 8 | byte) or self._step(state, byte)
-            if tokens:
-                out += tokens
-        out += self.states[state][1][0][0]  # the first reading has no unfinished token
+        """The ids of one piece.
+
+        A place from which no token leads on is a dead end for good, because
+        only one sequence of tokens leads to it; so each is met at most once.
+        """
+        if (whole := self.ranks.get(piece)) is not None:
+            return [whole]
+        tree, longest, sizes, moves = self.tree, self.longest, self.sizes, self.moves
+        out, state, at, dead = [], -1, 0, set()
+        while at < len(piece):
+            node, match = tree, -1
+            for byte in piece[at : at + longest]:
+                node = node.get(byte)
+                if node is None:
+                    break
+                match = node.get(-1, match)
+            found = moves.get(state << 32 | match)
+            for token in self._build(state, match) if found is None else found:
+                if at + sizes[token] not in dead:
+                    out.append(token)
+                    at += sizes[token]
+                    state = token
+                    break
+            else:
+                if not out:
+                    raise ValueError("no tokens give these bytes: the ranks lack a single byte")
+                dead.add(at)
+                at -= sizes[out.pop()]
+                state = out[-1] if out else -1
         return out
 
 
@@ -229,25 +205,22 @@ class Encoder:
         if INNER_SPACE.search(text):
             return self._pack(text)
         first, *words = text.split(" ")
-        # States are tuples without cycles; searching them for some takes a fifth of the time.
-        collecting = gc.isenabled()
-        gc.disable()
-        try:
-            return self._pack(first) + b"".join([self.young.get(word) or self._word(word) for word in words])
-        finally:
-            if collecting:
-                gc.enable()
+        return self._pack(first) + b"".join([self.young.get(word) or self._word(word) for word in words])
+
+
+def token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """The tokens by id."""
+    tokens = np.full(max(ranks.values(), default=-1) + 1, b"", object)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
-def decode_stream(tokens: dict[int, bytes], ids: Iterable[int], chunk: int = 4096) -> Iterator[str]:
+def decode_stream(tokens: np.ndarray, ids: np.ndarray, chunk: int = 4096) -> Iterator[str]:
     """Decode ids chunk by chunk; a character split over tokens waits for its last byte."""
-    stream, held = Utf8Stream(), []
-    for i in ids:
-        held.append(tokens[i])
-        if len(held) == chunk:
-            yield stream.feed(b"".join(held))
-            held = []
-    yield stream.feed(b"".join(held))
+    stream = Utf8Stream()
+    for at in range(0, len(ids), chunk):
+        yield stream.feed(b"".join(tokens[ids[at : at + chunk]].tolist()))
     yield stream.close()
 
 
@@ -267,8 +240,8 @@ def with_decoded(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", tex
     shared = rows.sparkSession.sparkContext.broadcast(ranks)
 
     def make():
-        tokens = {rank: token for token, rank in shared.value.items()}
-        return lambda packed: ("".join(decode_stream(tokens, memoryview(packed or b"").cast("I"))),)
+        tokens = token_table(shared.value)
+        return lambda packed: ("".join(decode_stream(tokens, np.frombuffer(packed or b"", "<u4"))),)
 
     return rows.withColumn(text, text_udf("text string", make)(F.col(ids)).getField("text"))
 
