@@ -5,7 +5,10 @@
 
 ``--pages`` is a Parquet folder of page captures; ``--root`` the shared
 folder holding the lake's tables; ``--database`` the catalog database for
-them.  The session comes from ``spark-submit`` (or a local default).
+them.  ``--publish`` writes gold to a table of the lake, or with ``--gold-format``
+and any number of ``--gold-option KEY=VALUE`` through that connector, which
+only appends.  The printed summary ends with each layer's newest snapshot id.
+The session comes from ``spark-submit`` (or a local default).
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import json
 
 from pyspark.sql import SparkSession
 
+from lakecart.plans import history as hist
 from lakecart.plans import medallion as m
 from lakecart.session import RECOMMENDED_CONF
 
@@ -24,6 +28,13 @@ def _date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def _option(text: str) -> tuple[str, str]:
+    key, found, value = text.partition("=")
+    if not key or not found:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="lakecart")
     ap.add_argument("command", choices=["daily", "backfill"])
@@ -33,18 +44,23 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--format", default="parquet")
     ap.add_argument("--unit-price", type=float, default=m.DEFAULT_UNIT_PRICE)
     ap.add_argument("--publish", action="store_true")
+    ap.add_argument("--gold-format")
+    ap.add_argument("--gold-option", type=_option, action="append", default=[])
     ap.add_argument("--run-date", type=_date)
     ap.add_argument("--first", type=_date)
     ap.add_argument("--last", type=_date)
     ap.add_argument("--resume", action="store_true")
     args = ap.parse_args(argv)
+    if args.gold_option and not args.gold_format:
+        ap.error("--gold-option needs --gold-format")
 
     builder = SparkSession.builder.appName(f"lakecart-{args.command}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    gold = m.GoldTarget(fmt=args.gold_format, options=dict(args.gold_option)) if args.gold_format else None
     lake = m.Lake(
-        root=args.root, database=args.database, fmt=args.format, unit_price=args.unit_price, publish=args.publish
+        root=args.root, database=args.database, fmt=args.format, unit_price=args.unit_price, publish=args.publish, gold=gold
     )
     pages = spark.read.parquet(args.pages)
     if args.command == "daily":
@@ -53,12 +69,15 @@ def main(argv: list[str] | None = None) -> int:
         results = [m.run_dates(spark, lake, pages, [args.run_date])]
     else:
         results = m.backfill(spark, lake, pages, args.first, args.last, resume=args.resume)
+    layers = {"bronze": lake.bronze.history_name, "silver": lake.silver.history_name, "gold": lake.gold_history_name}
+    newest = hist.newest_rows(hist.read_history(spark, lake.history), list(layers.values()))
     summary = {
         "accepted": [str(d) for r in results for d in r.bronze.accepted],
         "rejected": {str(d): cols for r in results for d, cols in r.bronze.rejected.items()},
         "silver_rows": {str(d): n for r in results for d, n in r.silver.items()},
         "gold_rows": {str(d): n for r in results for d, n in r.gold.published.items()},
         "refused": [str(d) for r in results for d in r.gold.refused],
+        "snapshots": {layer: hist.latest_of(newest[name]) for layer, name in layers.items()},
     }
     print(json.dumps(summary))
     return 0

@@ -167,6 +167,12 @@ class Lake:
         # replaced; a connector target is append-only.
         return self.gold or GoldTarget(table=self.ref("gold_orders"))
 
+    @property
+    def gold_history_name(self) -> str:
+        """The name under which published dates stand in the load history."""
+        target = self.gold_target()
+        return target.table.history_name if target.table else "gold_orders"
+
     def columns(self, layer: str) -> list[tuple[str, T.DataType]]:
         return [(n, TYPE_NAMES[t]) for n, t, _ in self.declared[layer]]
 
@@ -453,7 +459,7 @@ def publish_gold(
     when gold already holds their newest silver load.
     """
     target = lake.gold_target()
-    gold_name = target.table.history_name if target.table else "gold_orders"
+    gold_name = lake.gold_history_name
     silver_name = lake.silver.history_name
     newest = hist.newest_rows(hist.read_history(spark, lake.history), [silver_name, gold_name])
     latest = hist.latest_of(newest[silver_name])

@@ -263,3 +263,16 @@ def test_command_line_backfill_resumes(spark, sf001, capsys):
     assert main(args + ["--resume"]) == 0
     again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert again["accepted"] == [] and again["gold_rows"] == {}
+
+
+def test_command_line_publishes_through_a_connector(spark, capsys):
+    from lakecart.__main__ import main
+
+    pages, warehouse = new_work_dir(spark, "pages"), new_work_dir(spark, "warehouse")
+    capture(spark).write.parquet(pages)
+    args = ["daily", "--pages", pages, "--root", new_work_dir(spark, "cli"), "--database", unique_name("cli"), "--run-date", str(D2),
+            "--publish", "--gold-format", "json", "--gold-option", f"path={warehouse}"]
+    assert main(args) == 0
+    summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert spark.read.json(warehouse).count() == summary["gold_rows"][str(D2)] > 0
+    assert len(set(summary["snapshots"].values())) == 3 and None not in summary["snapshots"].values()
