@@ -9,10 +9,13 @@ Listed rules supply the labels and always win over the templates.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm.common import ascii_lower, table
+from lakecart.llm.common import ascii_lower, table, written
 
 #: (verdict, host and path prefix); the longest rule that fits decides.
 RULES = [
@@ -44,23 +47,41 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def path_templates(urls: DataFrame, depth: int = 3, max_children: int = 20, z: float = 2.0) -> DataFrame:
+def with_value(rows: DataFrame, hot: DataFrame, rest: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``value`` by ``keys``, null where neither table has them.
+
+    ``hot`` holds the few keys of very many rows and is broadcast. Their rows,
+    and those without a key, are then spread over all tasks, while the other
+    rows meet ``rest`` by key.
+    """
+    spread_by = [c for c, kind in rows.dtypes if "map<" not in kind]
+    near = rows.join(F.broadcast(hot.withColumnRenamed("value", "_hot")), keys, "left")
+    no_key = functools.reduce(operator.or_, [F.col(k).isNull() for k in keys])
+    near = near.withColumn("_spread", F.when(F.col("_hot").isNotNull() | no_key, F.xxhash64(*spread_by)).otherwise(0))
+    rest = rest.withColumnRenamed("value", "_rest").withColumn("_spread", F.lit(0).cast("bigint"))
+    return near.join(rest, [*keys, "_spread"], "left").withColumn("value", F.coalesce("_hot", "_rest")).drop("_hot", "_rest", "_spread")
+
+
+def path_templates(urls: DataFrame, depth: int = 3, max_children: int = 20, z: float = 2.0, hot: float = 1000) -> DataFrame:
     """Add ``template`` to rows of ``host``, ``path`` and ``blocked`` (null: unlabelled).
 
     Level by level, a branch keeps its literal segment only if its node has at
     most ``max_children`` different segments and the branch's blocked share
     differs from the node's by more than ``z`` standard errors; every other
-    branch merges into ``*``. Segments below ``depth`` are dropped.
+    branch merges into ``*``. Segments below ``depth`` are dropped. Branches
+    of more than ``hot`` urls are broadcast.
     """
     rows = urls.withColumns(
         {"_parts": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.col("host")}
     )
     for level in range(depth):
         rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
-        branches = (
+        # Written, so that the next level's plan doesn't hold this one's many times.
+        branches = written(
             rows.where(F.col("_part").isNotNull())
             .groupBy("template", "_part")
-            .agg(F.count("blocked").alias("labelled"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad"))
+            .agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad")),
+            "branches",
         )
         nodes = branches.groupBy("template").agg(
             F.count("*").alias("children"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")
@@ -72,13 +93,14 @@ def path_templates(urls: DataFrame, depth: int = 3, max_children: int = 20, z: f
             branches.where("labelled > 0")
             .join(nodes.where(F.col("children") <= max_children), "template")
             .where(apart)
-            .select("template", "_part", F.lit(True).alias("_literal"))
+            .select("template", "_part", "n", F.lit(True).alias("value"))
         )
-        segment = F.when(F.col("_part").isNull(), "").when(F.col("_literal"), F.concat(F.lit("/"), F.col("_part"))).otherwise("/*")
+        large = branches.where(F.col("n") > hot).select("template", "_part").join(literal.drop("n"), ["template", "_part"], "left").fillna(False, "value")
+        segment = F.when(F.col("_part").isNull(), "").when(F.col("value"), F.concat(F.lit("/"), F.col("_part"))).otherwise("/*")
         rows = (
-            rows.join(literal, ["template", "_part"], "left")
+            with_value(rows, large, literal.where(F.col("n") <= hot).drop("n"), ["template", "_part"])
             .withColumn("template", F.concat("template", segment))
-            .drop("_literal", "_part")
+            .drop("value", "_part")
         )
     return rows.drop("_parts")
 
@@ -91,17 +113,21 @@ def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     rule are blocked when it exceeds ``reject``. Null and malformed urls have
     an empty host and are judged together like any other host.
     """
+    # At most a thousand branches or templates can hold more urls than this.
+    hot = urls.count() / 1000
     host, path = host_and_path(F.col(url))
     rows = urls.withColumns({"host": host, "path": path})
     rows = rows.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    rows = path_templates(rows.withColumn("blocked", F.col("_rule.verdict") == "block"))
+    rows = path_templates(rows.withColumn("blocked", F.col("_rule.verdict") == "block"), hot=hot)
     templates = rows.groupBy("template").agg(
-        F.count("blocked").alias("_labelled"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("_bad")
+        F.count("*").alias("n"), F.count("blocked").alias("_labelled"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("_bad")
     )
+    templates = written(templates, "templates")
     overall = templates.agg(((F.sum("_bad") + 0.5) / (F.sum("_labelled") + 1)).alias("_share"))
     purity = (F.col("_bad") + smoothing * F.col("_share")) / (F.col("_labelled") + smoothing)
-    judged = templates.join(F.broadcast(overall)).select("template", purity.alias("purity"))
-    return rows.join(judged, "template").withColumns(
+    judged = templates.join(F.broadcast(overall)).select("template", "n", purity.alias("value"))
+    rows = with_value(rows, judged.where(F.col("n") > hot).drop("n"), judged.where(F.col("n") <= hot).drop("n"), ["template"])
+    return rows.withColumnRenamed("value", "purity").withColumns(
         {
             "rule": F.col("_rule.rule"),
             "verdict": F.coalesce(F.col("_rule.verdict"), F.when(F.col("purity") > reject, "block").otherwise("allow")),
