@@ -224,6 +224,11 @@ def decode_stream(tokens: np.ndarray, ids: np.ndarray, chunk: int = 4096) -> Ite
     yield stream.close()
 
 
+def decoded_text(tokens: np.ndarray, packed: bytes | None) -> str:
+    """The text that packed ids stand for."""
+    return "".join(decode_stream(tokens, np.frombuffer(packed or b"", "<u4")))
+
+
 def with_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the ids of each whole text as a binary column of little-endian 32-bit integers.
 
@@ -241,11 +246,33 @@ def with_decoded(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", tex
 
     def make():
         tokens = token_table(shared.value)
-        return lambda packed: ("".join(decode_stream(tokens, np.frombuffer(packed or b"", "<u4"))),)
+        return lambda packed: (decoded_text(tokens, packed),)
 
     return rows.withColumn(text, text_udf("text string", make)(F.col(ids)).getField("text"))
 
 
+def with_round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
+    """Add ``ids`` as ``with_ids`` does, and ``decoded``, the text found by decoding them.
+
+    One Python worker per core does both, so what an encoder remembers is held
+    once, and the ids don't travel to Python again.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+
+    def make():
+        encoder = shared.value
+        tokens = token_table(encoder.transducer.ranks)
+
+        def round_trip(value: str | None) -> tuple[bytes, str]:
+            packed = encoder.encode(value or "")
+            return packed, decoded_text(tokens, packed)
+
+        return round_trip
+
+    both = text_udf("ids binary, decoded string", make)
+    return docs.withColumn("_codec", both(F.col(text))).withColumns({"ids": F.col("_codec.ids"), "decoded": F.col("_codec.decoded")}).drop("_codec")
+
+
 def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
     """The multilingual 50k ranks in ``folder``, by default the one that TOKENIZER_DIR names."""
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
@@ -255,7 +282,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests tell whether both are exact."""
     ranks = tokenizer_ranks()
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return with_decoded(with_ids(docs, ranks).drop("text"), ranks).select(
+    return with_round_trip(docs, ranks).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -81,6 +81,15 @@ def test_urls_follow_the_longest_rule_and_templates_learn_from_them(spark):
     assert "shop.test/*/*" in templates
 
 
+def test_very_common_addresses_get_the_same_templates(spark):
+    urls = [f"http://shop.test/{part}/{i}" for part in "abc" for i in range(30)] + ["http://shop.test/a/1"] * 50 + ["http://shop.test", None, "http://one.test/a"]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    host, path = url_templates.host_and_path(rows.url)
+    rows = rows.select(host.alias("host"), path.alias("path")).withColumn("blocked", F.col("path").startswith("/a/"))
+    counts = [{r.template: r["count"] for r in url_templates.path_templates(rows, hot=hot).groupBy("template").count().collect()} for hot in (0, 10, 1000)]
+    assert counts[0] == counts[1] == counts[2] and sum(counts[0].values()) == len(urls)
+
+
 def found_by_hand(text, items, window):
     """Word count, hit words and ids, by trying every window at every place."""
     found, hit, ids = decontamination.words(text), set(), set()
@@ -125,7 +134,9 @@ def test_tokens_equal_the_library_and_decode_exactly(spark):
     r = random.Random(1)
     parts = ["a", "aa", "é", "the", " ", "  ", "\n", "\t", " \n ", "tion", "中", "😀", "12", "###", "'s", "\u00a0", "<|endoftext|>"]
     texts = [None, "", "a" * 5000, *("".join(r.choices(parts, k=r.randint(1, 40))) for _ in range(300))]
-    rows = byte_bpe.with_decoded(byte_bpe.with_ids(documents(spark, texts), ranks), ranks).collect()
+    docs = documents(spark, texts)
+    rows = byte_bpe.with_decoded(byte_bpe.with_ids(docs, ranks), ranks).collect()
+    assert rows == byte_bpe.with_round_trip(docs, ranks).collect()
     for row in rows:
         ids = library.encode_ordinary(row.text or "")
         assert bytes(row.ids) == struct.pack(f"<{len(ids)}I", *ids)
