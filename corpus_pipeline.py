@@ -35,8 +35,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``exact`` tells whether decoding gives the text again."""
-    ranks = byte_bpe.tokenizer_ranks()
-    rows = byte_bpe.with_decoded(byte_bpe.with_ids(docs, ranks), ranks)
+    rows = byte_bpe.with_round_trip(docs, byte_bpe.tokenizer_ranks())
     return rows.select("doc_id", "lang", "source", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
