@@ -33,6 +33,8 @@ FINE = 768
 MISS = 1e-6
 #: Members of a bucket that are compared in one piece, and nodes whose sets are held together.
 BLOCK = 512
+#: Shingles of a bucket that are held together, some 64 MB.
+BLOCK_SHINGLES = 1 << 23
 
 
 def rows_per_band(percent: int) -> int:
@@ -95,6 +97,14 @@ def _sketcher(size: int, rows: int) -> Callable[[str | None], tuple]:
     return sketch
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have at least ``percent`` percent of their union in common."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _grouped(batches: Iterator[pd.DataFrame], keys: int) -> Iterator[Iterator[tuple]]:
     """Runs of sorted rows that agree in their first ``keys`` columns, read as they are asked for."""
     rows = (row for b in batches for row in zip(*[b[c].tolist() for c in b.columns]))
@@ -122,11 +132,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 if kind == 0:
                     held[a] = np.frombuffer(packed, np.uint64)
                     continue
-                x, y = held[a], held[int(b)]
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    continue
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
+                if similar(held[a], held[int(b)], percent):
                     links.append((a, int(b)))
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
@@ -154,24 +160,29 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _unjoined_pairs(members: DataFrame, codes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components that share a bucket and whose signatures look similar enough.
+def _missing_links(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links that join the different components found within one bucket.
 
-    Buckets are cut into blocks, and every two blocks meet in one task.
+    Buckets are cut into blocks, and every two blocks meet in one task. Where
+    signatures look similar enough, the full sets decide. A link between nodes
+    that others already join there is left out, so there are fewer links than
+    nodes, however large a group is.
     """
-    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK)
-    rows_in = labelled.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), blocks)).join(codes, "node")
+    labelled = members.join(labels, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    size = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(size).alias("blocks")).where("low < high")
+    blocks = F.col("blocks")
+    rows_in = labelled.join(mixed, "band").withColumn("own", F.pmod(F.xxhash64("node"), blocks)).join(sets.select("node", "codes", "shingles"), "node")
     rows_in = rows_in.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).select(
-        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component", "n_shingles", "codes"
+        "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component", "n_shingles", "codes", "shingles"
     )
     s = percent / 100
     alike = FINE * (s - 4.3 * math.sqrt(s * (1 - s) / FINE))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in _grouped(batches, 3):
-            _, i, j, own, node, component, size, packed = (np.array(c) if k < 7 else c for k, c in enumerate(zip(*run)))
+            _, i, j, own, node, component, size, packed, shingles = (np.array(c) if k < 7 else c for k, c in enumerate(zip(*run)))
+            held = [np.frombuffer(x, np.uint64) for x in shingles]
             codes = np.frombuffer(b"".join(packed), np.uint8).reshape(len(node), FINE)
             index = np.arange(len(node))
             found = []
@@ -182,14 +193,15 @@ def _unjoined_pairs(members: DataFrame, codes: DataFrame, labels: DataFrame, per
                 if not rest.any():
                     continue
                 at = index[rest]
-                same = codes[at] == codes[k]
-                good = same.sum(1) >= alike
-                found += [(min(node[k], n), max(node[k], n)) for n in node[at[good]]]
+                for m in at[(codes[at] == codes[k]).sum(1) >= alike]:
+                    if component[m] != component[k] and similar(held[k], held[m], percent):
+                        found.append((min(node[k], node[m]), max(node[k], node[m])))
+                        component[component == component[m]] = component[k]
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
-    pairs = rows_in.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j").mapInPandas(compare, "a bigint, b bigint")
-    return pairs.distinct()
+    links = rows_in.repartition("band", "i", "j").sortWithinPartitions("band", "i", "j").mapInPandas(compare, "a bigint, b bigint")
+    return links.distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -205,18 +217,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketches = written(docs.select(F.col(key).alias("node"), sketch(F.col(text)).alias("s")).select("node", "s.*"), "sketches")
     # Equal sets are one node, named by its smallest key.
     nodes = written(
-        sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("node").alias("first"), F.min_by("bands", "node").alias("bands")).select("set_id", F.col("first").alias("node"), "bands"),
+        sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("node").alias("first"), F.min_by("bands", "node").alias("bands"), F.min("n_shingles").alias("n_shingles")).select("set_id", F.col("first").alias("node"), "n_shingles", "bands"),
         "nodes",
     )
-    slots = nodes.select("node", F.explode("bands").alias("band"))
+    slots = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = slots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = written(slots.join(shared, "band"), "members")
 
     def full(value: str | None) -> tuple:
         found = shingle_set(value, shingle)
-        return found.tobytes(), len(found), signature(found, FINE).astype(np.uint8).tobytes()
+        return found.tobytes(), signature(found, FINE).astype(np.uint8).tobytes()
 
-    sets = text_udf("shingles binary, n_shingles bigint, codes binary", lambda: full)
+    sets = text_udf("shingles binary, codes binary", lambda: full)
     candidates = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(members.select("node").distinct(), "node", "left_semi")
     sets = written(candidates.select("node", sets(F.col("text")).alias("s")).select("node", "s.*"), "sets")
 
@@ -226,8 +238,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     pairs = members.join(typical, "band").select(F.col("node").alias("a"), (-F.col("top").getField("other")).alias("b")).where("a <> b").distinct()
     links = written(_confirmed(pairs, sets, percent), "links")
     labels = connected(links)
-    rest = _unjoined_pairs(members.select("band", "node"), sets.select("node", "n_shingles", "codes"), labels, percent)
-    more = written(_confirmed(rest, sets, percent), "links")
+    more = written(_missing_links(members, sets, labels, percent), "links")
     if not more.isEmpty():
         labels = connected(links.union(more))
     classes = nodes.select("set_id", "node").join(labels, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
