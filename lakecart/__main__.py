@@ -1,11 +1,14 @@
 """Command line for the daily jobs.
 
     python -m lakecart daily    --pages PATH --root PATH --run-date 2026-03-02 [--publish]
+    python -m lakecart daily    --url URL --total N [--page-size N] [--header KEY=VALUE] --root PATH --run-date D
     python -m lakecart backfill --pages PATH --root PATH [--first D] [--last D] [--resume] [--publish]
 
-``--pages`` is a Parquet folder of page captures; ``--root`` the shared
+``--pages`` is a Parquet folder of page captures; with ``--url`` the pages of
+that listing are fetched instead, by ``limit`` and ``skip``.  ``--root`` is the shared
 folder holding the lake's tables; ``--database`` the catalog database for
-them.  ``--publish`` writes gold to a table of the lake, or with ``--gold-format``
+them.  ``--namespace`` stands before the table names in the load history (by
+default the database, or ``lake``).  ``--publish`` writes gold to a table of the lake, or with ``--gold-format``
 and any number of ``--gold-option KEY=VALUE`` through that connector, which
 only appends.  The printed summary ends with each layer's newest snapshot id.
 The session comes from ``spark-submit`` (or a local default).
@@ -22,6 +25,7 @@ from pyspark.sql import SparkSession
 from lakecart.plans import history as hist
 from lakecart.plans import medallion as m
 from lakecart.session import RECOMMENDED_CONF
+from lakecart.sources.rest import listing_requests
 
 
 def _date(text: str) -> dt.date:
@@ -38,7 +42,13 @@ def _option(text: str) -> tuple[str, str]:
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="lakecart")
     ap.add_argument("command", choices=["daily", "backfill"])
-    ap.add_argument("--pages", required=True)
+    source = ap.add_mutually_exclusive_group(required=True)
+    source.add_argument("--pages")
+    source.add_argument("--url")
+    ap.add_argument("--total", type=int, default=1)
+    ap.add_argument("--page-size", type=int, default=100)
+    ap.add_argument("--header", type=_option, action="append", default=[])
+    ap.add_argument("--namespace")
     ap.add_argument("--root", required=True)
     ap.add_argument("--database", default=None)
     ap.add_argument("--format", default="parquet")
@@ -53,6 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     args = ap.parse_args(argv)
     if args.gold_option and not args.gold_format:
         ap.error("--gold-option needs --gold-format")
+    if args.command == "daily" and args.run_date is None:
+        ap.error("daily needs --run-date")
+    if args.command == "backfill" and args.url:
+        ap.error("backfill needs --pages")
 
     builder = SparkSession.builder.appName(f"lakecart-{args.command}")
     for key, value in RECOMMENDED_CONF.items():
@@ -60,15 +74,21 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     gold = m.GoldTarget(fmt=args.gold_format, options=dict(args.gold_option)) if args.gold_format else None
     lake = m.Lake(
-        root=args.root, database=args.database, fmt=args.format, unit_price=args.unit_price, publish=args.publish, gold=gold
+        root=args.root,
+        database=args.database,
+        fmt=args.format,
+        unit_price=args.unit_price,
+        publish=args.publish,
+        gold=gold,
+        namespace=args.database or "lake" if args.namespace is None else args.namespace,
     )
-    pages = spark.read.parquet(args.pages)
-    if args.command == "daily":
-        if args.run_date is None:
-            ap.error("daily needs --run-date")
-        results = [m.run_dates(spark, lake, pages, [args.run_date])]
+    if args.url:
+        requests = listing_requests(spark, args.url, args.run_date, args.total, args.page_size)
+        results = [m.fetch_and_run(spark, lake, requests, headers=dict(args.header))]
+    elif args.command == "daily":
+        results = [m.run_dates(spark, lake, spark.read.parquet(args.pages), [args.run_date])]
     else:
-        results = m.backfill(spark, lake, pages, args.first, args.last, resume=args.resume)
+        results = m.backfill(spark, lake, spark.read.parquet(args.pages), args.first, args.last, resume=args.resume)
     layers = {"bronze": lake.bronze.history_name, "silver": lake.silver.history_name, "gold": lake.gold_history_name}
     newest = hist.newest_rows(hist.read_history(spark, lake.history), list(layers.values()))
     summary = {

@@ -43,6 +43,7 @@ from lakecart.operators.schema import (
 from lakecart.plans import history as hist
 from lakecart.sources import tables
 from lakecart.sources.pages import page_records, with_payload
+from lakecart.sources.rest import fetch_and_land, read_landed
 from lakecart.sources.tables import TableRef
 
 TYPE_NAMES = {
@@ -131,6 +132,9 @@ class Lake:
     publish: bool = False
     gold: GoldTarget | None = None
     declared: dict = field(default_factory=lambda: dict(DEFAULT_DECLARED))
+    #: Stands before the layer names in the load history; the promotion and
+    #: lineage reports match layers by it and ignore names without one.
+    namespace: str | None = None
 
     def ensure_database(self, spark: SparkSession) -> None:
         if self.database:
@@ -138,8 +142,9 @@ class Lake:
 
     def ref(self, layer: str, partition_by: tuple[str, ...] = ("ingest_date",)) -> TableRef:
         name = f"{self.database}.{layer}" if self.database else layer
+        label = f"{self.namespace}.{layer}" if self.namespace else layer
         return TableRef(
-            name=name, location=f"{self.root}/{layer}", fmt=self.fmt, partition_by=partition_by, label=layer
+            name=name, location=f"{self.root}/{layer}", fmt=self.fmt, partition_by=partition_by, label=label
         )
 
     @property
@@ -170,8 +175,7 @@ class Lake:
     @property
     def gold_history_name(self) -> str:
         """The name under which published dates stand in the load history."""
-        target = self.gold_target()
-        return target.table.history_name if target.table else "gold_orders"
+        return (self.gold_target().table or self.ref("gold_orders")).history_name
 
     def columns(self, layer: str) -> list[tuple[str, T.DataType]]:
         return [(n, TYPE_NAMES[t]) for n, t, _ in self.declared[layer]]
@@ -534,11 +538,20 @@ def run_dates(
     return RunResult(bronze, silver, gold)
 
 
+def fetch_and_run(spark: SparkSession, lake: Lake, requests: DataFrame, **fetch_options) -> RunResult:
+    """Fetch the requested pages, store them once, and run the daily jobs on
+    the stored copy.  ``fetch_options`` are those of ``fetch_pages``."""
+    lake.ensure_database(spark)
+    captured = lake.ref("captured_pages", partition_by=("run_date",))
+    dates = fetch_and_land(spark, requests, captured, **fetch_options)
+    return run_dates(spark, lake, read_landed(spark, captured), list(dates))
+
+
 def latest_snapshot_id(spark: SparkSession, lake: Lake, layer: str) -> int | None:
     """The newest committed snapshot of a layer table (``bronze_orders``,
     ``silver_orders``, ``gold_orders``), or None when it has no history.
     Equal commit times go to the larger snapshot id."""
-    name = layer
+    name = lake.gold_history_name if layer == "gold_orders" else lake.ref(layer).history_name
     newest = hist.newest_rows(hist.read_history(spark, lake.history), [name])[name]
     return hist.latest_of(newest)
 

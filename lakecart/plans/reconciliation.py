@@ -56,7 +56,7 @@ def layer_reconciliation(spark: SparkSession, lake: m.Lake) -> DataFrame:
     else:
         g = spark.createDataFrame([], "ingest_date date, gold_lines bigint")
 
-    names = [lake.bronze.history_name, lake.silver.history_name, "gold_orders"]
+    names = [lake.bronze.history_name, lake.silver.history_name, lake.gold_history_name]
     newest = hist.newest_per_table_date(hist.read_history(spark, lake.history), names)
     bronze_h = newest.where(F.col("table_name") == names[0]).select("ingest_date", F.col("snapshot_id").alias("b_snap"))
     silver_h = newest.where(F.col("table_name") == names[1]).select(

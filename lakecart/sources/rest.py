@@ -1,8 +1,8 @@
 """Fetch API pages over HTTP on the executors.
 
-A DataFrame of requests ``(page_id, endpoint, run_date, url)`` is spread so
-each page is its own task, and every task fetches its pages with the
-standard library HTTP client.  The result has the page-capture shape
+A DataFrame of requests ``(page_id, endpoint, run_date, url)`` is spread
+evenly over tasks, and every task fetches its pages with the standard
+library HTTP client.  The result has the page-capture shape
 ``(page_id, endpoint, run_date, fetched_at, http_status, body)``: an HTTP
 error keeps its status and body, a page with no response (timeout, refused
 connection) gets NULL status and body, so the quarantine rules apply
@@ -15,7 +15,10 @@ from __future__ import annotations
 import sys
 
 import datetime as dt
+import functools
+import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from typing import Callable, Iterator
 
@@ -38,10 +41,14 @@ CAPTURE_DDL = (
 Transport = Callable[[str, float], "tuple[int | None, str | None]"]
 
 
-def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
+#: No response, too many requests, and a server that is busy: worth another try.
+RETRIED = (None, 429, 503)
+
+
+def http_get(url: str, timeout: float, headers: dict[str, str] | None = None) -> tuple[int | None, str | None]:
     """GET ``url``; ``(status, text)``, or ``(None, None)`` with no response."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=headers or {}), timeout=timeout) as resp:
             status = getattr(resp, "status", None) or 200
             return status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
@@ -57,27 +64,33 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
 def fetch_pages(
     requests: DataFrame,
     timeout: float = 30.0,
-    transport: Transport = http_get,
+    transport: Transport | None = None,
     retries: int = 2,
-    pages_per_task: int = 1,
+    pages_per_task: int = 50,
     max_in_flight: int = 1,
+    headers: dict[str, str] | None = None,
+    wait: float = 1.0,
 ) -> DataFrame:
-    """Fetch every requested URL on the executors, ``pages_per_task`` pages
-    per task (one by default; raise it when a run fetches very many pages,
-    to bound the number of tasks), at most ``max_in_flight`` requests at a
-    time within a task.
+    """Fetch every requested URL on the executors, about ``pages_per_task``
+    pages per task, at most ``max_in_flight`` requests at a time within a
+    task.  ``headers`` go with every request.
 
-    A page with no response is tried ``retries`` more times in its task.
+    A page with no response, or with status 429 or 503, is tried ``retries``
+    more times, after ``wait`` seconds and then twice as long each time.  The
+    last answer counts.
     """
+    get = transport or functools.partial(http_get, headers=headers)
     pages = requests.select("page_id").distinct().count()
     n = max(1, -(-pages // max(1, pages_per_task)))
     spread = requests.repartitionByRange(n, "page_id")
 
     def one(row) -> dict:
         status, body = None, None
-        for _ in range(retries + 1):
-            status, body = transport(row.url, timeout)
-            if status is not None:
+        for attempt in range(retries + 1):
+            if attempt:
+                time.sleep(wait * 2 ** (attempt - 1))
+            status, body = get(row.url, timeout)
+            if status not in RETRIED:
                 break
         return {
             "page_id": row.page_id,
@@ -131,6 +144,19 @@ def page_requests(pages: DataFrame, base_url: str) -> DataFrame:
     )
 
 
+def listing_requests(spark: SparkSession, url: str, run_date: dt.date, total: int, page_size: int) -> DataFrame:
+    """Requests for all pages of a listing of ``total`` records that takes ``limit`` and ``skip``."""
+    start = url + ("&" if "?" in url else "?") + f"limit={page_size}&skip="
+    parts = urllib.parse.urlsplit(start)
+    skip = (F.col("id") * page_size).cast("string")
+    return spark.range(max(1, -(-total // page_size))).select(
+        F.xxhash64(F.lit(start), F.lit(run_date), "id").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("page_id"),
+        F.concat(F.lit(f"{parts.path}?{parts.query}"), skip).alias("endpoint"),
+        F.lit(run_date).alias("run_date"),
+        F.concat(F.lit(start), skip).alias("url"),
+    )
+
+
 def pages_from_files(spark: SparkSession, path: str, run_date) -> DataFrame:
     """Page captures from raw API responses landed as files, one response
     per file (e.g. by an external fetcher), for one run date.

@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakecart.plans import medallion as m
+from lakecart.plans.history import read_history
+from lakecart.plans.history_reports import incremental_promotion, snapshot_lineage
 from lakecart.session import new_work_dir, unique_name
 from lakecart.sources.pages import with_payload
-from lakecart.sources.rest import fetch_and_land, pages_from_files, read_landed
+from lakecart.sources.rest import fetch_and_land, listing_requests, pages_from_files, read_landed
 from lakecart.sources.tables import TableRef
 
 RESPONSES = {
@@ -37,17 +40,37 @@ def test_fetch_and_land_once(spark):
         calls.add(1)
         return transport(url, timeout)
 
-    assert fetch_and_land(spark, reqs, ref, transport=counted, retries=1) == {d: 4}
-    # One call per page, two for the page without a response (one retry).
-    assert calls.value == 5
+    assert fetch_and_land(spark, reqs, ref, transport=counted, retries=1, wait=0) == {d: 4}
+    # One call per page, two for the page without a response and the busy one (one retry).
+    assert calls.value == 6
     landed = read_landed(spark, ref)
     reasons = {r.page_id: r.reason for r in with_payload(landed).collect()}
     assert reasons == {0: None, 1: "http_status", 2: "no_response", 3: "malformed_json"}
-    assert fetch_and_land(spark, reqs, ref, transport=transport, pages_per_task=4, max_in_flight=4) == {d: 4}
+    assert fetch_and_land(spark, reqs, ref, transport=transport, pages_per_task=4, max_in_flight=4, wait=0) == {d: 4}
     assert landed.count() == 4
     assert {r.page_id: r.reason for r in with_payload(landed).collect()} == reasons
 
 
+def test_fetched_listing_reaches_gold_and_its_history_is_complete(spark):
+    d = dt.date(2026, 1, 1)
+
+    def transport(url, timeout):
+        # Made-up answers: the last page is gone, the others hold one cart each.
+        skip = int(url.split("skip=")[1])
+        return (404, "gone") if skip == 40 else (200, f'[{{"id": {skip}, "userId": 7, "products": [{{"productId": 1, "quantity": 2}}]}}]')
+
+    requests = listing_requests(spark, "http://api.test/carts", d, 41, 20)
+    assert sorted(r.endpoint for r in requests.collect()) == [f"/carts?limit=20&skip={n}" for n in (0, 20, 40)]
+    lake = m.Lake(root=new_work_dir(spark, "fetched"), database=unique_name("fetched"), publish=True, namespace="lake.shop")
+    result = m.fetch_and_run(spark, lake, requests, transport=transport)
+    assert result.silver == {d: 2} and result.gold.published == {d: 2}
+    assert [r.http_status for r in spark.table(lake.quarantine.name).collect()] == [404]
+    history = read_history(spark, lake.history)
+    assert incremental_promotion(history).count() == 0
+    assert [r.ingest_date for r in snapshot_lineage(history).collect()] == [d]
+    assert m.latest_snapshot_id(spark, lake, "gold_orders") is not None
+
+
 def test_pages_from_files(spark):
     folder = new_work_dir(spark, "dumps").replace("file:", "")
     os.makedirs(folder)
