@@ -1,15 +1,11 @@
 """Language-model scores by context-tree weighting over bytes.
 
-Each byte is eight binary decisions. For every decision and every context of
-the last 0 to ``depth`` bytes of the word, Krichevsky-Trofimov estimates are
+A text is read as its words with one space between them and a line feed behind
+the last one. Each byte is eight binary decisions. For every decision and every
+context of the last 0 to ``depth`` bytes, Krichevsky-Trofimov estimates are
 made from the counts; the tree mixes the estimates of all depths by how well
-each would have coded the training text. Contexts begin with the word, so a
-text's probability is the product of its words' and each word is scored once.
-
-Documents are of different kinds, such as languages. Each kind has its own word
-probabilities: the tree's, times how much likelier the kind is given the word.
-A text's probability mixes those under all kinds, so a reader need not know its
-kind.
+each would have coded the training text. Contexts run over the spaces between
+words and end only where the text begins, so the order of the words counts.
 
 Words and contexts are counted over the whole corpus. Only a fixed number of
 the most frequent ones is broadcast. The others, none of which is frequent, are
@@ -30,10 +26,13 @@ from pyspark.sql import functions as F
 from lakecart.llm.common import table, text_udf, written
 
 DEPTH = 6
-#: Entries that are broadcast; each takes some 100 bytes in a Python worker.
-HOT_WORDS, HOT_GRAMS = 200_000, 500_000
+#: Entries that are broadcast; a word takes some 100 bytes in a Python worker, a gram 16.
+HOT_WORDS, HOT_GRAMS = 200_000, 2_000_000
 _FLUSH = 200_000
-MAX_KINDS = 16
+#: Bytes of text whose grams are made at once, and different grams that are held together.
+_PIECE, _HELD = 1 << 20, 1 << 22
+#: Stands before and behind every text; no word contains it.
+_END = ord("\n")
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -41,68 +40,79 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _grams(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the words and the space behind each: context and byte as a number, and the word's index.
+def _grams(texts: list[bytes], depth: int) -> Iterator[np.ndarray]:
+    """Each byte of the texts, and the line feed behind each text, with its context as one number.
 
-    The last byte of the context is the lowest. The space before the word is
-    its first context; what lies before that is zero.
+    The byte is the lowest one, the last byte of its context the next. The line
+    feed before a text is its first context; what lies before that is zero.
     """
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    word = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    code = text[1:].copy()
-    for back in range(depth):
-        before = np.zeros_like(code)
-        before[back:] = text[: max(0, len(code) - back)]
-        code |= np.where(place >= back, before, 0) << (8 * (back + 1))
-    return code, word
-
+    whole = np.frombuffer(b"\n" * (depth + 1) + b"\n".join(texts) + b"\n", np.uint8)
+    for at in range(depth + 1, len(whole), _PIECE):
+        end = min(len(whole), at + _PIECE)
+        code = whole[at:end].astype(np.int64)
+        inside = np.ones(len(code), bool)
+        for back in range(1, depth + 1):
+            before = whole[at - back : end - back]
+            code |= np.where(inside, before, 0).astype(np.int64) << (8 * back)
+            inside &= before != _END
+        yield code
 
-#: The end of a text: a line feed where a word could begin.
-END_GRAM = ord(" ") << 8 | ord("\n")
 
-
-def word_counts(docs: DataFrame, learn: Column, kind: Column, kinds: int, text: str = "text") -> DataFrame:
-    """Every different word of all texts with its counts in those to ``learn`` from.
-
-    ``n`` counts all of these, ``n0``, ``n1`` and so on those of each ``kind``.
-    """
+def word_counts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
+    """Every different word of all texts with ``n``, its count in those to ``learn`` from."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[int, Counter] = {}
+        found: dict[bool, Counter] = {True: Counter(), False: Counter()}
 
         def flush() -> pd.DataFrame:
-            rows = [(w, k, 0 if k < 0 else n) for k, c in found.items() for w, n in c.items()]
-            found.clear()
-            return pd.DataFrame(rows, columns=["word", "kind", "n"])
+            rows = [(w, n if learned else 0) for learned, c in found.items() for w, n in c.items()]
+            for c in found.values():
+                c.clear()
+            return pd.DataFrame(rows, columns=["word", "n"])
 
         for batch in batches:
-            for t, k in zip(batch["text"].tolist(), batch["kind"].tolist()):
-                found.setdefault(k, Counter()).update(tokens(t if isinstance(t, str) else None))
+            for t, learned in zip(batch["text"].tolist(), batch["learn"].tolist()):
+                found[bool(learned)].update(tokens(t if isinstance(t, str) else None))
                 if sum(map(len, found.values())) > _FLUSH:
                     yield flush()
         yield flush()
 
-    # -1: only to be scored; the number of kinds: of no kind.
-    rows = docs.select(F.col(text).alias("text"), F.when(learn, F.coalesce(kind, F.lit(kinds))).otherwise(-1).cast("int").alias("kind"))
-    counts = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(kinds)]
-    return rows.mapInPandas(count, "word binary, kind int, n bigint").groupBy("word").agg(F.sum("n").alias("n"), *counts)
+    rows = docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    return rows.mapInPandas(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted table of grams and counts from several."""
+    codes, counts = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[first], np.add.reduceat(counts[order], first)
 
 
-def _gram_counts(words: DataFrame, texts: int, depth: int) -> DataFrame:
-    """How often each byte follows each context in the counted words; ``texts`` is the number of ends."""
+def gram_counts(docs: DataFrame, learn: Column, depth: int = DEPTH, text: str = "text") -> DataFrame:
+    """Every different gram of all texts with ``n``, its count in those to ``learn`` from.
+
+    Each task adds up its own texts first, so common grams are sent once a task.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            if len(batch):
-                code, word = _grams(batch["word"].tolist(), depth)
-                different, at = np.unique(code, return_inverse=True)
-                n = np.bincount(at, batch["n"].to_numpy(np.float64)[word])
-                yield pd.DataFrame({"gram": different, "n": n.astype(np.int64)})
-
-    ends = words.sparkSession.createDataFrame([(END_GRAM, texts)], "gram bigint, n bigint")
-    return words.mapInPandas(count, "gram bigint, n bigint").union(ends).groupBy("gram").agg(F.sum("n").alias("n"))
+            for learned, part in batch.groupby("learn"):
+                texts = [b" ".join(tokens(t if isinstance(t, str) else None)) for t in part["text"].tolist()]
+                for code in _grams(texts, depth):
+                    codes, counts = np.unique(code, return_counts=True)
+                    held.append((codes, counts if learned else np.zeros_like(counts)))
+                    if sum(len(c) for c, _ in held[1:]) > _HELD // 2:
+                        held = [_added_up(held)]
+                        if len(held[0][0]) > _HELD:
+                            yield pd.DataFrame(dict(zip(["gram", "n"], held.pop())))
+        if held:
+            yield pd.DataFrame(dict(zip(["gram", "n"], _added_up(held))))
+
+    rows = docs.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    return rows.mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _log_gamma(x: Column) -> Column:
@@ -120,13 +130,12 @@ def _bits(grams: DataFrame) -> DataFrame:
     return grams.select("*", place).withColumns({"node": F.expr(node), "bit": F.expr("shiftright(gram, 7 - k) & 1L")}).drop("k")
 
 
-def byte_scores(words: DataFrame, texts: int, depth: int = DEPTH) -> DataFrame:
-    """``score``, the log10 probability of each context's next byte, for all bytes that the words need.
+def byte_scores(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Add ``score``, the log10 probability of a gram's byte after its context, to counted ``grams``.
 
-    Words with count 0 add contexts but no evidence: an empty context leaves
+    Grams with count 0 add contexts but no evidence: an empty context leaves
     the mixture of the shorter ones as it is.
     """
-    grams = written(_gram_counts(words, texts, depth), "grams")
     level = _bits(grams).groupBy("node").agg(
         F.sum(F.expr("n * (1 - bit)")).alias("n0"), F.sum(F.expr("n * bit")).alias("n1"), F.lit(None).cast("double").alias("below")
     )
@@ -161,114 +170,70 @@ def byte_scores(words: DataFrame, texts: int, depth: int = DEPTH) -> DataFrame:
     return _bits(grams).join(mixed, "node").groupBy("gram").agg(F.max("n").alias("n"), F.sum(F.log10(chance)).alias("score"))
 
 
-def word_scores(words: DataFrame, grams: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``score``, the log10 probability of each word and the space behind it."""
-    hot = grams.orderBy(F.desc("n"), "gram").limit(HOT_GRAMS).select("gram", "score").toArrow().sort_by("gram")
-    shared = words.sparkSession.sparkContext.broadcast((hot["gram"].to_numpy(), hot["score"].to_numpy()))
+def _most_frequent(rows: DataFrame, most: int) -> Column:
+    """Holds for the rows with the largest ``n``, at most ``most`` of them; equal counts stay together."""
+    least, taken = None, 0
+    for n, count in rows.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        taken += count
+        if taken > most:
+            break
+        least = n
+    return F.lit(False) if least is None else F.col("n") >= least
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, scores = shared.value
-        for batch in batches:
-            if not len(batch):
-                continue
-            code, word = _grams(batch["word"].tolist(), depth)
-            at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-            found = known[at] == code
-            batch["score"] = np.bincount(word, np.where(found, scores[at], 0.0), len(batch))
-            rest = np.split(code[~found], np.cumsum(np.bincount(word[~found], minlength=len(batch)))[:-1])
-            batch["rest"] = [r if len(r) else None for r in rest]
-            yield batch
-
-    scored = words.select("word").mapInPandas(score, "word binary, score double, rest array<bigint>")
-    scored = written(scored, "scored")
-    rest = scored.where("rest is not null").select("word", "score", F.explode("rest").alias("gram"))
-    rest = rest.join(grams.select("gram", F.col("score").alias("more")), "gram").groupBy("word", "score").agg(F.sum("more").alias("more"))
-    return scored.where("rest is null").select("word", "score").union(rest.select("word", F.col("score") + F.col("more")))
-
-
-def with_kinds(words: DataFrame, kinds: int) -> DataFrame:
-    """Add ``k0``, ``k1`` and so on: log10 of a word's probability in a kind over that in general.
-
-    The kinds' shares among equal words are smoothed by those among words with
-    the same last two bytes, which also stand in for unseen words. They are
-    taken relative to the tree's own distribution over the seen words.
-    """
-    if not kinds:
-        return words
-    counts = [F.col(f"n{k}") for k in range(kinds)]
-    ending = F.when(F.octet_length("word") > 1, F.substring("word", -2, 2)).otherwise(F.col("word"))
-    words = words.withColumn("ending", ending)
-    # There are at most 256 * 257 endings. Each different word counts once there.
-    once = [F.sum((c / F.greatest(F.col("n"), F.lit(1)))).alias(f"e{k}") for k, c in enumerate(counts)]
-    words = words.join(F.broadcast(words.groupBy("ending").agg(*once)), "ending").drop("ending")
-    totals = words.agg(*[F.sum(c) for c in counts]).first()
-    shares = [(n or 0) + 0.5 for n in totals]
-    ends = [(F.col(f"e{k}") + n / sum(shares)) / (sum(F.col(f"e{j}") for j in range(kinds)) + 1) for k, n in enumerate(shares)]
-    given = [(c + 0.2 * e) / (sum(counts) + 0.2) for c, e in zip(counts, ends)]
-    general = F.when(F.col("n") > 0, F.pow(F.lit(10.0), F.col("score")))
-    seen, *own = words.agg(F.sum(general), *[F.sum(general * g) for g in given]).first()
-    return words.withColumns({f"k{k}": F.log10(g * ((seen or 1) / (own[k] or 1))) for k, g in enumerate(given)})
-
-
-def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", kind: str = "lang", depth: int = DEPTH) -> DataFrame:
+
+def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
     """Score every whole text by a model of the rows for which ``learn`` holds.
 
     Returns the unique ``key``, ``n_tokens`` (words and one end), ``n_known``
     of them, ``train_tokens``, the unigram ``base_score``, the model's
     ``score`` (both log10 probabilities) and ``bits_per_byte``. A null or empty
     text is an end alone. Without rows to learn from all words are unknown.
-    ``kind`` is read from the rows to learn from only; of its values the
-    ``MAX_KINDS`` most frequent ones count as kinds.
     """
-    learned = docs.where(learn).groupBy(kind).count().orderBy(F.desc("count"), kind)
-    texts = learned.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    names = {r[0]: r[1] for r in learned.where(F.col(kind).isNotNull()).limit(MAX_KINDS).collect()}
-    number = F.coalesce(*[F.when(F.col(kind) == name, F.lit(k)) for k, name in enumerate(names)], F.lit(None).cast("int"))
-    each = [f"k{k}" for k in range(len(names))]
-    words = written(word_counts(docs, learn, number, len(names), text), "words")
+    texts = docs.where(learn).count()
+    words = written(word_counts(docs, learn, text), "words")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     total, different = total + texts, different + (texts > 0)
     base = lambda n: F.log10((n + 0.5) / (total + 0.5 * (different + 1)))
-    grams = written(byte_scores(words, texts, depth), "grams")
-    end = grams.where(F.col("gram") == END_GRAM).first()["score"]
-    scored = words.join(word_scores(words, grams, depth), "word").withColumn("base", base(F.col("n")))
-    scores = written(with_kinds(written(scored, "words"), len(names)), "words").select("word", "n", "base", "score", *each)
-    hot = scores.orderBy(F.desc("n"), "word").limit(HOT_WORDS).toArrow()
-    values = np.column_stack([hot["n"].to_numpy() > 0, *(hot[c].to_numpy() for c in ["base", "score", *each])])
-    # The last row is for words that aren't there.
-    values = np.vstack([values, np.zeros(values.shape[1])])
-    shared = docs.sparkSession.sparkContext.broadcast((hot["word"].to_pylist(), values))
+    words = words.withColumn("base", base(F.col("n")))
+    grams = written(byte_scores(written(gram_counts(docs, learn, depth, text), "grams"), depth), "grams")
+    hot_words = words.where(_most_frequent(words, HOT_WORDS)).toArrow()
+    hot_grams = grams.where(_most_frequent(grams, HOT_GRAMS)).select("gram", "score").toArrow().sort_by("gram")
+    # The last row is for words that aren't there, the last gram for those above all others.
+    values = np.vstack([np.column_stack([hot_words["n"].to_numpy() > 0, hot_words["base"].to_numpy()]), np.zeros(2)])
+    known = np.append(hot_grams["gram"].to_numpy(), np.iinfo(np.int64).max)
+    shared = docs.sparkSession.sparkContext.broadcast((hot_words["word"].to_pylist(), values, known, np.append(hot_grams["score"].to_numpy(), 0.0)))
 
     def make():
-        names, values = shared.value
+        names, values, known, scores = shared.value
         row = {w: i for i, w in enumerate(names)}.get
 
         def of_text(t: str | None) -> tuple:
             found = tokens(t)
-            at = np.array([row(w, -1) for w in found], np.int64)
-            known, *sums = values[at].sum(0).tolist()
-            rest = [found[i] for i in np.flatnonzero(at < 0)]
-            return len(found), len((t or "").encode("utf-8", "replace")), int(known), sums, rest or None
+            at = np.fromiter((row(w, -1) for w in found), np.int64, len(found))
+            n_known, base_score = values[at].sum(0).tolist()
+            other_words = [found[i] for i in np.flatnonzero(at < 0)]
+            score, other_grams = 0.0, []
+            for code in _grams([b" ".join(found)], depth):
+                place = np.searchsorted(known, code)
+                there = known[place] == code
+                score += float(scores[place[there]].sum())
+                other_grams += code[~there].tolist()
+            return len(found), len((t or "").encode("utf-8", "replace")), int(n_known), base_score, score, other_words or None, other_grams or None
 
         return of_text
 
-    sums = text_udf("n bigint, size bigint, known bigint, sums array<double>, rest array<binary>", make)
+    sums = text_udf("n bigint, size bigint, known bigint, base double, score double, words array<binary>, grams array<bigint>", make)
     parts = written(docs.select(F.col(key).alias("key"), sums(F.col(text)).alias("s")).select("key", "s.*"), "parts")
-    rest = parts.where("rest is not null").select("key", F.explode("rest").alias("word")).join(scores, "word")
-    rest = rest.groupBy("key").agg(F.sum((F.col("n") > 0).cast("long")).alias("more"), F.array(*[F.sum(c) for c in ["base", "score", *each]]).alias("rest_sums"))
-    whole = parts.drop("rest").join(rest, "key", "left").withColumn(
-        "sums", F.when(F.col("rest_sums").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "rest_sums", lambda a, b: a + b))
-    )
-    # The text's log10 probability under each kind, added up from the largest down.
-    known = sum(names.values())
-    under = F.array(*[F.get("sums", F.lit(k + 2)) + math.log10(n / known) for k, n in enumerate(names.values())] or [F.lit(0.0)])
-    mixed = F.array_max(under) + F.log10(F.aggregate(under, F.lit(0.0), lambda a, x: a + F.pow(F.lit(10.0), x - F.array_max(under))))
-    return whole.withColumn("score", F.get("sums", F.lit(1)) + F.lit(end) + mixed).select(
+    more_words = parts.select("key", F.explode("words").alias("word")).join(words, "word").groupBy("key")
+    more_words = more_words.agg(F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum("base").alias("more_base"))
+    more_grams = parts.select("key", F.explode("grams").alias("gram")).join(grams.select("gram", "score"), "gram").groupBy("key").agg(F.sum("score").alias("more_score"))
+    whole = parts.drop("words", "grams").join(more_words, "key", "left").join(more_grams, "key", "left").fillna(0)
+    return whole.withColumn("score", F.col("score") + F.col("more_score")).select(
         F.col("key").alias(key),
         (F.col("n") + 1).alias("n_tokens"),
-        (F.col("known") + F.coalesce("more", F.lit(0)) + int(texts > 0)).alias("n_known"),
+        (F.col("known") + F.col("more_known") + int(texts > 0)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.get("sums", F.lit(0)) + base(F.lit(texts))).alias("base_score"),
+        (F.col("base") + F.col("more_base") + base(F.lit(texts))).alias("base_score"),
         "score",
         (-F.col("score") * math.log2(10) / (F.col("size") + 1)).alias("bits_per_byte"),
     )

@@ -41,9 +41,22 @@ def test_scores_without_text_or_training_rows(spark):
 
 
 def test_byte_chances_sum_to_one(spark):
-    words = spark.createDataFrame([(bytes([b]), int(b == 65) * 5) for b in range(1, 256) if b not in b" \t\n\x0b\x0c\r"], "word binary, n bigint")
-    rows = context_tree.byte_scores(words, 3, 2).where(F.expr("shiftright(gram, 8) = 32")).agg(F.sum(F.expr("pow(10d, score)"))).first()
-    assert 0.9 < rows[0] <= 1 + 1e-9
+    grams = spark.createDataFrame([(ord("\n") << 8 | b, int(b == 65) * 5) for b in range(256)], "gram bigint, n bigint")
+    rows = context_tree.byte_scores(grams, 2).agg(F.sum(F.expr("pow(10d, score)"))).first()
+    assert 1 - 1e-9 < rows[0] <= 1 + 1e-9
+
+
+def test_order_of_words_counts_with_and_without_broadcast_entries(spark, monkeypatch):
+    texts = ["red fox ran home"] * 20 + ["red fox ran home", "home ran fox red", "new words"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = lambda: {r.doc_id: r for r in context_tree.score_texts(rows, F.col("doc_id") < 20).collect()}
+    got = scores()
+    assert got[20].base_score == pytest.approx(got[21].base_score)
+    assert got[20].score > got[21].score + 1
+    monkeypatch.setattr(context_tree, "HOT_WORDS", 0)
+    monkeypatch.setattr(context_tree, "HOT_GRAMS", 0)
+    for i, r in scores().items():
+        assert (r.n_known, r.base_score, r.score) == pytest.approx((got[i].n_known, got[i].base_score, got[i].score))
 
 
 def test_main_text_of_unseen_layouts():
