@@ -1,11 +1,12 @@
 """Command line for the daily jobs.
 
     python -m lakecart daily    --pages PATH --root PATH --run-date 2026-03-02 [--publish]
-    python -m lakecart daily    --url URL --total N [--page-size N] [--header KEY=VALUE] --root PATH --run-date D
+    python -m lakecart daily    --url URL [--total N] [--page-size N] [--header KEY=VALUE] --root PATH --run-date D
     python -m lakecart backfill --pages PATH --root PATH [--first D] [--last D] [--resume] [--publish]
 
 ``--pages`` is a Parquet folder of page captures; with ``--url`` the pages of
-that listing are fetched instead, by ``limit`` and ``skip``.  ``--root`` is the shared
+that listing are fetched instead, by ``limit`` and ``skip``, to its end;
+``--total`` is the expected number of records and only saves rounds.  ``--root`` is the shared
 folder holding the lake's tables; ``--database`` the catalog database for
 them.  ``--namespace`` stands before the table names in the load history (by
 default the database, or ``lake``).  ``--publish`` writes gold to a table of the lake, or with ``--gold-format``
@@ -25,7 +26,6 @@ from pyspark.sql import SparkSession
 from lakecart.plans import history as hist
 from lakecart.plans import medallion as m
 from lakecart.session import RECOMMENDED_CONF
-from lakecart.sources.rest import listing_requests
 
 
 def _date(text: str) -> dt.date:
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     source = ap.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages")
     source.add_argument("--url")
-    ap.add_argument("--total", type=int, default=1)
+    ap.add_argument("--total", type=int, default=0)
     ap.add_argument("--page-size", type=int, default=100)
     ap.add_argument("--header", type=_option, action="append", default=[])
     ap.add_argument("--namespace")
@@ -83,8 +83,7 @@ def main(argv: list[str] | None = None) -> int:
         namespace=args.database or "lake" if args.namespace is None else args.namespace,
     )
     if args.url:
-        requests = listing_requests(spark, args.url, args.run_date, args.total, args.page_size)
-        results = [m.fetch_and_run(spark, lake, requests, headers=dict(args.header))]
+        results = [m.fetch_listing_and_run(spark, lake, args.url, args.run_date, args.page_size, args.total, headers=dict(args.header))]
     elif args.command == "daily":
         results = [m.run_dates(spark, lake, spark.read.parquet(args.pages), [args.run_date])]
     else:

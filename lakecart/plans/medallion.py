@@ -43,7 +43,7 @@ from lakecart.operators.schema import (
 from lakecart.plans import history as hist
 from lakecart.sources import tables
 from lakecart.sources.pages import page_records, with_payload
-from lakecart.sources.rest import fetch_and_land, read_landed
+from lakecart.sources.rest import fetch_and_land, land_listing, read_landed
 from lakecart.sources.tables import TableRef
 
 TYPE_NAMES = {
@@ -547,6 +547,17 @@ def fetch_and_run(spark: SparkSession, lake: Lake, requests: DataFrame, **fetch_
     return run_dates(spark, lake, read_landed(spark, captured), list(dates))
 
 
+def fetch_listing_and_run(
+    spark: SparkSession, lake: Lake, url: str, run_date: dt.date, page_size: int, expected: int = 0, **fetch_options
+) -> RunResult:
+    """Fetch a listing to its end and run the daily jobs on the stored pages.
+    No layer changes when its end can't be found (see ``land_listing``)."""
+    lake.ensure_database(spark)
+    captured = lake.ref("captured_pages", partition_by=("run_date",))
+    pages = land_listing(spark, url, run_date, page_size, captured, expected, **fetch_options)
+    return run_dates(spark, lake, pages, [run_date])
+
+
 def latest_snapshot_id(spark: SparkSession, lake: Lake, layer: str) -> int | None:
     """The newest committed snapshot of a layer table (``bronze_orders``,
     ``silver_orders``, ``gold_orders``), or None when it has no history.

@@ -24,10 +24,11 @@ from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.sources import tables
+from lakecart.sources.pages import with_payload
 from lakecart.sources.tables import TableRef
 
 # Functions of this module run inside Python workers; ship them by value so
@@ -144,12 +145,13 @@ def page_requests(pages: DataFrame, base_url: str) -> DataFrame:
     )
 
 
-def listing_requests(spark: SparkSession, url: str, run_date: dt.date, total: int, page_size: int) -> DataFrame:
-    """Requests for all pages of a listing of ``total`` records that takes ``limit`` and ``skip``."""
+def listing_requests(spark: SparkSession, url: str, run_date: dt.date, total: int, page_size: int, first: int = 0) -> DataFrame:
+    """Requests for the pages of a listing that takes ``limit`` and ``skip``,
+    from page ``first`` up to ``total`` records."""
     start = url + ("&" if "?" in url else "?") + f"limit={page_size}&skip="
     parts = urllib.parse.urlsplit(start)
     skip = (F.col("id") * page_size).cast("string")
-    return spark.range(max(1, -(-total // page_size))).select(
+    return spark.range(first, max(first + 1, -(-total // page_size))).select(
         F.xxhash64(F.lit(start), F.lit(run_date), "id").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("page_id"),
         F.concat(F.lit(f"{parts.path}?{parts.query}"), skip).alias("endpoint"),
         F.lit(run_date).alias("run_date"),
@@ -157,6 +159,65 @@ def listing_requests(spark: SparkSession, url: str, run_date: dt.date, total: in
     )
 
 
+def _skip() -> Column:
+    return F.regexp_extract("endpoint", r"skip=(\d+)$", 1).cast("long")
+
+
+def _page_sizes(pages: DataFrame) -> list:
+    """``skip``, ``http_status``, ``good``, the number of records ``n``, the
+    listing's own ``total`` and a hash of the body of each page, in order.
+    An object around the records has them in its longest list."""
+    payload = F.col("payload")
+    lists = F.transform(F.map_values(payload.try_cast("map<string,variant>")), lambda v: F.size(v.try_cast("array<variant>")))
+    n = F.when(F.col("kind") == "array", F.size("records")).otherwise(F.greatest(F.array_max(lists), F.lit(0)))
+    total = F.when(F.col("kind") == "object", F.try_variant_get(payload, "$.total", "long"))
+    rows = with_payload(pages).select(
+        _skip().alias("skip"), "http_status", F.col("reason").isNull().alias("good"), n.alias("n"), total.alias("total"), F.md5("body").alias("mark")
+    )
+    return sorted(rows.collect(), key=lambda r: r.skip)
+
+
+def land_listing(
+    spark: SparkSession, url: str, run_date: dt.date, page_size: int, ref: TableRef, expected: int = 0, **fetch_options
+) -> DataFrame:
+    """Fetch a listing to its end, land its pages and return them.
+
+    Pages are fetched in rounds, each twice as large as the one before, until
+    the listing's own total is reached or, without one, a page comes back
+    short.  ``expected`` records only set the size of the first round.  Raises
+    ``RuntimeError`` when the answers don't show where the listing ends.
+    """
+    first, count, last = 0, max(2, -(-expected // page_size) + 1), None
+    while True:
+        requests = listing_requests(spark, url, run_date, (first + count) * page_size, page_size, first)
+        if first == 0:
+            fetch_and_land(spark, requests, ref, **fetch_options)
+        else:
+            tables.append(spark, ref, fetch_pages(requests, **fetch_options))
+        landed = read_landed(spark, ref).where(F.col("run_date") == F.lit(run_date))
+        pages = _page_sizes(landed.where(_skip() >= first * page_size))
+        end = None
+        for page in (p for p in pages if p.good):
+            if end is not None:
+                if page.n and page.mark != last:
+                    raise RuntimeError(f"{url}: records follow the short page at {end}; ask for smaller pages")
+                continue
+            if page.n and page.mark == last:
+                raise RuntimeError(f"{url}: the page at {page.skip} repeats the one before it")
+            last = page.mark
+            if page.n < page_size and page.total is not None and page.skip + page.n < page.total:
+                raise RuntimeError(f"{url}: {page.n} of {page_size} records at {page.skip}, but {page.total} in all; ask for smaller pages")
+            if page.n < page_size or (page.total is not None and page.skip + page.n >= page.total):
+                end = page.skip
+        if end is None and not any(p.good for p in pages):
+            if first == 0 or any(p.http_status != 404 for p in pages):
+                raise RuntimeError(f"{url}: no page from {first * page_size} on could be read")
+            end = (first - 1) * page_size
+        if end is not None:
+            return landed.where(_skip() <= end)
+        first, count = first + count, 2 * count
+
+
 def pages_from_files(spark: SparkSession, path: str, run_date) -> DataFrame:
     """Page captures from raw API responses landed as files, one response
     per file (e.g. by an external fetcher), for one run date.

@@ -2,14 +2,17 @@
 responses are made up), and pages read from landed files."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
+from lakecart.__main__ import main
 from lakecart.plans import medallion as m
 from lakecart.plans.history import read_history
 from lakecart.plans.history_reports import incremental_promotion, snapshot_lineage
 from lakecart.session import new_work_dir, unique_name
+from lakecart.sources import rest
 from lakecart.sources.pages import with_payload
 from lakecart.sources.rest import fetch_and_land, listing_requests, pages_from_files, read_landed
 from lakecart.sources.tables import TableRef
@@ -71,6 +74,20 @@ def test_fetched_listing_reaches_gold_and_its_history_is_complete(spark):
     assert m.latest_snapshot_id(spark, lake, "gold_orders") is not None
 
 
+def test_command_line_fetches_a_listing_to_its_end(spark, monkeypatch, capsys):
+    def get(url, timeout, headers=None):
+        # Made-up listing of 7 carts.
+        skip = int(url.split("skip=")[1])
+        carts = [{"id": i, "userId": 7, "products": [{"productId": 1, "quantity": 2}]} for i in range(skip, min(7, skip + 2))]
+        return 200, json.dumps(carts)
+
+    monkeypatch.setattr(rest, "http_get", get)
+    name = unique_name("listing")
+    root = new_work_dir(spark, "listing")
+    assert main(["daily", "--url", "http://api.test/carts", "--page-size", "2", "--root", root, "--database", name, "--run-date", "2026-01-01"]) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["silver_rows"] == {"2026-01-01": 7}
+
+
 def test_pages_from_files(spark):
     folder = new_work_dir(spark, "dumps").replace("file:", "")
     os.makedirs(folder)
