@@ -1,8 +1,8 @@
 """URL filtering with a path-template tree.
 
-Each host's paths form a tree of segments. From the root down, a position with
-many different values becomes a wildcard, and sibling branches whose labelled
-share of blocked urls does not differ significantly are merged. The resulting
+Each host's paths form a tree of segments. From the root down to the end of the
+paths, sibling branches whose labelled share of blocked urls does not differ
+significantly are merged into a wildcard. The resulting
 templates are rejected when their smoothed share of blocked labels is high.
 Listed rules supply the labels and always win over the templates.
 """
@@ -62,19 +62,21 @@ def with_value(rows: DataFrame, hot: DataFrame, rest: DataFrame, keys: list[str]
     return near.join(rest, [*keys, "_spread"], "left").withColumn("value", F.coalesce("_hot", "_rest")).drop("_hot", "_rest", "_spread")
 
 
-def path_templates(urls: DataFrame, depth: int = 3, max_children: int = 20, z: float = 2.0, hot: float = 1000) -> DataFrame:
+def path_templates(urls: DataFrame, z: float = 2.0, hot: float = 1000) -> DataFrame:
     """Add ``template`` to rows of ``host``, ``path`` and ``blocked`` (null: unlabelled).
 
-    Level by level, a branch keeps its literal segment only if its node has at
-    most ``max_children`` different segments and the branch's blocked share
-    differs from the node's by more than ``z`` standard errors; every other
-    branch merges into ``*``. Segments below ``depth`` are dropped. Branches
-    of more than ``hot`` urls are broadcast.
+    Level by level, a branch keeps its literal segment if its own labels show
+    that its blocked share differs from its node's; every other branch merges
+    into ``*``. The bound on the chance of such labels, added up over the
+    node's labelled branches, must be below that of ``z`` standard errors. So
+    single urls don't stand out by luck, however many there are. Branches of
+    more than ``hot`` urls are broadcast.
     """
     rows = urls.withColumns(
         {"_parts": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.col("host")}
     )
-    for level in range(depth):
+    level = 0
+    while True:
         rows = rows.withColumn("_part", F.get("_parts", F.lit(level)))
         # Written, so that the next level's plan doesn't hold this one's many times.
         branches = written(
@@ -84,17 +86,18 @@ def path_templates(urls: DataFrame, depth: int = 3, max_children: int = 20, z: f
             "branches",
         )
         nodes = branches.groupBy("template").agg(
-            F.count("*").alias("children"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")
+            F.count_if(F.col("labelled") > 0).alias("children"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")
         )
-        # Smoothed, so that a share of 0 or 1 still has a standard error.
+        # Where all labels agree no branch can differ, nor can any below it.
+        nodes = nodes.where("all_bad > 0 and all_bad < all_labelled")
+        if nodes.isEmpty():
+            break
+        # Smoothed, so that a share near 0 or 1 is not taken as certain.
         share = (F.col("all_bad") + 0.5) / (F.col("all_labelled") + 1)
-        apart = F.abs(F.col("bad") - share * F.col("labelled")) > z * F.sqrt(F.col("labelled") * share * (1 - share))
-        literal = (
-            branches.where("labelled > 0")
-            .join(nodes.where(F.col("children") <= max_children), "template")
-            .where(apart)
-            .select("template", "_part", "n", F.lit(True).alias("value"))
-        )
+        good = F.col("labelled") - F.col("bad")
+        surprise = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+        apart = surprise(F.col("bad"), share * F.col("labelled")) + surprise(good, (1 - share) * F.col("labelled")) > z * z / 2 + F.log("children")
+        literal = branches.where("labelled > 0").join(nodes, "template").where(apart).select("template", "_part", "n", F.lit(True).alias("value"))
         large = branches.where(F.col("n") > hot).select("template", "_part").join(literal.drop("n"), ["template", "_part"], "left").fillna(False, "value")
         segment = F.when(F.col("_part").isNull(), "").when(F.col("value"), F.concat(F.lit("/"), F.col("_part"))).otherwise("/*")
         rows = (
@@ -102,7 +105,11 @@ def path_templates(urls: DataFrame, depth: int = 3, max_children: int = 20, z: f
             .withColumn("template", F.concat("template", segment))
             .drop("value", "_part")
         )
-    return rows.drop("_parts")
+        level += 1
+        if level % 3 == 0:
+            rows = written(rows, "urls")
+    rest = F.greatest(F.size("_parts") - level, F.lit(0))
+    return rows.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), rest))).drop("_parts", "_part")
 
 
 def judge_urls(urls: DataFrame, rules: list[tuple[str, str]], url: str = "url", smoothing: float = 4.0, reject: float = 0.5) -> DataFrame:
