@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecart.llm.common import table, text_udf, written
+from lakecart.llm.common import beside, table, text_udf, written
 
 COORDINATES = 192
 #: Coordinates of the finer signatures that estimate the similarity of candidates.
@@ -248,9 +248,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle=shingle, percent=percent)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, with all its columns.
+
+    It is the one with the smallest ``doc_id``. Repeated and null ids are
+    allowed: rows are told apart by a key of their own, stored so that it
+    can't change when a part is computed again.
+    """
+    rows = written(beside(docs, F.monotonically_increasing_id().alias("key")), "rows")
+    groups = near_duplicate_groups(rows.select("key", F.col("row.text").alias("text")), key="key", shingle=shingle, percent=percent)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    first = groups.join(rows.select("key", F.col("row.doc_id").alias("doc_id")), "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,15 @@
-"""Hosts with many and deep sections."""
+"""Repeated rows, missing ids, and hosts with many and deep sections."""
 
-from lakecart.llm import url_templates
+from lakecart.llm import minhash, url_templates
+
+
+def test_one_row_stays_of_repeated_rows_and_null_ids_are_kept(spark):
+    text = lambda k: " ".join(f"{k}w{i}" for i in range(40))
+    rows = [(5, text("a"), "x"), (5, text("a"), "x"), (3, text("a") + " end", "y"), (None, text("b"), "z"), (None, text("c"), "z"), (None, text("c"), "z"), (7, text("c"), "k"), (7, text("d"), "k")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string")
+    kept = minhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [rows[2], rows[3], rows[6], rows[7]]
 
 
 def test_sections_stay_apart_among_many_siblings_and_far_down(spark):
