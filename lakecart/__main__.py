@@ -1,17 +1,21 @@
 """Command line for the daily jobs.
 
     python -m lakecart daily    --pages PATH --root PATH --run-date 2026-03-02 [--publish]
-    python -m lakecart daily    --url URL [--total N] [--page-size N] [--header KEY=VALUE] --root PATH --run-date D
+    python -m lakecart daily    --url URL [--page-size N [--total N]] [--header KEY=VALUE] [--retries N] --root PATH --run-date D
+    python -m lakecart daily    --requests PATH [--header KEY=VALUE] [--retries N] --root PATH --run-date D
     python -m lakecart backfill --pages PATH --root PATH [--first D] [--last D] [--resume] [--publish]
 
-``--pages`` is a Parquet folder of page captures; with ``--url`` the pages of
-that listing are fetched instead, by ``limit`` and ``skip``, to its end;
-``--total`` is the expected number of records and only saves rounds.  ``--root`` is the shared
-folder holding the lake's tables; ``--database`` the catalog database for
+``--pages`` is a Parquet folder of page captures.  With ``--url`` that address is
+fetched instead, and the pages that its ``Link`` headers name after it;
+``--requests`` is a Parquet folder of many such addresses (``request_id, run_date,
+url``), of which the run date's are taken.  With ``--page-size`` the listing is
+fetched by ``limit`` and ``skip`` to its end; ``--total``, the expected number of
+records, only saves rounds.  ``--root`` is the shared folder holding the lake's tables; ``--database`` the catalog database for
 them.  ``--namespace`` stands before the table names in the load history (by
 default the database, or ``lake``).  ``--publish`` writes gold to a table of the lake, or with ``--gold-format``
 and any number of ``--gold-option KEY=VALUE`` through that connector, which
 only appends.  The printed summary ends with each layer's newest snapshot id.
+A fetched date of which nothing could be loaded ends with exit code 1.
 The session comes from ``spark-submit`` (or a local default).
 """
 
@@ -22,10 +26,12 @@ import datetime as dt
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from lakecart.plans import history as hist
 from lakecart.plans import medallion as m
 from lakecart.session import RECOMMENDED_CONF
+from lakecart.sources.listings import fetch_listings
 
 
 def _date(text: str) -> dt.date:
@@ -45,8 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     source = ap.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages")
     source.add_argument("--url")
+    source.add_argument("--requests")
+    ap.add_argument("--retries", type=int, default=2)
     ap.add_argument("--total", type=int, default=0)
-    ap.add_argument("--page-size", type=int, default=100)
+    ap.add_argument("--page-size", type=int)
     ap.add_argument("--header", type=_option, action="append", default=[])
     ap.add_argument("--namespace")
     ap.add_argument("--root", required=True)
@@ -65,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
         ap.error("--gold-option needs --gold-format")
     if args.command == "daily" and args.run_date is None:
         ap.error("daily needs --run-date")
-    if args.command == "backfill" and args.url:
+    if args.command == "backfill" and not args.pages:
         ap.error("backfill needs --pages")
 
     builder = SparkSession.builder.appName(f"lakecart-{args.command}")
@@ -82,8 +90,15 @@ def main(argv: list[str] | None = None) -> int:
         gold=gold,
         namespace=args.database or "lake" if args.namespace is None else args.namespace,
     )
-    if args.url:
-        results = [m.fetch_listing_and_run(spark, lake, args.url, args.run_date, args.page_size, args.total, headers=dict(args.header))]
+    options = {"headers": dict(args.header), "retries": args.retries}
+    if args.url and args.page_size:
+        results = [m.fetch_listing_and_run(spark, lake, args.url, args.run_date, args.page_size, args.total, **options)]
+    elif not args.pages:
+        if args.url:
+            requests = spark.createDataFrame([(1, args.run_date, args.url)], "request_id long, run_date date, url string")
+        else:
+            requests = spark.read.parquet(args.requests).where(F.col("run_date") == F.lit(args.run_date))
+        results = [m.run_listings(spark, lake, requests, lambda r: fetch_listings(r, **options))]
     elif args.command == "daily":
         results = [m.run_dates(spark, lake, spark.read.parquet(args.pages), [args.run_date])]
     else:
@@ -93,13 +108,15 @@ def main(argv: list[str] | None = None) -> int:
     summary = {
         "accepted": [str(d) for r in results for d in r.bronze.accepted],
         "rejected": {str(d): cols for r in results for d, cols in r.bronze.rejected.items()},
-        "silver_rows": {str(d): n for r in results for d, n in r.silver.items()},
+        "silver_rows": {str(d): n for r in results for d, n in r.silver.written.items()},
         "gold_rows": {str(d): n for r in results for d, n in r.gold.published.items()},
         "refused": [str(d) for r in results for d in r.gold.refused],
+        "loads": {str(d): {"bronze": i, "silver": r.silver.snapshots.get(d)} for r in results for d, i in r.bronze.snapshots.items()},
         "snapshots": {layer: hist.latest_of(newest[name]) for layer, name in layers.items()},
     }
     print(json.dumps(summary))
-    return 0
+    # Like a failed request, a listing that can't be had fails the job.
+    return 0 if args.pages or any(r.bronze.snapshots for r in results) else 1
 
 
 if __name__ == "__main__":

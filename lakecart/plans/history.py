@@ -58,15 +58,15 @@ def new_snapshot_id() -> int:
     return uuid.uuid4().int & ((1 << 63) - 1)
 
 
-def record_loads(spark: SparkSession, ref: TableRef, loads: list[Load], now: dt.datetime | None = None) -> DataFrame:
+def record_loads(spark: SparkSession, ref: TableRef, loads: list[Load], now: dt.datetime | None = None) -> list[int]:
     """Append one history row per load, in the given order.
 
     ``committed_at`` is strictly increasing in load order and later than
-    every row already stored.  Returns the rows written.
+    every row already stored.  Returns each load's snapshot id.
     """
     ensure_history(spark, ref)
     if not loads:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
+        return []
     last = spark.table(ref.name).agg(F.max("committed_at")).first()[0]
     # Zone-aware throughout: Spark reads a datetime without a zone as local time.
     clock = now or dt.datetime.now(dt.timezone.utc)
@@ -86,9 +86,8 @@ def record_loads(spark: SparkSession, ref: TableRef, loads: list[Load], now: dt.
                 load.source_snapshot_id,
             )
         )
-    df = spark.createDataFrame(rows, HISTORY_SCHEMA)
-    tables.append(spark, ref, df)
-    return df
+    tables.append(spark, ref, spark.createDataFrame(rows, HISTORY_SCHEMA))
+    return [row[1] for row in rows]
 
 
 def read_history(spark: SparkSession, ref: TableRef) -> DataFrame:

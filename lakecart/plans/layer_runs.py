@@ -20,9 +20,12 @@ from lakecart.operators.lines import SILVER_COLUMNS, cart_lines, n_products
 from lakecart.operators.schema import FlatSchema, extract_column, infer_record_type
 from lakecart.plans import medallion as m
 from lakecart.plans.history import HISTORY_SCHEMA, read_history
+from lakecart.plans.jobs import run_jobs
+from lakecart.plans.late_pages import load_arrivals
 from lakecart.session import new_work_dir, unique_name
 from lakecart.sources import tables
 from lakecart.sources.files import read_table
+from lakecart.sources.listings import replay_listings
 from lakecart.sources.pages import page_records, with_payload
 
 BRONZE_REPORT_COLUMNS = [
@@ -73,6 +76,14 @@ def run_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_view(spark.table(lake.bronze.name))
 
 
+def run_ingest_api_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze after following every requested listing through the recorded answers."""
+    lake = new_lake(spark, folder, "listings")
+    answers = read_table(spark, folder, "api_answers")
+    m.load_listings(spark, lake, read_table(spark, folder, "api_requests"), lambda requests: replay_listings(requests, answers))
+    return bronze_view(spark.table(lake.bronze.name))
+
+
 def run_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per run date, the columns its records add, leave missing or retype."""
     lake = new_lake(spark, folder, "drift")
@@ -279,6 +290,19 @@ def run_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return layer_reconciliation(spark, lake)
 
 
+def run_catch_up_late_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after one run per day of fetching, each with the pages fetched by then."""
+    lake = new_lake(spark, folder, "late_pages", publish=True)
+    load_arrivals(spark, lake, read_table(spark, folder, "api_pages"))
+    return m.read_gold(spark, lake)
+
+
+def run_daily_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """How the bronze, silver and gold jobs of every run date ended."""
+    lake = new_lake(spark, folder, "jobs", publish=True)
+    return run_jobs(spark, lake, read_table(spark, folder, "api_pages"))
+
+
 class StopRun(RuntimeError):
     """Raised by a step hook to stop a run part way."""
 

@@ -42,6 +42,7 @@ from lakecart.operators.schema import (
 )
 from lakecart.plans import history as hist
 from lakecart.sources import tables
+from lakecart.sources.listings import complete_pages, land_listings
 from lakecart.sources.pages import page_records, with_payload
 from lakecart.sources.rest import fetch_and_land, land_listing, read_landed
 from lakecart.sources.tables import TableRef
@@ -196,7 +197,8 @@ class BronzeResult:
     rejected: dict[dt.date, list[str]]
     drift: list[DriftRow]
     counts: dict[dt.date, int]
-    loads: list[hist.Load]
+    #: The snapshot id of each date's own load; dates that loaded nothing have none.
+    snapshots: dict[dt.date, int]
 
 
 Step = Callable[[str, list], None]
@@ -214,14 +216,14 @@ def fold_schema(
     typed: dict[str, T.DataType],
     dates: list[dt.date],
 ) -> tuple[dict, list[dt.date], dict, list[DriftRow]]:
-    """Fold the table schema forward over ``dates`` (ascending).
+    """Fold the table schema forward over ``dates``, in their order.
 
     Returns the final ``{column: (key path, type)}``, accepted dates,
     ``{rejected date: [retyped columns]}`` and the drift rows per date.
     """
     current = dict(table)
     accepted, rejected, drift = [], {}, []
-    for d in sorted(dates):
+    for d in dates:
         flat = per_date.get(d) or FlatSchema({})
         seen = flat.columns
         rows, retyped = [], []
@@ -288,16 +290,20 @@ def load_bronze(
     pages: DataFrame,
     run_dates: list[dt.date],
     on_step: Step = _noop,
+    in_given_order: bool = False,
 ) -> BronzeResult:
     """Land the good pages of ``run_dates`` in bronze, oldest date first.
 
+    The first date to bring a field decides its type. With ``in_given_order``
+    the dates count in the order of ``run_dates`` instead.
+
     Each accepted date is replaced as a whole (a rerun never appends a
     second copy); a rejected date, or one without a good page, leaves the
     table unchanged.  Failed pages
     of the dates are stored in the quarantine table with their reason and
     body.  History rows are written after the data.
     """
-    run_dates = sorted(set(run_dates))
+    run_dates = list(dict.fromkeys(run_dates)) if in_given_order else sorted(set(run_dates))
     ref = lake.bronze
     lake.ensure_database(spark)
     tables.create_if_missing(spark, ref, lake.columns("bronze_orders"))
@@ -366,10 +372,9 @@ def load_bronze(
             )
             counts = tables.replace_dates(spark, ref, rows, loaded)
         on_step("bronze_write", accepted)
-        loads = [hist.Load(ref.history_name, d, counts.get(d, 0)) for d in loaded]
-        hist.record_loads(spark, lake.history, loads)
+        ids = hist.record_loads(spark, lake.history, [hist.Load(ref.history_name, d, counts.get(d, 0)) for d in loaded])
         on_step("bronze_history", accepted)
-        return BronzeResult(accepted, rejected, drift, counts, loads)
+        return BronzeResult(accepted, rejected, drift, counts, dict(zip(loaded, ids)))
     finally:
         parsed.unpersist()
 
@@ -409,15 +414,23 @@ def record_rejections(
 
 # ------------------------------------------------------------------ silver
 
+@dataclass
+class SilverResult:
+    """Rows written per promoted date, and the snapshot id of each date's own load."""
+
+    written: dict[dt.date, int]
+    snapshots: dict[dt.date, int]
+
+
 def promote_silver(
     spark: SparkSession, lake: Lake, dates: list[dt.date] | None = None, on_step: Step = _noop
-) -> dict[dt.date, int]:
+) -> SilverResult:
     """Explode the pending bronze dates into silver line items.
 
     Pending dates are those whose newest bronze load silver was not built
     from (new or reloaded).  The bronze read is pruned to those partitions;
     the line items are written by name in silver's declared order and
-    types, replacing each pending date.  Returns rows per promoted date.
+    types, replacing each pending date.
     """
     sref = lake.silver
     lake.ensure_database(spark)
@@ -425,7 +438,7 @@ def promote_silver(
     history = hist.read_history(spark, lake.history)
     pending = hist.pending_dates(history, lake.bronze.history_name, sref.history_name, dates)
     if not pending:
-        return {}
+        return SilverResult({}, {})
     bronze = spark.table(lake.bronze.name).where(F.col("ingest_date").isin(list(pending)))
     if "products" in bronze.columns:
         lines = cart_lines(bronze, lake.unit_price)
@@ -433,9 +446,9 @@ def promote_silver(
         lines = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in lake.columns("silver_orders")]))
     counts = tables.replace_dates(spark, sref, lines.select(*SILVER_COLUMNS), list(pending))
     on_step("silver_write", list(pending))
-    hist.record_loads(spark, lake.history, [hist.Load(sref.history_name, d, counts[d], pending[d]) for d in pending])
+    ids = hist.record_loads(spark, lake.history, [hist.Load(sref.history_name, d, counts[d], pending[d]) for d in pending])
     on_step("silver_history", list(pending))
-    return counts
+    return SilverResult(counts, dict(zip(pending, ids)))
 
 
 # -------------------------------------------------------------------- gold
@@ -445,6 +458,8 @@ class GoldResult:
     published: dict[dt.date, int]
     refused: list[dt.date]
     silver_snapshot: int | None
+    #: The newest silver load of each date, which gold now holds if publishing is on.
+    silver_snapshots: dict[dt.date, int] = field(default_factory=dict)
 
 
 def publish_gold(
@@ -467,14 +482,15 @@ def publish_gold(
     silver_name = lake.silver.history_name
     newest = hist.newest_rows(hist.read_history(spark, lake.history), [silver_name, gold_name])
     latest = hist.latest_of(newest[silver_name])
+    sources = {d: row[0] for d, row in newest[silver_name].items() if dates is None or d in dates}
     if not lake.publish:
-        return GoldResult({}, [], latest)
+        return GoldResult({}, [], latest, sources)
     pending = hist.pending_between(newest, silver_name, gold_name, dates)
     if force:
         forced = {d: newest[silver_name][d][0] for d in force if d in newest[silver_name]}
         pending = dict(sorted({**pending, **forced}.items()))
     if not pending:
-        return GoldResult({}, [], latest)
+        return GoldResult({}, [], latest, sources)
     silver = spark.table(lake.silver.name).where(F.col("ingest_date").isin(list(pending)))
     refused: list[dt.date] = []
     if target.table is not None:
@@ -497,7 +513,7 @@ def publish_gold(
     operation = "append" if target.table is None else "overwrite"
     hist.record_loads(spark, lake.history, [hist.Load(gold_name, d, counts[d], pending[d], operation) for d in pending])
     on_step("gold_history", list(pending))
-    return GoldResult(counts, refused, latest)
+    return GoldResult(counts, refused, latest, sources)
 
 
 # ---------------------------------------------------------------- run dates
@@ -505,7 +521,7 @@ def publish_gold(
 @dataclass
 class RunResult:
     bronze: BronzeResult
-    silver: dict[dt.date, int]
+    silver: SilverResult
     gold: GoldResult
 
 
@@ -532,7 +548,7 @@ def run_dates(
     if resume:
         loaded = set(hist.newest_by_date(hist.read_history(spark, lake.history), lake.bronze.history_name))
         todo = [d for d in dates if d not in loaded]
-    bronze = load_bronze(spark, lake, pages, todo, on_step) if todo else BronzeResult([], {}, [], {}, [])
+    bronze = load_bronze(spark, lake, pages, todo, on_step) if todo else BronzeResult([], {}, [], {}, {})
     silver = promote_silver(spark, lake, dates, on_step)
     gold = publish_gold(spark, lake, dates, on_step)
     return RunResult(bronze, silver, gold)
@@ -558,6 +574,27 @@ def fetch_listing_and_run(
     return run_dates(spark, lake, pages, [run_date])
 
 
+def load_listings(spark: SparkSession, lake: Lake, requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> BronzeResult:
+    """The bronze job from its first request on.
+
+    ``answer`` turns ``requests`` into answers: ``fetch_listings`` with its
+    options, or ``replay_listings`` over recorded ones. All answers are kept in
+    the table ``listing_answers``. Only complete listings load; a date without
+    one keeps the rows it had.
+    """
+    lake.ensure_database(spark)
+    dates = sorted(r[0] for r in requests.select("run_date").distinct().collect())
+    landed = land_listings(spark, answer(requests), lake.ref("listing_answers", partition_by=("run_date",)), dates)
+    return load_bronze(spark, lake, complete_pages(landed), dates)
+
+
+def run_listings(spark: SparkSession, lake: Lake, requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> RunResult:
+    """``load_listings``, then silver and gold for the dates that loaded."""
+    bronze = load_listings(spark, lake, requests, answer)
+    dates = list(bronze.snapshots)
+    return RunResult(bronze, promote_silver(spark, lake, dates), publish_gold(spark, lake, dates))
+
+
 def latest_snapshot_id(spark: SparkSession, lake: Lake, layer: str) -> int | None:
     """The newest committed snapshot of a layer table (``bronze_orders``,
     ``silver_orders``, ``gold_orders``), or None when it has no history.

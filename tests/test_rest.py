@@ -66,7 +66,7 @@ def test_fetched_listing_reaches_gold_and_its_history_is_complete(spark):
     assert sorted(r.endpoint for r in requests.collect()) == [f"/carts?limit=20&skip={n}" for n in (0, 20, 40)]
     lake = m.Lake(root=new_work_dir(spark, "fetched"), database=unique_name("fetched"), publish=True, namespace="lake.shop")
     result = m.fetch_and_run(spark, lake, requests, transport=transport)
-    assert result.silver == {d: 2} and result.gold.published == {d: 2}
+    assert result.silver.written == {d: 2} and result.gold.published == {d: 2}
     assert [r.http_status for r in spark.table(lake.quarantine.name).collect()] == [404]
     history = read_history(spark, lake.history)
     assert incremental_promotion(history).count() == 0
