@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from lakecart.operators.lines import SILVER_COLUMNS, cart_lines, n_products
 from lakecart.operators.schema import FlatSchema, extract_column, infer_record_type
 from lakecart.plans import medallion as m
+from lakecart.plans.bronze_reports import run_evolve_bronze_union
+from lakecart.plans.erasure import erase_customers
 from lakecart.plans.history import HISTORY_SCHEMA, read_history
 from lakecart.plans.jobs import run_jobs
 from lakecart.plans.late_pages import load_arrivals
@@ -221,6 +223,16 @@ def run_conform_posts_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------- silver, gold, history
 
+ERASE_CUSTOMERS_SQL = """
+WITH bronze AS (SELECT userId, ingest_date FROM posts UNION ALL SELECT userId, ingest_date FROM carts),
+lines AS (SELECT userId, ingest_date FROM (SELECT userId, ingest_date, UNNEST(products) FROM carts)),
+held AS (SELECT 'bronze' AS layer, * FROM bronze UNION ALL SELECT 'silver', * FROM lines UNION ALL SELECT 'gold', * FROM lines)
+SELECT layer, ingest_date, count(*)::BIGINT AS rows_before, count(*) FILTER (WHERE userId = '999')::BIGINT AS erased_rows,
+       count(*) FILTER (WHERE userId IS DISTINCT FROM '999')::BIGINT AS remaining_rows
+FROM held GROUP BY ALL
+"""
+
+
 def _carts_in_bronze(spark: SparkSession, folder: str, label: str, **kw) -> m.Lake:
     lake = new_lake(spark, folder, label, **kw)
     m.land_bronze_batch(spark, lake, read_table(spark, folder, "carts"))
@@ -303,6 +315,15 @@ def run_daily_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return run_jobs(spark, lake, read_table(spark, folder, "api_pages"))
 
 
+def run_erase_customers(spark: SparkSession, folder: str, customer_ids: tuple[str, ...] = ("999",)) -> DataFrame:
+    """Fill all three layers from the stored posts and carts, then delete the customers."""
+    lake = new_lake(spark, folder, "erasure", publish=True)
+    m.land_bronze_batch(spark, lake, run_evolve_bronze_union(spark, folder))
+    m.promote_silver(spark, lake)
+    m.publish_gold(spark, lake)
+    return erase_customers(spark, lake, list(customer_ids))
+
+
 class StopRun(RuntimeError):
     """Raised by a step hook to stop a run part way."""
 

@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made itself in the same run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def exists(spark: SparkSession, ref: TableRef) -> bool:
     return spark.catalog.tableExists(ref.name)
 
