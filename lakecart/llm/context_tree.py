@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from lakecart.llm.common import table, text_udf, written
 
 DEPTH = 6
+#: Contexts are dealt to tasks by their last bytes, so many of them.
+CUT = 2
 #: Entries that are broadcast; a word takes some 100 bytes in a Python worker, a gram 16.
 HOT_WORDS, HOT_GRAMS = 200_000, 2_000_000
 _FLUSH = 200_000
@@ -115,59 +118,104 @@ def gram_counts(docs: DataFrame, learn: Column, depth: int = DEPTH, text: str =
     return rows.mapInPandas(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, seven steps up where it is exact to ten digits."""
     y, steps = x + 7, x
     for i in range(1, 7):
         steps = steps * (x + i)
-    return (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(steps)
+    return (y - 0.5) * np.log(y) - y + math.log(2 * math.pi) / 2 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(steps)
 
 
-def _bits(grams: DataFrame) -> DataFrame:
-    """The eight decisions of each gram: ``node`` is the context and the bits so far, ``bit`` the next one."""
-    place = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")
-    node = "(gram & ~255L) | shiftleft(1L, k) | shiftright(gram & 255L, 8 - k)"
-    return grams.select("*", place).withColumns({"node": F.expr(node), "bit": F.expr("shiftright(gram, 7 - k) & 1L")}).drop("k")
+@dataclass
+class _Level:
+    """All decisions after contexts of one length: what was counted and how the tree weighs it.
+
+    A ``node`` is a context with the bits of its next byte that are decided
+    already, behind a leading 1, in the lowest byte. ``up`` is the place of each
+    node in the level of the next shorter contexts.
+    """
+
+    node: np.ndarray
+    n0: np.ndarray
+    n1: np.ndarray
+    coded: np.ndarray
+    stop: np.ndarray
+    up: np.ndarray | None = None
+
+
+def _decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight nodes of each gram, and the bit that follows each of them."""
+    k = np.arange(8)
+    byte = grams[:, None] & 255
+    return (grams[:, None] & ~255) | (1 << k) | (byte >> (8 - k)), (byte >> (7 - k)) & 1
+
+
+def _climb(node: np.ndarray, n0: np.ndarray, n1: np.ndarray, below: np.ndarray | None, longest: int, shortest: int) -> tuple[list[_Level], tuple]:
+    """The levels from ``longest`` to ``shortest`` contexts, shortest first, and the sums for the level above."""
+    levels: list[_Level] = []
+    for d in range(longest, shortest - 1, -1):
+        here = _log_gamma(n0 + 0.5) + _log_gamma(n1 + 0.5) - math.log(math.pi) - _log_gamma(n0 + n1 + 1.0)
+        # Half the weight on stopping here, half on the longer contexts together.
+        coded = here if below is None else np.logaddexp(here, below) - math.log(2)
+        level = _Level(node, n0, n1, coded, np.exp(here - math.log(2) - coded))
+        node, level.up = np.unique(node & ((1 << 8 * d) - 1), return_inverse=True)
+        n0, n1, below = (np.bincount(level.up, x, len(node)) for x in (n0, n1, coded))
+        levels.insert(0, level)
+    return levels, (node, n0, n1, below)
+
+
+def _descend(levels: list[_Level], mixed: np.ndarray) -> np.ndarray:
+    """Mix the estimates of ever longer contexts.
+
+    ``mixed`` has, for each node above the first level, what stopped contexts
+    give a 1 already, the weight that is still open, and the chance of a 1 if
+    nothing longer is known. A context never seen leaves them as they are.
+    """
+    for level in levels:
+        sure, left, p = mixed[:, level.up]
+        total = level.n0 + level.n1
+        one, stop = (level.n1 + 0.5) / (total + 1), level.stop
+        known = np.stack([sure + left * stop * one, left * (1 - stop), sure + left * one])
+        mixed = np.where(total > 0, known, np.stack([sure, left, p]))
+    return mixed
+
+
+def _subtree(grams: np.ndarray, n: np.ndarray, depth: int) -> tuple[list[_Level], tuple, np.ndarray, np.ndarray]:
+    """Levels of the contexts of ``CUT`` bytes and more, with each gram's place in the last one and its bits."""
+    nodes, bits = _decisions(grams)
+    node, place = np.unique(nodes, return_inverse=True)
+    place, times = place.reshape(bits.shape), np.repeat(n.astype(float)[:, None], 8, 1)
+    n0, n1 = (np.bincount(place.ravel(), (times * (bits == b)).ravel(), len(node)) for b in (0, 1))
+    return *_climb(node, n0, n1, None, depth, CUT), place, bits
 
 
 def byte_scores(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Add ``score``, the log10 probability of a gram's byte after its context, to counted ``grams``.
 
     Grams with count 0 add contexts but no evidence: an empty context leaves
-    the mixture of the shorter ones as it is.
+    the mixture of the shorter ones as it is. Contexts with the same last
+    ``CUT`` bytes form a tree of their own, made by one task. The driver joins
+    these trees; it gets at most 255 decisions for each of 256 bytes.
     """
-    level = _bits(grams).groupBy("node").agg(
-        F.sum(F.expr("n * (1 - bit)")).alias("n0"), F.sum(F.expr("n * bit")).alias("n1"), F.lit(None).cast("double").alias("below")
-    )
-    levels = []
-    for d in range(depth, -1, -1):
-        if d < depth:
-            shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1))
-            level = level.groupBy(shorter.alias("node")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("coded").alias("below"))
-        here = _log_gamma(F.col("n0") + 0.5) + _log_gamma(F.col("n1") + 0.5) - math.log(math.pi) - _log_gamma(F.col("n0") + F.col("n1") + 1.0)
-        level = level.withColumn("here", here)
-        # Half the weight on stopping here, half on the longer contexts together.
-        both = F.greatest("here", "below") + F.log1p(F.exp(-F.abs(F.col("here") - F.col("below")))) - math.log(2)
-        level = level.withColumn("coded", F.when(F.col("below").isNull(), F.col("here")).otherwise(both))
-        level = written(level.withColumn("stop", F.exp(F.col("here") - math.log(2) - F.col("coded"))).select("node", "n0", "n1", "coded", "stop"), "level")
-        levels.insert(0, level)
-    mixed = None
-    for d, level in enumerate(levels):
-        one = (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)
-        if mixed is None:
-            rows = level.withColumns({"sure": F.lit(0.0), "open": F.lit(1.0), "p": F.lit(0.5)})
-        else:
-            shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1))
-            rows = level.withColumn("shorter", shorter).join(mixed.withColumnRenamed("node", "shorter"), "shorter")
-        seen = F.col("n0") + F.col("n1") > 0
-        mixed = rows.select(
-            "node",
-            F.when(seen, F.col("sure") + F.col("open") * F.col("stop") * one).otherwise(F.col("sure")).alias("sure"),
-            F.when(seen, F.col("open") * (1 - F.col("stop"))).otherwise(F.col("open")).alias("open"),
-            F.when(seen, F.col("sure") + F.col("open") * one).otherwise(F.col("p")).alias("p"),
-        )
-    chance = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return _bits(grams).join(mixed, "node").groupBy("gram").agg(F.max("n").alias("n"), F.sum(F.log10(chance)).alias("score"))
+    trees = grams.groupBy(F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * CUT) - 1)))
+
+    def roots(group: pd.DataFrame) -> pd.DataFrame:
+        _, above, _, _ = _subtree(group.gram.to_numpy(), group.n.to_numpy(), depth)
+        return pd.DataFrame(dict(zip(["node", "n0", "n1", "below"], above)))
+
+    sums = trees.applyInPandas(roots, "node long, n0 double, n1 double, below double").groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n0", "n1", "below")])
+    top = sums.orderBy("node").toPandas()
+    levels, (root, *_) = _climb(*(top[c].to_numpy() for c in ("node", "n0", "n1", "below")), CUT - 1, 0)
+    start = np.repeat([[0.0], [1.0], [0.5]], len(root), 1)
+    shared = grams.sparkSession.sparkContext.broadcast((top.node.to_numpy(), _descend(levels, start)))
+
+    def scores(group: pd.DataFrame) -> pd.DataFrame:
+        levels, (node, *_), place, bits = _subtree(group.gram.to_numpy(), group.n.to_numpy(), depth)
+        known, mixed = shared.value
+        one = _descend(levels, mixed[:, np.searchsorted(known, node)])[2][place]
+        return group.assign(score=np.log10(np.where(bits == 1, one, 1 - one)).sum(1))
+
+    return trees.applyInPandas(scores, "gram long, n long, score double")
 
 
 def _most_frequent(rows: DataFrame, most: int) -> Column:
