@@ -261,8 +261,16 @@ class TurnReader:
 
 
 def in_turn_order(turns: DataFrame) -> DataFrame:
-    """Bring each conversation's rows together in order of turn, then role and text."""
-    return turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    """Bring each conversation's rows together in order of turn, then role and text.
+
+    Ids travel as text, which keeps large ones exact beside null ones.
+    """
+    named = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_id")
+    return turns.select(named, "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+
+
+def _with_ids(formatted: DataFrame) -> DataFrame:
+    return formatted.withColumn("conv_id", F.nullif("conv_id", F.lit("")).cast("bigint"))
 
 
 def _conversations(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, Iterator[dict[str, str]]]]:
@@ -276,8 +284,9 @@ def _conversations(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, Itera
 def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """One row per conversation: ``formatted`` text and ``trained``, the character ranges to learn from.
 
-    Null texts and roles are empty; repeated rows are repeated turns. Other
-    columns are left out. An empty table gives an empty result.
+    Null texts and roles are empty; repeated rows are repeated turns. Rows
+    without an id make up one conversation without an id. Other columns are
+    left out. An empty table gives an empty result.
     """
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -294,8 +303,8 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
             run({"messages": messages}, emit)
             yield pd.DataFrame({"conv_id": [conv], "formatted": ["".join(pieces)], "trained": [spans]})
 
-    schema = "conv_id bigint, formatted string, trained array<struct<start:bigint,stop:bigint>>"
-    return in_turn_order(turns.select("conv_id", "turn", "role", "text")).mapInPandas(render, schema)
+    schema = "conv_id string, formatted string, trained array<struct<start:bigint,stop:bigint>>"
+    return _with_ids(in_turn_order(turns).mapInPandas(render, schema))
 
 
 def format_digests(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
@@ -317,8 +326,8 @@ def format_digests(turns: DataFrame, template: str = TEMPLATE) -> DataFrame:
         if rows:
             yield pd.DataFrame(rows, columns=columns)
 
-    schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    return in_turn_order(turns.select("conv_id", "turn", "role", "text")).mapInPandas(render, schema)
+    schema = "conv_id string, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    return _with_ids(in_turn_order(turns).mapInPandas(render, schema))
 
 
 #: A made-up conversation whose texts are control strings of another template.

@@ -148,11 +148,12 @@ def _joined(spans: Column) -> Column:
     return F.when(F.size(spans) < 2, spans).otherwise(F.aggregate(F.array_sort(spans), none, add))
 
 
-def with_passages(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW, block_bytes: int = 16_000_000) -> DataFrame:
+def with_passages(docs: DataFrame, items: DataFrame, text: str = "text", window: int = WINDOW, block_bytes: int = 2_000_000) -> DataFrame:
     """Add ``found``: word count, item ids and spans of benchmark passages.
 
     ``items`` has ``item_id`` and ``text``. The automaton is broadcast, so no
-    more than about ``block_bytes`` of item text go into one; more items are
+    more than about ``block_bytes`` of item text go into one, which takes some
+    100 times as much memory in each Python worker; more items are
     matched block after block, with the documents written in between. Null and
     empty texts have no words and no spans. Items without words are never
     found, repeated items count once by id, and one without an id marks its
@@ -161,7 +162,7 @@ def with_passages(docs: DataFrame, items: DataFrame, text: str = "text", window:
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes)
-    block = F.pmod(F.xxhash64("text"), F.lit(max(1, blocks)))
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks)))
     for i in range(max(1, blocks)):
         rows = [tuple(r) for r in items.where(block == i).collect()]
         shared = spark.sparkContext.broadcast(ItemAutomaton(rows, window))

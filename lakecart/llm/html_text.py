@@ -26,7 +26,7 @@ SAMPLE_PAGES, TRAINING_PAGES = 200, 1500
 PATH, WORDS, HIDDEN = 256, 16, 24
 
 # Elements without text of the page, void elements, and those that start a block.
-_SKIPPED = "script|style|noscript|template|svg|title|textarea|iframe|math"
+_SKIPPED = "script|style|noscript|template|title|textarea|iframe"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -101,9 +101,8 @@ def _features(found: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     for i, (path, text, linked) in enumerate(found):
         for name in path:
             rows[i, zlib.crc32(name.encode()) % PATH] = 1
-        words = text.split(" ", 40)[:40]
-        for word in words:
-            rows[i, PATH + zlib.crc32(word.lower().encode("utf-8", "replace")) % WORDS] += 1 / len(words)
+        words = [zlib.crc32(word) % WORDS for word in text.lower().encode("utf-8", "replace").split(b" ")]
+        rows[i, PATH : PATH + WORDS] = np.bincount(words, minlength=WORDS) / len(words)
         ends = sum(text.count(c) for c in ".!?") / len(text)
         rows[i, PATH + WORDS :] = (
             min(1, len(text) / 400), min(1, len(text) / 40), linked / max(len(text), linked), min(1, 20 * ends),

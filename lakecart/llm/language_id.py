@@ -6,9 +6,8 @@ unseen word is scored by its longest character n-grams that are known.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +15,13 @@ from lakecart.llm.common import beside, table, text_udf
 
 #: About so many documents of each language are learned from.
 DOCS_PER_LANGUAGE = 1000
-#: The most frequent words and n-grams that the model keeps; the rest is left to shorter n-grams.
-MAX_WORDS, MAX_GRAMS = 50_000, 50_000
+#: Words and n-grams found less often in every language tell little; they are left to shorter n-grams.
+MIN_COUNT = 2
 GRAMS = (5, 4, 3, 2, 1)
 #: Words after which further evidence no longer raises the certainty.
 FULL_EVIDENCE = 20
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 class LanguageModel:
@@ -83,12 +82,12 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def _frequencies(counts: DataFrame, unit: str, most: int, languages: list[str]) -> dict[str, np.ndarray]:
-    """Smoothed log frequency in each language of the ``most`` commonest units."""
+def _frequencies(counts: DataFrame, unit: str, languages: list[str]) -> dict[str, np.ndarray]:
+    """Smoothed log frequency of each unit in each language."""
     wide = counts.groupBy(unit).agg(*[F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)])
     totals = np.array(wide.agg(*[F.sum(f"n{i}") for i in range(len(languages))]).first(), dtype=float)
-    rows = wide.orderBy(F.desc(sum(F.col(f"n{i}") for i in range(len(languages)))), unit).limit(most).collect()
-    return {r[0]: np.log((np.array(r[1:]) + 0.1) / (totals + 0.1 * most)).astype(np.float32) for r in rows}
+    rows = wide.where(F.array_max(F.array(*[f"n{i}" for i in range(len(languages))])) >= MIN_COUNT).collect()
+    return {r[0]: np.log((np.array(r[1:]) + 0.1) / (totals + 0.1 * len(rows))).astype(np.float32) for r in rows}
 
 
 def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, key: str = "doc_id") -> LanguageModel:
@@ -110,7 +109,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, k
     # Unseen words are rare ones, so n-grams count each different word once.
     grams = F.explode(F.flatten(F.array(*[F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("word") + 3 - n)), lambda i, n=n: F.substring(marked, i, F.lit(n))) for n in GRAMS])))
     gram_counts = counts.select("lang", grams.alias("gram")).groupBy("lang", "gram").agg(F.count("*").alias("n"))
-    model = LanguageModel(languages, _frequencies(counts, "word", MAX_WORDS, languages), _frequencies(gram_counts, "gram", MAX_GRAMS, languages))
+    model = LanguageModel(languages, _frequencies(counts, "word", languages), _frequencies(gram_counts, "gram", languages))
     counts.unpersist()
     return model
 

@@ -122,7 +122,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     block = lambda c: F.pmod(F.xxhash64(c), F.lit(blocks))
     pairs = pairs.select(block("a").alias("i"), block("b").alias("j"), "a", "b")
     needed = pairs.select("i", "j", F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "shingles"), "node")
-    rows = needed.select("i", "j", F.lit(0).alias("kind"), F.col("node").alias("a"), F.lit(None).cast("bigint").alias("b"), "shingles")
+    rows = needed.select("i", "j", F.lit(0).alias("kind"), F.col("node").alias("a"), F.col("node").alias("b"), "shingles")
     rows = rows.unionByName(pairs.withColumns({"kind": F.lit(1), "shingles": F.lit(None).cast("binary")}))
 
     def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,8 +132,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 if kind == 0:
                     held[a] = np.frombuffer(packed, np.uint64)
                     continue
-                if similar(held[a], held[int(b)], percent):
-                    links.append((a, int(b)))
+                if similar(held[a], held[b], percent):
+                    links.append((a, b))
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
@@ -176,8 +176,9 @@ def _missing_links(members: DataFrame, sets: DataFrame, labels: DataFrame, perce
     rows_in = rows_in.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).select(
         "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component", "n_shingles", "codes", "shingles"
     )
+    # So many standard errors below, a similar pair is missed with less than the chance ``MISS``.
     s = percent / 100
-    alike = FINE * (s - 4.3 * math.sqrt(s * (1 - s) / FINE))
+    alike = FINE * (s - 5.4 * math.sqrt(s * (1 - s) / FINE))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in _grouped(batches, 3):
