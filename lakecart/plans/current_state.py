@@ -1,22 +1,25 @@
-"""The current-state cart table: one row per order id, merged date by date.
-
-Parquet files cannot be updated in place, so each merge writes the new
-state to a fresh version folder under the table's location and repoints the
-catalog table at it (``ALTER TABLE ... SET LOCATION``).  Readers switch
-from one complete state to the next; older versions are left for a
-retention job.  The merge itself is one full outer join of the state with
-the date's carts reduced to one row per order id.
+"""The current-state cart table: one row per order id, merged load by load.
+
+The table is split into buckets by order id. A merge joins and rewrites only the
+buckets that hold an id of the batch. Parquet files can't be changed in place, so
+their new state goes to a fresh folder, and each bucket's partition is then pointed
+at it; readers see a bucket before or after the merge, never half of it. A merge
+that stopped part way is repaired by repeating it, since merging the same load
+again changes nothing. Older folders are left for a retention job.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakecart.plans.bronze_reports import cart_snapshot, merge_cart_batch
+from lakecart.plans.bronze_reports import merge_cart_batch
+from lakecart.session import new_work_dir, unique_name
 from lakecart.sources import tables
+from lakecart.sources.files import read_table
 from lakecart.sources.tables import TableRef
 
 CURRENT_SCHEMA = T.StructType(
@@ -29,27 +32,47 @@ CURRENT_SCHEMA = T.StructType(
         T.StructField("load_dates", T.IntegerType()),
     ]
 )
+#: A bucket should hold no more than a few gigabytes of orders. Fixed once the table exists.
+BUCKETS = 16
+
+
+def _bucket(order_id: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
 
-def merge_date(spark: SparkSession, ref: TableRef, batch: DataFrame) -> str:
-    """Merge one load date's cart rows into the current-state table.
+def merge_date(spark: SparkSession, ref: TableRef, batch: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """Merge the cart rows of one load date, or of several later than all before.
 
     New ids are inserted, ids of a later date replaced, and a rerun of the
-    newest date leaves the table as it was.  Returns the version folder the
-    table now points at.
+    newest date leaves the table as it was. Returns the buckets rewritten.
     """
     if not ref.location:
         raise ValueError("the current-state table needs a location for its versions")
+    if not tables.exists(spark, ref):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURRENT_SCHEMA.fields)
+        spark.sql(f"CREATE TABLE {ref.name} ({columns}, bucket int) USING {ref.fmt} PARTITIONED BY (bucket) LOCATION '{ref.location}/empty'")
+    ids = batch.where(F.col("id").isNotNull())
+    touched = sorted(r[0] for r in ids.select(_bucket("id", buckets)).distinct().collect())
+    if not touched:
+        return []
+    state = spark.table(ref.name).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = merge_cart_batch(state, ids).select(*CURRENT_SCHEMA.fieldNames(), _bucket("order_id", buckets).alias("bucket"))
     version = f"{ref.location}/version={uuid.uuid4().hex}"
-    if tables.exists(spark, ref):
-        merged = merge_cart_batch(spark.table(ref.name), batch)
-    else:
-        merged = cart_snapshot(batch)
-    merged.select(*CURRENT_SCHEMA.fieldNames()).write.format(ref.fmt).save(version)
-    if tables.exists(spark, ref):
-        spark.sql(f"ALTER TABLE {ref.name} SET LOCATION '{version}'")
-        spark.sql(f"REFRESH TABLE {ref.name}")
-    else:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURRENT_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE {ref.name} ({cols}) USING {ref.fmt} LOCATION '{version}'")
-    return version
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").format(ref.fmt).save(version)
+    spark.sql(f"ALTER TABLE {ref.name} ADD IF NOT EXISTS " + " ".join(f"PARTITION (bucket = {b}) LOCATION '{version}/bucket={b}'" for b in touched))
+    for b in touched:
+        spark.sql(f"ALTER TABLE {ref.name} PARTITION (bucket = {b}) SET LOCATION '{version}/bucket={b}'")
+    spark.sql(f"REFRESH TABLE {ref.name}")
+    return touched
+
+
+def run_current_carts(spark: SparkSession, folder: str, merges: int = 3) -> DataFrame:
+    """The table after merging all load dates, oldest first, in about ``merges``
+    steps, and the newest date once more."""
+    carts = read_table(spark, folder, "carts")
+    ref = TableRef(unique_name("current_carts"), new_work_dir(spark, "current-carts"), partition_by=("bucket",))
+    dates = sorted(r[0] for r in carts.select("ingest_date").distinct().collect())
+    size = max(1, -(-len(dates) // merges))
+    for some in [dates[i : i + size] for i in range(0, len(dates), size)] + [dates[-1:]]:
+        merge_date(spark, ref, carts.where(F.col("ingest_date").isin(some)))
+    return spark.table(ref.name).select(*CURRENT_SCHEMA.fieldNames())

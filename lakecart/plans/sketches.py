@@ -29,6 +29,8 @@ FROM silver GROUP BY ingest_date
 
 def approx_distinct_customers_per_date(lines: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
     """Estimated distinct non-NULL customers per load date (HLL sketch)."""
+    # The sketch leaves out empty text, so no id may be empty.
+    lines = lines.select("ingest_date", F.concat(F.lit("="), "customer_id").alias("customer_id"))
     return lines.groupBy("ingest_date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("bigint").alias("customers")
     )

@@ -181,17 +181,17 @@ def replace_dates(
     # Finer partitions that the batch doesn't name hold the date's old rows.
     finer = [c for c in ref.partition_by if c != date_col and c not in df.columns]
     if finer:
-        _clear(spark, ref, [p for p in _partitions(spark, ref) if _as_date(p[date_col]) in dates and any(p[c] for c in finer)])
+        _clear(spark, ref, [p for p in partitions(spark, ref) if _as_date(p[date_col]) in dates and any(p[c] for c in finer)])
     if count_rows and written:
         counts = rows_per_date(spark, ref, [d for d in dates if d in written], date_col)
     else:
         counts = {d: 1 for d in written}
     counts = {d: counts.get(d, 0) for d in dates}
-    _clear(spark, ref, [p for p in _partitions(spark, ref) if counts.get(_as_date(p[date_col])) == 0])
+    _clear(spark, ref, [p for p in partitions(spark, ref) if counts.get(_as_date(p[date_col])) == 0])
     return counts
 
 
-def _partitions(spark: SparkSession, ref: TableRef) -> list[dict[str, str | None]]:
+def partitions(spark: SparkSession, ref: TableRef) -> list[dict[str, str | None]]:
     """The values of each partition, from the catalog (no data read)."""
     rows = [dict(part.split("=", 1) for part in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {ref.name}").collect()]
     return [{k: None if v in ("null", "__HIVE_DEFAULT_PARTITION__") else v for k, v in row.items()} for row in rows]
@@ -201,6 +201,17 @@ def _as_date(value: str | None) -> dt.date | None:
     return dt.date.fromisoformat(value) if value else None
 
 
+def drop_partitions(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str | None]]) -> None:
+    """Empty whole partitions and take them out of the catalog."""
+    _clear(spark, ref, partitions)
+    if partitions:
+        spark.sql(f"ALTER TABLE {ref.name} DROP IF EXISTS " + ", ".join(f"PARTITION ({_spec(p)})" for p in partitions))
+
+
+def _spec(values: dict[str, str | None]) -> str:
+    return ", ".join(f"{_q(c)} = " + ("NULL" if v is None else f"'{v}'") for c, v in values.items())
+
+
 def _clear(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str | None]]) -> None:
     """Overwrite whole partitions with no rows."""
     if not partitions:
@@ -208,16 +219,16 @@ def _clear(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str |
     data = [T.StructField(n, t) for n, t in table_columns(spark, ref) if n not in ref.partition_by]
     view = temp_view(spark.createDataFrame([], T.StructType(data)))
     try:
+        # One after the other: writes to one table share its folder for temporary files.
         for values in partitions:
-            spec = ", ".join(f"{_q(c)} = " + ("NULL" if v is None else f"'{v}'") for c, v in values.items())
-            spark.sql(f"INSERT OVERWRITE TABLE {ref.name} PARTITION ({spec}) SELECT * FROM {view}")
+            spark.sql(f"INSERT OVERWRITE TABLE {ref.name} PARTITION ({_spec(values)}) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
 
 def partition_dates(spark: SparkSession, ref: TableRef, date_col: str = "ingest_date") -> set[dt.date]:
     """Dates that currently have a partition, from the catalog (no data read)."""
-    return {_as_date(p[date_col]) for p in _partitions(spark, ref)} - {None}
+    return {_as_date(p[date_col]) for p in partitions(spark, ref)} - {None}
 
 
 def rows_per_date(spark: SparkSession, ref: TableRef, dates: list[dt.date], date_col: str = "ingest_date") -> dict[dt.date, int]:
