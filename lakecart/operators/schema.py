@@ -85,6 +85,8 @@ def storage_type(dt: T.DataType) -> T.DataType:
         return T.ArrayType(storage_type(dt.elementType), True)
     if isinstance(dt, T.StructType):
         return T.StructType([T.StructField(f.name, storage_type(f.dataType), True) for f in dt.fields])
+    if isinstance(dt, T.MapType):
+        return T.MapType(dt.keyType, storage_type(dt.valueType), True)
     return dt
 
 
@@ -130,6 +132,35 @@ def column_name(path: tuple[str, ...]) -> str:
     return ".".join(path)
 
 
+# Record keys are case-sensitive, table columns are not: the second of two
+# names that differ only in case is stored as ``name~2``, the third as
+# ``name~3``. A name that ends so by itself gets a further number.
+_NUMBERED = re.compile(r"(.+)~\d+", re.DOTALL)
+
+
+def names_in_records(columns: list[str]) -> dict[str, str]:
+    """``{name in the records: table column}`` of a table's data columns."""
+    return {numbered[1] if (numbered := _NUMBERED.fullmatch(column)) else column: column for column in columns}
+
+
+def with_new_names(stored: dict[str, str], names: list[str], reserved: tuple[str, ...] = ()) -> dict[str, str]:
+    """``stored`` with a table column for each further name of ``names``.
+
+    ``reserved`` are columns that no record fills, such as partition columns.
+    """
+    out = dict(stored)
+    taken = {c.lower() for c in (*stored.values(), *reserved)}
+    for name in names:
+        if name not in out:
+            column, number = name, 1
+            while column.lower() in taken or (column == name and _NUMBERED.fullmatch(name)):
+                number += 1
+                column = f"{name}~{number}"
+            taken.add(column.lower())
+            out[name] = column
+    return out
+
+
 @dataclass
 class FlatSchema:
     """Ordered flattened columns: name -> (key path, type)."""
@@ -137,20 +168,20 @@ class FlatSchema:
     columns: dict[str, tuple[tuple[str, ...], T.DataType]]
 
     @classmethod
-    def of(cls, dt: T.DataType | None, fold_case: bool = False) -> "FlatSchema":
-        """Flatten a record type; two paths giving the same column name
-        raise :class:`ColumnNameCollision`, and so do names equal but for
-        case when ``fold_case`` (table columns resolve without regard to
-        case)."""
+    def of(cls, dt: T.DataType | None) -> "FlatSchema":
+        """Flatten a record type; see :meth:`of_leaves`."""
+        return cls.of_leaves(flatten_type(dt))
+
+    @classmethod
+    def of_leaves(cls, leaves: dict[tuple[str, ...], T.DataType]) -> "FlatSchema":
+        """Name the columns of ``{key path: type}``; two paths giving the same
+        column name raise :class:`ColumnNameCollision`."""
         cols: dict[str, tuple[tuple[str, ...], T.DataType]] = {}
-        folded: dict[str, str] = {}
-        for path, t in flatten_type(dt).items():
+        for path, t in leaves.items():
             name = column_name(path)
-            other = folded.get(name.lower() if fold_case else name)
-            if other is not None:
-                raise ColumnNameCollision(name, f"JSON paths {cols[other][0]} and {path} both give column '{name}'")
+            if name in cols:
+                raise ColumnNameCollision(name, f"JSON paths {cols[name][0]} and {path} both give column '{name}'")
             cols[name] = (path, t)
-            folded[name.lower() if fold_case else name] = name
         return cls(cols)
 
     def types(self) -> dict[str, T.DataType]:
@@ -199,6 +230,8 @@ def can_store(table: T.DataType, value: T.DataType | None) -> bool:
     if isinstance(table, T.StructType) and isinstance(value, T.StructType):
         have = {f.name: f.dataType for f in table.fields}
         return all(can_store(have[f.name], f.dataType) for f in value.fields if f.name in have)
+    if isinstance(table, T.MapType) and isinstance(value, T.MapType):
+        return can_store(table.valueType, value.valueType)
     return False
 
 
@@ -211,6 +244,8 @@ def widen(table: T.DataType, value: T.DataType | None) -> T.DataType:
         return table
     if isinstance(table, T.ArrayType) and isinstance(value, T.ArrayType):
         return T.ArrayType(widen(table.elementType, value.elementType), True)
+    if isinstance(table, T.MapType) and isinstance(value, T.MapType):
+        return T.MapType(table.keyType, widen(table.valueType, value.valueType), True)
     if isinstance(table, T.StructType) and isinstance(value, T.StructType):
         have = {f.name: f for f in table.fields}
         fields = [T.StructField(f.name, widen(f.dataType, _field_type(value, f.name)), True) for f in table.fields]

@@ -42,6 +42,8 @@ class Load:
     added_records: int
     source_snapshot_id: int | None = None
     operation: str = "overwrite"
+    #: Set where a repeated load must get the id it had before; else a new one is made.
+    snapshot_id: int | None = None
 
 
 def history_ref(root: str, name: str = "load_history", database: str | None = None) -> TableRef:
@@ -58,6 +60,16 @@ def new_snapshot_id() -> int:
     return uuid.uuid4().int & ((1 << 63) - 1)
 
 
+def stable_snapshot_id(*parts: object) -> int:
+    """A positive 63-bit id that equal parts always give."""
+    return uuid.uuid5(uuid.NAMESPACE_URL, "/".join(map(str, parts))).int & ((1 << 63) - 1)
+
+
+def stored_snapshots(spark: SparkSession, ref: TableRef, ids: list[int]) -> set[int]:
+    """Those of ``ids`` that have a history row."""
+    return {r[0] for r in read_history(spark, ref).where(F.col("snapshot_id").isin(ids)).select("snapshot_id").collect()}
+
+
 def record_loads(spark: SparkSession, ref: TableRef, loads: list[Load], now: dt.datetime | None = None) -> list[int]:
     """Append one history row per load, in the given order.
 
@@ -78,7 +90,7 @@ def record_loads(spark: SparkSession, ref: TableRef, loads: list[Load], now: dt.
         rows.append(
             (
                 load.table_name,
-                new_snapshot_id(),
+                load.snapshot_id or new_snapshot_id(),
                 clock + dt.timedelta(microseconds=i),
                 load.operation,
                 load.ingest_date,

@@ -28,17 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecart.operators.keyed import leaf_types_by
 from lakecart.operators.lines import DEFAULT_UNIT_PRICE, SILVER_COLUMNS, cart_lines
 from lakecart.operators.schema import (
     ColumnNameCollision,
     FlatSchema,
     can_store,
     extract_column,
+    flatten_type,
+    names_in_records,
     parse_variant_schema,
     record_type_texts_by,
     storage_type,
     type_text,
     widen,
+    with_new_names,
 )
 from lakecart.plans import history as hist
 from lakecart.sources import tables
@@ -136,6 +140,9 @@ class Lake:
     #: Stands before the layer names in the load history; the promotion and
     #: lineage reports match layers by it and ignore names without one.
     namespace: str | None = None
+    #: Whether objects with ever-changing keys become map columns of bronze.
+    #: A table that has a map column is always loaded so.
+    find_maps: bool = False
 
     def ensure_database(self, spark: SparkSession) -> None:
         if self.database:
@@ -228,13 +235,8 @@ def fold_schema(
         seen = flat.columns
         rows, retyped = [], []
         changes: dict[str, tuple[tuple[str, ...], T.DataType]] = {}
-        folded = {n.lower(): n for n in current}
         for name, (path, t) in seen.items():
-            if name not in current and name.lower() in folded:
-                # A new key equal to a column but for case cannot be added.
-                retyped.append(name)
-                rows.append(DriftRow(d, name, "retyped", current[folded[name.lower()]][1].simpleString(), type_text(t)))
-            elif name not in current:
+            if name not in current:
                 target = typed.get(name, storage_type(t))
                 rows.append(DriftRow(d, name, "added", None, type_text(t)))
                 if not can_store(target, t):
@@ -261,27 +263,28 @@ def fold_schema(
     return current, accepted, rejected, drift
 
 
-def flat_per_date(type_text_by_date: dict) -> tuple[dict, dict]:
-    """Flattened record schema per date; dates whose records flatten two
+def flat_per_date(records: DataFrame, find_maps: bool = False, known_maps: set[str] = frozenset()) -> tuple[dict, dict]:
+    """Flattened record schema per run date; dates whose records flatten two
     different JSON paths to one column name are returned apart, with the
     colliding name, to be rejected."""
+    if find_maps or known_maps:
+        leaves = leaf_types_by(records, "run_date", known_maps)
+    else:
+        leaves = {d: flatten_type(parse_variant_schema(text)) for d, text in record_type_texts_by(records, "run_date").items()}
     flats, collisions = {}, {}
-    for d, text in type_text_by_date.items():
+    for d, types in leaves.items():
         try:
-            flats[d] = FlatSchema.of(parse_variant_schema(text), fold_case=True)
+            flats[d] = FlatSchema.of_leaves(types)
         except ColumnNameCollision as err:
             collisions[d] = [err.column]
     return flats, collisions
 
 
-def _table_flat(spark: SparkSession, ref: TableRef, known: dict) -> dict[str, tuple[tuple[str, ...], T.DataType]]:
-    out = {}
-    for name, t in tables.table_columns(spark, ref):
-        if name in ref.partition_by:
-            continue
-        path = known.get(name, (tuple(name.split(".")), t))[0]
-        out[name] = (path, t)
-    return out
+def record_columns(spark: SparkSession, ref: TableRef) -> tuple[dict[str, str], dict[str, T.DataType]]:
+    """The table's data columns by their names in the records, and their types."""
+    types = {n: t for n, t in tables.table_columns(spark, ref) if n not in ref.partition_by}
+    stored = names_in_records(list(types))
+    return stored, {name: types[column] for name, column in stored.items()}
 
 
 def load_bronze(
@@ -337,21 +340,23 @@ def load_bronze(
         records = parsed.where(F.col("reason").isNull()).select(
             "run_date", F.posexplode("records").alias("position", "record")
         )
-        per_date, collisions = flat_per_date(record_type_texts_by(records, "run_date"))
+        stored, have = record_columns(spark, ref)
+        per_date, collisions = flat_per_date(records, lake.find_maps, {n for n, t in have.items() if isinstance(t, T.MapType)})
         known = {}
         for flat in per_date.values():
             known.update(flat.columns)
-        start = _table_flat(spark, ref, known)
+        start = {n: (known[n][0] if n in known else tuple(n.split(".")), t) for n, t in have.items()}
         typed = {n: t for n, t in lake.columns("silver_orders") if n in COPIED_TO_SILVER}
         final, accepted, rejected, drift = fold_schema(
             start, per_date, typed, [d for d in run_dates if d not in collisions]
         )
         rejected = dict(sorted({**rejected, **collisions}.items()))
 
-        new_cols = [(n, t) for n, (_, t) in final.items() if n not in start]
+        stored = with_new_names(stored, list(final), ref.partition_by)
+        new_cols = [(stored[n], t) for n, (_, t) in final.items() if n not in start]
         widened = [n for n in start if final[n][1] != start[n][1]]
         if widened:
-            cols = [(n, final[n][1]) for n in start] + new_cols + [
+            cols = [(stored[n], final[n][1]) for n in start] + new_cols + [
                 (c, T.DateType()) for c in ref.partition_by
             ]
             tables.replace_definition(spark, ref, cols)
@@ -367,7 +372,7 @@ def load_bronze(
         counts: dict[dt.date, int] = {}
         if loaded:
             rows = records.where(F.col("run_date").isin(loaded)).select(
-                *[extract_column(F.col("record"), path, t).alias(n) for n, (path, t) in final.items()],
+                *[extract_column(F.col("record"), path, t).alias(stored[n]) for n, (path, t) in final.items()],
                 F.col("run_date").alias("ingest_date"),
             )
             counts = tables.replace_dates(spark, ref, rows, loaded)
@@ -660,9 +665,8 @@ def bronze_drift(
         records = page_records(pages, keep=("run_date",))
     else:
         records = parsed.select("run_date", F.explode("records").alias("record"))
-    by_date = record_type_texts_by(records, "run_date")
     dates = sorted(run_dates if run_dates is not None else {r[0] for r in pages.select("run_date").distinct().collect()})
-    per_date, collisions = flat_per_date(by_date)
+    per_date, collisions = flat_per_date(records, lake.find_maps)
     start = {n: ((n,), t) for n, t in lake.columns("bronze_orders") if n != "ingest_date"}
     typed = {n: t for n, t in lake.columns("silver_orders") if n in COPIED_TO_SILVER}
     _, accepted, rejected, drift = fold_schema(start, per_date, typed, [d for d in dates if d not in collisions])

@@ -234,20 +234,6 @@ def test_layer_reconciliation_flags_stale_and_lost_lines(spark):
     assert not rows[D3].silver_current and rows[D2].silver_current
 
 
-def test_keys_equal_but_for_case_reject_their_date(spark):
-    rows = [
-        (1, "/carts", D1, dt.datetime(2026, 1, 1, 1), 200, json.dumps([{"id": 1, "userId": 7}])),
-        (2, "/carts", D2, dt.datetime(2026, 1, 2, 1), 200, json.dumps([{"id": 2, "userid": 8}])),
-        (3, "/carts", D3, dt.datetime(2026, 1, 3, 1), 200, json.dumps([{"id": 3, "Tag": "a", "tag": "b"}])),
-        (4, "/carts", D4, dt.datetime(2026, 1, 4, 1), 200, json.dumps([{"id": 4, "userId": 9}])),
-    ]
-    lk = lake(spark)
-    res = m.load_bronze(spark, lk, spark.createDataFrame(rows, PAGES_DDL), [D1, D2, D3, D4])
-    assert res.accepted == [D1, D4]
-    assert set(res.rejected) == {D2, D3}
-    assert sorted((r.id, r.userId) for r in spark.table(lk.bronze.name).collect()) == [("1", "7"), ("4", "9")]
-
-
 def test_command_line_backfill_resumes(spark, sf001, capsys):
     from lakecart.__main__ import main
 
