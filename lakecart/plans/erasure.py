@@ -1,86 +1,24 @@
 """Delete all records of given customers from bronze, silver and gold.
 
-Only load dates that hold such records are rewritten. A table's remaining rows are
-first written aside in full, and a log names that copy; only then do they replace
-the dates. A run that stops part way therefore loses nothing: the next one first
-puts back what the log shows as written aside but not yet in place.
+Only load dates that hold such records are rewritten, in steps that a later run can
+finish (see :mod:`lakecart.plans.rewrites`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lakecart.plans import history as hist
 from lakecart.plans import medallion as m
-from lakecart.sources import tables
-from lakecart.sources.tables import TableRef
+from lakecart.plans.rewrites import finish_rewrites, layer_table, rewrite_dates
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("erasure_id", T.StringType()),
-        T.StructField("layer", T.StringType()),
-        T.StructField("ingest_dates", T.ArrayType(T.DateType())),
-        T.StructField("copy_path", T.StringType()),
-        T.StructField("state", T.StringType()),  # copied, then replaced
-        T.StructField("logged_at", T.TimestampType()),
-    ]
-)
+CUSTOMER_COLUMNS = {"bronze": "userId", "silver": "customer_id", "gold": "customer_id"}
 REPORT_DDL = "layer string, ingest_date date, rows_before bigint, erased_rows bigint, remaining_rows bigint"
 
 
-def _layers(lake: m.Lake) -> dict[str, tuple[TableRef, str]]:
-    """Each layer's table and its column of customer ids."""
-    gold = lake.gold_target().table
-    if gold is None:
-        raise ValueError("an append-only gold target can't be rewritten; delete the customers there with its own tools")
-    return {"bronze": (lake.bronze, "userId"), "silver": (lake.silver, "customer_id"), "gold": (gold, "customer_id")}
-
-
-def _log(spark: SparkSession, lake: m.Lake, *entry) -> None:
-    row = (*entry, dt.datetime.now(dt.timezone.utc))
-    tables.append(spark, _log_table(spark, lake), spark.createDataFrame([row], LOG_SCHEMA))
-
-
-def _log_table(spark: SparkSession, lake: m.Lake) -> TableRef:
-    ref = lake.ref("erasures", partition_by=())
-    tables.create_if_missing(spark, ref, [(f.name, f.dataType) for f in LOG_SCHEMA.fields])
-    return ref
-
-
-def _record(spark: SparkSession, lake: m.Lake, layer: str, remaining: dict[dt.date, int]) -> None:
-    """History rows of the rewritten dates, built from the newest load of the layer below."""
-    below = {"silver": lake.bronze.history_name, "gold": lake.silver.history_name}.get(layer)
-    source = hist.newest_by_date(hist.read_history(spark, lake.history), below) if below else {}
-    name = _layers(lake)[layer][0].history_name
-    hist.record_loads(spark, lake.history, [hist.Load(name, d, n, source.get(d, (None,))[0]) for d, n in sorted(remaining.items())])
-
-
-def finish_erasures(spark: SparkSession, lake: m.Lake) -> list[str]:
-    """Put remaining rows in place that a stopped run had only written aside.
-
-    Dates that were loaded anew since then are left as they are. Returns the
-    layers that needed it.
-    """
-    log = spark.table(_log_table(spark, lake).name)
-    done = log.where("state = 'replaced'").select("erasure_id", "layer")
-    finished = []
-    for row in log.where("state = 'copied'").join(done, ["erasure_id", "layer"], "left_anti").orderBy("logged_at").collect():
-        ref = _layers(lake)[row.layer][0]
-        newest = hist.newest_rows(hist.read_history(spark, lake.history), [ref.history_name])[ref.history_name]
-        dates = [d for d in row.ingest_dates if d not in newest or newest[d][2] < row.logged_at]
-        remaining = tables.replace_dates(spark, ref, spark.read.parquet(row.copy_path), dates)
-        _record(spark, lake, row.layer, remaining)
-        _log(spark, lake, row.erasure_id, row.layer, row.ingest_dates, row.copy_path, "replaced")
-        finished.append(row.layer)
-    return finished
-
-
 def _per_date(rows: DataFrame, erased) -> dict[dt.date, tuple[int, int]]:
     counts = rows.groupBy("ingest_date").agg(F.count("*"), F.count_if(erased))
     return {r[0]: (r[1], r[2]) for r in counts.collect()}
@@ -95,24 +33,16 @@ def erase_customers(
     history row. Captured and quarantined page bodies are not touched: they are
     raw answers with a retention of their own.
     """
-    layers = _layers(lake)
-    finish_erasures(spark, lake)
-    erasure_id, report = uuid.uuid4().hex, []
-    for layer, (ref, column) in layers.items():
+    refs = {layer: layer_table(lake, layer) for layer in CUSTOMER_COLUMNS}
+    finish_rewrites(spark, lake)
+    report = []
+    for layer, ref in refs.items():
         rows = spark.table(ref.name)
-        erased = F.coalesce(F.col(column).isin(list(customer_ids)), F.lit(False))
+        erased = F.coalesce(F.col(CUSTOMER_COLUMNS[layer]).isin(list(customer_ids)), F.lit(False))
         before = _per_date(rows, erased)
         dates = sorted(d for d, (_, n) in before.items() if n)
         if dates:
-            copy = f"{lake.root}/_erasures/{erasure_id}/{layer}"
-            rows.where(F.col("ingest_date").isin(dates) & ~erased).write.parquet(copy)
-            _log(spark, lake, erasure_id, layer, dates, copy, "copied")
-            on_step(f"{layer}_copied", dates)
-            remaining = tables.replace_dates(spark, ref, spark.read.parquet(copy), dates)
-            on_step(f"{layer}_replaced", dates)
-            _record(spark, lake, layer, remaining)
-            _log(spark, lake, erasure_id, layer, dates, copy, "replaced")
-            tables.delete_folder(spark, copy)
+            rewrite_dates(spark, lake, layer, rows.where(F.col("ingest_date").isin(dates) & ~erased), dates, on_step)
         after = _per_date(spark.table(ref.name), erased)
         report += [(layer, d, n, k, after.get(d, (0, 0))[0]) for d, (n, k) in sorted(before.items())]
     return spark.createDataFrame(report, REPORT_DDL)

@@ -24,6 +24,7 @@ from lakecart.plans.erasure import erase_customers
 from lakecart.plans.history import HISTORY_SCHEMA, read_history
 from lakecart.plans.jobs import run_jobs
 from lakecart.plans.late_pages import load_arrivals
+from lakecart.plans.load_checks import publish_checked, repair_repeated_loads
 from lakecart.session import new_work_dir, unique_name
 from lakecart.sources import tables
 from lakecart.sources.files import read_table
@@ -324,6 +325,19 @@ def run_erase_customers(spark: SparkSession, folder: str, customer_ids: tuple[st
     return erase_customers(spark, lake, list(customer_ids))
 
 
+def run_publish_checked_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which load dates of the carts reach gold, and why the others are held back."""
+    return publish_checked(spark, _carts_in_bronze(spark, folder, "checked", publish=True))
+
+
+def run_repair_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill all layers from the carts, then leave one copy of each repeated batch."""
+    lake = _carts_in_bronze(spark, folder, "repair", publish=True)
+    m.promote_silver(spark, lake)
+    m.publish_gold(spark, lake)
+    return repair_repeated_loads(spark, lake)
+
+
 class StopRun(RuntimeError):
     """Raised by a step hook to stop a run part way."""
 
