@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--format", default="parquet")
     ap.add_argument("--unit-price", type=float, default=m.DEFAULT_UNIT_PRICE)
     ap.add_argument("--publish", action="store_true")
+    ap.add_argument("--find-maps", action="store_true", help="store objects with ever-changing keys as map columns")
     ap.add_argument("--gold-format")
     ap.add_argument("--gold-option", type=_option, action="append", default=[])
     ap.add_argument("--run-date", type=_date)
@@ -89,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
         publish=args.publish,
         gold=gold,
         namespace=args.database or "lake" if args.namespace is None else args.namespace,
+        find_maps=args.find_maps,
     )
     options = {"headers": dict(args.header), "retries": args.retries}
     if args.url and args.page_size:
