@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.plans import medallion as m
+from lakecart.plans import versions
 from lakecart.plans.rewrites import finish_rewrites, layer_table, rewrite_dates
 
 CUSTOMER_COLUMNS = {"bronze": "userId", "silver": "customer_id", "gold": "customer_id"}
@@ -30,7 +31,7 @@ def erase_customers(
     """Delete every row of ``customer_ids`` and report each layer and load date.
 
     Ids compare as exact text; a null id never matches. Rewritten dates get a
-    history row. Captured and quarantined page bodies are not touched: they are
+    history row. Kept versions lose the customers' rows too. Captured and quarantined page bodies are not touched: they are
     raw answers with a retention of their own.
     """
     refs = {layer: layer_table(lake, layer) for layer in CUSTOMER_COLUMNS}
@@ -41,6 +42,9 @@ def erase_customers(
         erased = F.coalesce(F.col(CUSTOMER_COLUMNS[layer]).isin(list(customer_ids)), F.lit(False))
         before = _per_date(rows, erased)
         dates = sorted(d for d, (_, n) in before.items() if n)
+        if lake.keep_versions:
+            versions.keep(spark, lake, ref, dates)
+            versions.erase_from_versions(spark, lake, ref, erased)
         if dates:
             rewrite_dates(spark, lake, layer, rows.where(F.col("ingest_date").isin(dates) & ~erased), dates, on_step)
         after = _per_date(spark.table(ref.name), erased)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakecart.functions.dates import utc_date
 from lakecart.plans import medallion as m
+from lakecart.plans import versions
 
 
 @dataclass
@@ -68,6 +69,8 @@ def load_arrivals(
         bronze = m.load_bronze(spark, lake, _seen_by(pages, stretch), dates, in_given_order=True)
         m.promote_silver(spark, lake, dates)
         m.publish_gold(spark, lake, dates)
+        if lake.keep_versions:
+            versions.note_day(spark, lake, {d: stretch[d] for d in bronze.snapshots})
         for d, day in stretch.items():
             status = "rejected" if d in bronze.rejected else "loaded" if d in bronze.snapshots else "no_good_page"
             outcome.append(ReloadedDate(day, d, status, bronze.rejected.get(d, [])))

@@ -25,6 +25,7 @@ from lakecart.plans.history import HISTORY_SCHEMA, read_history
 from lakecart.plans.jobs import run_jobs
 from lakecart.plans.late_pages import load_arrivals
 from lakecart.plans.load_checks import publish_checked, repair_repeated_loads
+from lakecart.plans.versions import restore
 from lakecart.session import new_work_dir, unique_name
 from lakecart.sources import tables
 from lakecart.sources.files import read_table
@@ -310,6 +311,14 @@ def run_catch_up_late_pages(spark: SparkSession, folder: str) -> DataFrame:
     return m.read_gold(spark, lake)
 
 
+def run_restore_earlier_version(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 1, 23)) -> DataFrame:
+    """Gold after the runs of all days of fetching, put back to the end of ``day``."""
+    lake = new_lake(spark, folder, "versions", publish=True, keep_versions=True)
+    load_arrivals(spark, lake, read_table(spark, folder, "api_pages"))
+    restore(spark, lake, day)
+    return m.read_gold(spark, lake)
+
+
 def run_daily_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """How the bronze, silver and gold jobs of every run date ended."""
     lake = new_lake(spark, folder, "jobs", publish=True)

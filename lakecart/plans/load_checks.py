@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecart.plans import medallion as m
+from lakecart.plans import versions
 from lakecart.plans.bronze_reports import duplicate_batch_audit
 from lakecart.plans.rewrites import finish_rewrites, rewrite_dates
 from lakecart.plans.silver_reports import SILVER_FROM_CARTS_SQL
@@ -122,6 +123,8 @@ def repair_repeated_loads(
     )
     repeated = {r.ingest_date: r.copies for r in found if r.copies > 1}
     if repeated:
+        if lake.keep_versions:
+            versions.keep(spark, lake, lake.bronze, sorted(repeated))
         copies = F.create_map(*[F.lit(x) for pair in repeated.items() for x in pair])[F.col("ingest_date")]
         once = counted.where(F.col("ingest_date").isin(list(repeated))).withColumn(
             "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), (F.col("_count") / copies).cast("bigint")))

@@ -45,6 +45,7 @@ from lakecart.operators.schema import (
     with_new_names,
 )
 from lakecart.plans import history as hist
+from lakecart.plans import versions
 from lakecart.sources import tables
 from lakecart.sources.listings import complete_pages, land_listings
 from lakecart.sources.pages import page_records, with_payload
@@ -143,6 +144,9 @@ class Lake:
     #: Whether objects with ever-changing keys become map columns of bronze.
     #: A table that has a map column is always loaded so.
     find_maps: bool = False
+    #: Whether rows are kept when a later load replaces them, so that an
+    #: earlier day can be read or restored.
+    keep_versions: bool = False
 
     def ensure_database(self, spark: SparkSession) -> None:
         if self.database:
@@ -215,6 +219,13 @@ def _noop(step: str, dates: list) -> None:
     return None
 
 
+def replace_layer_dates(spark: SparkSession, lake: Lake, ref: TableRef, rows: DataFrame, dates: list[dt.date]) -> dict[dt.date, int]:
+    """``tables.replace_dates`` for a layer table, keeping what it replaces if the lake does so."""
+    if lake.keep_versions:
+        versions.keep(spark, lake, ref, dates)
+    return tables.replace_dates(spark, ref, rows, dates)
+
+
 # ------------------------------------------------------------------ bronze
 
 def fold_schema(
@@ -375,7 +386,7 @@ def load_bronze(
                 *[extract_column(F.col("record"), path, t).alias(stored[n]) for n, (path, t) in final.items()],
                 F.col("run_date").alias("ingest_date"),
             )
-            counts = tables.replace_dates(spark, ref, rows, loaded)
+            counts = replace_layer_dates(spark, lake, ref, rows, loaded)
         on_step("bronze_write", accepted)
         ids = hist.record_loads(spark, lake.history, [hist.Load(ref.history_name, d, counts.get(d, 0)) for d in loaded])
         on_step("bronze_history", accepted)
@@ -449,7 +460,7 @@ def promote_silver(
         lines = cart_lines(bronze, lake.unit_price)
     else:
         lines = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in lake.columns("silver_orders")]))
-    counts = tables.replace_dates(spark, sref, lines.select(*SILVER_COLUMNS), list(pending))
+    counts = replace_layer_dates(spark, lake, sref, lines.select(*SILVER_COLUMNS), list(pending))
     on_step("silver_write", list(pending))
     ids = hist.record_loads(spark, lake.history, [hist.Load(sref.history_name, d, counts[d], pending[d]) for d in pending])
     on_step("silver_history", list(pending))
@@ -500,7 +511,7 @@ def publish_gold(
     refused: list[dt.date] = []
     if target.table is not None:
         tables.create_if_missing(spark, target.table, lake.columns("gold_orders"))
-        counts = tables.replace_dates(spark, target.table, silver, list(pending))
+        counts = replace_layer_dates(spark, lake, target.table, silver, list(pending))
     else:
         published_before = set(newest[gold_name])
         refused = [d for d in pending if d in published_before]
@@ -637,7 +648,7 @@ def land_bronze_batch(spark: SparkSession, lake: Lake, batch: DataFrame, dates:
     if dates is None:
         dates = [r[0] for r in batch.select("ingest_date").distinct().collect()]
     dates = sorted(dates)
-    counts = tables.replace_dates(spark, ref, batch, dates)
+    counts = replace_layer_dates(spark, lake, ref, batch, dates)
     hist.record_loads(spark, lake.history, [hist.Load(ref.history_name, d, counts[d]) for d in dates])
     return counts
 

@@ -181,13 +181,13 @@ def replace_dates(
     # Finer partitions that the batch doesn't name hold the date's old rows.
     finer = [c for c in ref.partition_by if c != date_col and c not in df.columns]
     if finer:
-        _clear(spark, ref, [p for p in partitions(spark, ref) if _as_date(p[date_col]) in dates and any(p[c] for c in finer)])
+        clear_partitions(spark, ref, [p for p in partitions(spark, ref) if _as_date(p[date_col]) in dates and any(p[c] for c in finer)])
     if count_rows and written:
         counts = rows_per_date(spark, ref, [d for d in dates if d in written], date_col)
     else:
         counts = {d: 1 for d in written}
     counts = {d: counts.get(d, 0) for d in dates}
-    _clear(spark, ref, [p for p in partitions(spark, ref) if counts.get(_as_date(p[date_col])) == 0])
+    clear_partitions(spark, ref, [p for p in partitions(spark, ref) if counts.get(_as_date(p[date_col])) == 0])
     return counts
 
 
@@ -203,7 +203,7 @@ def _as_date(value: str | None) -> dt.date | None:
 
 def drop_partitions(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str | None]]) -> None:
     """Empty whole partitions and take them out of the catalog."""
-    _clear(spark, ref, partitions)
+    clear_partitions(spark, ref, partitions)
     if partitions:
         spark.sql(f"ALTER TABLE {ref.name} DROP IF EXISTS " + ", ".join(f"PARTITION ({_spec(p)})" for p in partitions))
 
@@ -212,7 +212,7 @@ def _spec(values: dict[str, str | None]) -> str:
     return ", ".join(f"{_q(c)} = " + ("NULL" if v is None else f"'{v}'") for c, v in values.items())
 
 
-def _clear(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str | None]]) -> None:
+def clear_partitions(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str | None]]) -> None:
     """Overwrite whole partitions with no rows."""
     if not partitions:
         return
