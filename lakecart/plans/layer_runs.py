@@ -54,8 +54,8 @@ def new_lake(spark: SparkSession, folder: str, label: str, **kw) -> m.Lake:
     return m.Lake(root=new_work_dir(spark, label), database=unique_name(label), declared=merged, **kw)
 
 
-def bronze_view(bronze: DataFrame) -> DataFrame:
-    """Bronze's scalar columns and the element count of ``products``."""
+def bronze_view(bronze: DataFrame, *more: str) -> DataFrame:
+    """Bronze's scalar columns and the element count of ``products``, then the columns ``more``."""
     cols = set(bronze.columns)
     out = []
     for name, dtype in BRONZE_REPORT_COLUMNS:
@@ -66,7 +66,7 @@ def bronze_view(bronze: DataFrame) -> DataFrame:
         else:
             expr = F.lit(None)
         out.append(expr.cast(dtype).alias(name))
-    return bronze.select(*out)
+    return bronze.select(*out, *more)
 
 
 # ------------------------------------------------------------------ bronze
@@ -80,6 +80,13 @@ def run_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_view(spark.table(lake.bronze.name))
 
 
+def run_load_rejected_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the dates that bronze first rejected, loaded without their misfit values."""
+    lake, _ = _loaded_bronze(spark, folder, "rejected")
+    rows = m.load_rejected_dates(spark, lake, read_table(spark, folder, "api_pages"))
+    return bronze_view(rows, "set_aside")
+
+
 def run_ingest_api_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze after following every requested listing through the recorded answers."""
     lake = new_lake(spark, folder, "listings")

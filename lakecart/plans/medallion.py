@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from lakecart.operators.keyed import leaf_types_by
 from lakecart.operators.lines import DEFAULT_UNIT_PRICE, SILVER_COLUMNS, cart_lines
+from lakecart.operators.misfits import MISFITS_DDL, fitting, misfits
 from lakecart.operators.schema import (
     ColumnNameCollision,
     FlatSchema,
@@ -48,7 +49,7 @@ from lakecart.plans import history as hist
 from lakecart.plans import versions
 from lakecart.sources import tables
 from lakecart.sources.listings import complete_pages, land_listings
-from lakecart.sources.pages import page_records, with_payload
+from lakecart.sources.pages import json_path, page_records, with_payload
 from lakecart.sources.rest import fetch_and_land, land_listing, read_landed
 from lakecart.sources.tables import TableRef
 
@@ -210,6 +211,8 @@ class BronzeResult:
     counts: dict[dt.date, int]
     #: The snapshot id of each date's own load; dates that loaded nothing have none.
     snapshots: dict[dt.date, int]
+    #: The loaded rows as ``bronze_rows`` gives them.
+    rows: DataFrame | None = None
 
 
 Step = Callable[[str, list], None]
@@ -233,11 +236,14 @@ def fold_schema(
     per_date: dict[dt.date, FlatSchema],
     typed: dict[str, T.DataType],
     dates: list[dt.date],
+    accept_retyped: bool = False,
 ) -> tuple[dict, list[dt.date], dict, list[DriftRow]]:
     """Fold the table schema forward over ``dates``, in their order.
 
     Returns the final ``{column: (key path, type)}``, accepted dates,
-    ``{rejected date: [retyped columns]}`` and the drift rows per date.
+    ``{date: [retyped columns]}`` and the drift rows per date. Dates with
+    retyped columns are rejected unless ``accept_retyped``; the columns keep
+    their types in any case.
     """
     current = dict(table)
     accepted, rejected, drift = [], {}, []
@@ -258,17 +264,16 @@ def fold_schema(
                 if not can_store(have, t):
                     retyped.append(name)
                     rows.append(DriftRow(d, name, "retyped", have.simpleString(), type_text(t)))
-                else:
-                    wider = widen(have, t)
-                    if wider != have:
-                        changes[name] = (current[name][0], wider)
+                wider = widen(have, t)
+                if wider != have:
+                    changes[name] = (current[name][0], wider)
         for name, (_, have) in current.items():
             if name not in seen:
                 rows.append(DriftRow(d, name, "missing", have.simpleString(), None))
         drift.extend(rows)
         if retyped:
             rejected[d] = sorted(retyped)
-        else:
+        if accept_retyped or not retyped:
             accepted.append(d)
             current.update(changes)
     return current, accepted, rejected, drift
@@ -305,6 +310,7 @@ def load_bronze(
     run_dates: list[dt.date],
     on_step: Step = _noop,
     in_given_order: bool = False,
+    set_misfits_aside: bool = False,
 ) -> BronzeResult:
     """Land the good pages of ``run_dates`` in bronze, oldest date first.
 
@@ -316,6 +322,10 @@ def load_bronze(
     table unchanged.  Failed pages
     of the dates are stored in the quarantine table with their reason and
     body.  History rows are written after the data.
+
+    With ``set_misfits_aside`` a date isn't rejected for values of the wrong
+    type. Only those values read NULL, and the table ``values_set_aside``
+    keeps them with their page, position, column and text.
     """
     run_dates = list(dict.fromkeys(run_dates)) if in_given_order else sorted(set(run_dates))
     ref = lake.bronze
@@ -349,7 +359,7 @@ def load_bronze(
         on_step("quarantine", run_dates)
 
         records = parsed.where(F.col("reason").isNull()).select(
-            "run_date", F.posexplode("records").alias("position", "record")
+            "page_id", "run_date", F.posexplode("records").alias("position", "record")
         )
         stored, have = record_columns(spark, ref)
         per_date, collisions = flat_per_date(records, lake.find_maps, {n for n, t in have.items() if isinstance(t, T.MapType)})
@@ -359,8 +369,9 @@ def load_bronze(
         start = {n: (known[n][0] if n in known else tuple(n.split(".")), t) for n, t in have.items()}
         typed = {n: t for n, t in lake.columns("silver_orders") if n in COPIED_TO_SILVER}
         final, accepted, rejected, drift = fold_schema(
-            start, per_date, typed, [d for d in run_dates if d not in collisions]
+            start, per_date, typed, [d for d in run_dates if d not in collisions], set_misfits_aside
         )
+        retyped, rejected = (rejected, {}) if set_misfits_aside else ({}, rejected)
         rejected = dict(sorted({**rejected, **collisions}.items()))
 
         stored = with_new_names(stored, list(final), ref.partition_by)
@@ -381,20 +392,68 @@ def load_bronze(
         answered = {r[0] for r in parsed.where(F.col("reason").isNull()).select("run_date").distinct().collect()}
         loaded = [d for d in accepted if d in answered]
         counts: dict[dt.date, int] = {}
+        rows = bronze_rows(records.where(F.col("run_date").isin(loaded)), final, stored, retyped)
         if loaded:
-            rows = records.where(F.col("run_date").isin(loaded)).select(
-                *[extract_column(F.col("record"), path, t).alias(stored[n]) for n, (path, t) in final.items()],
-                F.col("run_date").alias("ingest_date"),
-            )
-            counts = replace_layer_dates(spark, lake, ref, rows, loaded)
+            if set_misfits_aside:
+                store_misfits(spark, lake, rows, loaded)
+            counts = replace_layer_dates(spark, lake, ref, rows.drop(*BESIDE_THE_ROW), loaded)
         on_step("bronze_write", accepted)
         ids = hist.record_loads(spark, lake.history, [hist.Load(ref.history_name, d, counts.get(d, 0)) for d in loaded])
         on_step("bronze_history", accepted)
-        return BronzeResult(accepted, rejected, drift, counts, dict(zip(loaded, ids)))
+        return BronzeResult(accepted, rejected, drift, counts, dict(zip(loaded, ids)), rows)
     finally:
         parsed.unpersist()
 
 
+# What bronze_rows gives beside the columns of bronze.
+BESIDE_THE_ROW = ("_page_id", "_position", "_misfits")
+
+
+def bronze_rows(records: DataFrame, columns: dict, stored: dict[str, str], retyped: dict[dt.date, list[str]]) -> DataFrame:
+    """Records as rows of bronze, with their page, position and values set aside.
+
+    Only the ``retyped`` columns of a date are judged value by value.
+    """
+    record, run_date = F.col("record"), F.col("run_date")
+    out, aside = [], []
+    for name, (path, dtype) in columns.items():
+        value = extract_column(record, path, dtype)
+        dates = [d for d, names in retyped.items() if name in names]
+        if dates:
+            sent = F.try_variant_get(record, json_path(list(path)), "variant")
+            value = F.when(run_date.isin(dates), fitting(sent, dtype)).otherwise(value)
+            aside.append(F.when(run_date.isin(dates), misfits(sent, dtype, name)).otherwise(F.array().cast(MISFITS_DDL)))
+        out.append(value.alias(stored[name]))
+    beside = [F.col("page_id"), F.col("position"), F.concat(F.array().cast(MISFITS_DDL), *aside)]
+    return records.select(*out, run_date.alias("ingest_date"), *[c.alias(n) for c, n in zip(beside, BESIDE_THE_ROW)])
+
+
+def store_misfits(spark: SparkSession, lake: Lake, rows: DataFrame, dates: list[dt.date]) -> None:
+    """Replace the dates' rows in ``values_set_aside``, one per value."""
+    values = rows.select(
+        F.col("_page_id").alias("page_id"), F.col("_position").alias("position"), F.inline("_misfits"), F.col("ingest_date").alias("run_date")
+    )
+    ref = lake.ref("values_set_aside", partition_by=("run_date",))
+    tables.create_if_missing(spark, ref, [(f.name, f.dataType) for f in values.schema.fields])
+    tables.replace_dates(spark, ref, values, dates, date_col="run_date", count_rows=False)
+
+
+def load_rejected_dates(spark: SparkSession, lake: Lake, pages: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
+    """Load dates that were rejected for values of the wrong type, through all layers.
+
+    Takes every date in ``rejected_dates`` by default. Returns the loaded bronze
+    rows with ``set_aside``, the number of values that each lost. They are worked out
+    anew from ``pages`` when read.
+    """
+    if dates is None:
+        tables.create_if_missing(spark, lake.rejections, [(f.name, f.dataType) for f in REJECTION_SCHEMA.fields])
+        dates = [r[0] for r in spark.table(lake.rejections.name).select("run_date").distinct().collect()]
+    result = load_bronze(spark, lake, pages, dates, set_misfits_aside=True)
+    promote_silver(spark, lake, dates)
+    publish_gold(spark, lake, dates)
+    return result.rows.withColumn("set_aside", F.size("_misfits")).drop(*BESIDE_THE_ROW)
+
+
 REJECTION_SCHEMA = T.StructType(
     [
         T.StructField("column_name", T.StringType()),
