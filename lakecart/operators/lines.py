@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakecart.operators.schema import names_in_records
 
 # Silver's declared columns, in table order.
 SILVER_COLUMNS = [
@@ -44,7 +47,29 @@ def _whole_quantity(quantity: Column) -> Column:
     return F.when(whole.isNull() | whole.between(-(2**31), 2**31 - 1), whole.try_cast("int")).otherwise(too_large.cast("int"))
 
 
-def cart_lines(carts: DataFrame, unit_price: float = DEFAULT_UNIT_PRICE) -> DataFrame:
+def _element_field(carts: DataFrame, field: str) -> str | None:
+    """The name of a ``products.<name>`` field if the elements have it."""
+    products = carts.schema["products"].dataType if "products" in carts.columns else None
+    names = products.elementType.fieldNames() if isinstance(products, T.ArrayType) and isinstance(products.elementType, T.StructType) else []
+    name = field.removeprefix("products.")
+    return name if name != field and name in names else None
+
+
+def _order_field(carts: DataFrame, field: str) -> Column:
+    """A bronze column by its name in the records; NULL if bronze lacks it."""
+    column = names_in_records(carts.columns).get(field)
+    return F.lit(None).cast("string") if column is None else F.col(f"`{column}`")
+
+
+def has_value(carts: DataFrame, field: str) -> Column:
+    """Whether a record holds a value of ``field``, as ``cart_lines`` reads it."""
+    name = _element_field(carts, field)
+    if name is None:
+        return _order_field(carts, field).isNotNull()
+    return F.coalesce(F.exists("products", lambda e: e[name].isNotNull()), F.lit(False))
+
+
+def cart_lines(carts: DataFrame, unit_price: float = DEFAULT_UNIT_PRICE, fields: dict[str, str] | None = None) -> DataFrame:
     """One silver line per ``products`` element of every cart row.
 
     ``id``/``userId`` become ``order_id``/``customer_id``; the element's
@@ -54,8 +79,13 @@ def cart_lines(carts: DataFrame, unit_price: float = DEFAULT_UNIT_PRICE) -> Data
     product fields.  Nothing is deduplicated.  Works for both the stored cart
     shape (string ids) and bronze as inferred from JSON (numeric ids), since
     every id is cast to text and the quantity to int.
+
+    ``fields`` adds text columns as ``{column: field}``: ``products.<name>`` from
+    the line's element, any other field from the order.
     """
     cols = set(carts.columns)
+    of_element = {c: name for c, field in (fields or {}).items() if (name := _element_field(carts, field))}
+    of_order = {c: field for c, field in (fields or {}).items() if c not in of_element}
 
     def opt(name: str, dtype: str) -> Column:
         return F.col(name) if name in cols else F.lit(None).cast(dtype)
@@ -68,6 +98,7 @@ def cart_lines(carts: DataFrame, unit_price: float = DEFAULT_UNIT_PRICE) -> Data
         opt("discount", "double").cast("double").alias("discount"),
         opt("date", "string").cast("string").alias("date"),
         F.col("ingest_date"),
+        *[_as_text(_order_field(carts, field)).alias(c) for c, field in of_order.items()],
     )
     quantity = _whole_quantity(F.col("item.quantity"))
     return exploded.select(
@@ -80,6 +111,7 @@ def cart_lines(carts: DataFrame, unit_price: float = DEFAULT_UNIT_PRICE) -> Data
         "discount",
         "date",
         "ingest_date",
+        *[_as_text(F.col("item")[of_element[c]]).alias(c) if c in of_element else F.col(c) for c in fields or {}],
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from lakecart.operators.lines import SILVER_COLUMNS, cart_lines, n_products
 from lakecart.operators.schema import FlatSchema, extract_column, infer_record_type
 from lakecart.plans import medallion as m
+from lakecart.plans.added_fields import add_fields
 from lakecart.plans.bronze_reports import run_evolve_bronze_union
 from lakecart.plans.erasure import erase_customers
 from lakecart.plans.history import HISTORY_SCHEMA, read_history
@@ -302,6 +303,16 @@ def run_backfill_dates(spark: SparkSession, folder: str) -> DataFrame:
     return m.read_gold(spark, lake)
 
 
+def run_add_fields_to_gold(spark: SparkSession, folder: str, fields: dict[str, str] | None = None) -> DataFrame:
+    """Gold after catching up every run date and then adding bronze fields to it:
+    by default each product's color and the city that the order ships to."""
+    fields = fields or {"color": "products.color", "shipping_city": "shipping.address.city"}
+    lake = new_lake(spark, folder, "fields", publish=True)
+    m.backfill(spark, lake, read_table(spark, folder, "api_pages"))
+    add_fields(spark, lake, fields)
+    return spark.table(lake.gold_target().table.name).select(*SILVER_COLUMNS, *fields)
+
+
 def run_layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill every run date of the captures, then reconcile the layers."""
     from lakecart.plans.reconciliation import layer_reconciliation

@@ -497,29 +497,56 @@ class SilverResult:
     snapshots: dict[dt.date, int]
 
 
+FIELDS_SCHEMA = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("bronze_field", T.StringType()),
+        T.StructField("added_at", T.TimestampType()),
+    ]
+)
+
+
+def fields_table(spark: SparkSession, lake: Lake) -> TableRef:
+    """The table of bronze fields that silver takes beside its declared columns."""
+    ref = lake.ref("added_fields", partition_by=())
+    tables.create_if_missing(spark, ref, [(f.name, f.dataType) for f in FIELDS_SCHEMA.fields])
+    return ref
+
+
+def added_fields(spark: SparkSession, lake: Lake) -> dict[str, str]:
+    """``{silver column: bronze field}`` of the fields added so far."""
+    lake.ensure_database(spark)
+    return {r.column_name: r.bronze_field for r in spark.table(fields_table(spark, lake).name).orderBy("added_at", "column_name").collect()}
+
+
 def promote_silver(
-    spark: SparkSession, lake: Lake, dates: list[dt.date] | None = None, on_step: Step = _noop
+    spark: SparkSession, lake: Lake, dates: list[dt.date] | None = None, on_step: Step = _noop, rebuild: bool = False
 ) -> SilverResult:
     """Explode the pending bronze dates into silver line items.
 
     Pending dates are those whose newest bronze load silver was not built
     from (new or reloaded).  The bronze read is pruned to those partitions;
     the line items are written by name in silver's declared order and
-    types, replacing each pending date.
+    types, replacing each pending date.  With ``rebuild`` all of ``dates``
+    that bronze holds are built again.
     """
     sref = lake.silver
     lake.ensure_database(spark)
     tables.create_if_missing(spark, sref, lake.columns("silver_orders"))
     history = hist.read_history(spark, lake.history)
-    pending = hist.pending_dates(history, lake.bronze.history_name, sref.history_name, dates)
+    if rebuild:
+        pending = {d: row[0] for d, row in hist.newest_by_date(history, lake.bronze.history_name).items() if dates is None or d in dates}
+    else:
+        pending = hist.pending_dates(history, lake.bronze.history_name, sref.history_name, dates)
     if not pending:
         return SilverResult({}, {})
+    fields = added_fields(spark, lake)
     bronze = spark.table(lake.bronze.name).where(F.col("ingest_date").isin(list(pending)))
     if "products" in bronze.columns:
-        lines = cart_lines(bronze, lake.unit_price)
+        lines = cart_lines(bronze, lake.unit_price, fields)
     else:
-        lines = spark.createDataFrame([], T.StructType([T.StructField(n, t) for n, t in lake.columns("silver_orders")]))
-    counts = replace_layer_dates(spark, lake, sref, lines.select(*SILVER_COLUMNS), list(pending))
+        lines = spark.createDataFrame([], spark.table(sref.name).schema)
+    counts = replace_layer_dates(spark, lake, sref, lines.select(*SILVER_COLUMNS, *fields), list(pending))
     on_step("silver_write", list(pending))
     ids = hist.record_loads(spark, lake.history, [hist.Load(sref.history_name, d, counts[d], pending[d]) for d in pending])
     on_step("silver_history", list(pending))
@@ -570,6 +597,8 @@ def publish_gold(
     refused: list[dt.date] = []
     if target.table is not None:
         tables.create_if_missing(spark, target.table, lake.columns("gold_orders"))
+        have = {n for n, _ in tables.table_columns(spark, target.table)}
+        tables.add_columns(spark, target.table, [c for c in tables.table_columns(spark, lake.silver) if c[0] not in have])
         counts = replace_layer_dates(spark, lake, target.table, silver, list(pending))
     else:
         published_before = set(newest[gold_name])
@@ -580,7 +609,7 @@ def publish_gold(
             # Published rows are silver's rows of those dates; their counts
             # come from silver's partitions, not from a pass over the data.
             obs_counts.update(tables.rows_per_date(spark, lake.silver, fresh))
-            rows = silver.where(F.col("ingest_date").isin(fresh)).select(*SILVER_COLUMNS)
+            rows = silver.where(F.col("ingest_date").isin(fresh)).select(*SILVER_COLUMNS, *added_fields(spark, lake))
             rows.write.format(target.fmt).options(**target.options).mode("append").save()
         counts = obs_counts
         pending = {d: pending[d] for d in fresh}
