@@ -103,3 +103,29 @@ def test_rejected_and_repeated_arrivals(spark):
     assert read_history(spark, lk.history).count() == 9
     late_pages.load_arrivals(spark, lk, pages, first=D3, last=D3)
     assert held() == {D1: 2, D2: 1}
+
+
+def test_a_backlog_takes_as_many_passes_as_its_most_reloaded_date(spark, monkeypatch):
+    # Made-up carts: each day brings a new run date and late pages of the one before, day 3 a field
+    # that widens the products, and day 4 a text where the earlier loads had numbers.
+    days = [dt.date(2026, 1, i) for i in range(1, 6)]
+    extra = {2: {"color": "red"}, 3: {"size": 4}}
+    rows = []
+    for i, d in enumerate(days):
+        for late in (0, 1):
+            cart = {"id": i, "userId": 7, "discount": "none" if (i, late) == (2, 1) else 1.5, "products": [{"productId": late, "quantity": 1, **extra.get(i, {})}]}
+            rows.append((2 * i + late, "/carts", d, dt.datetime(2026, 1, i + 1 + late, 5), 200, json.dumps(cart)))
+    pages = spark.createDataFrame(rows, PAGES_DDL)
+    passes = []
+    load = m.load_bronze
+    monkeypatch.setattr(m, "load_bronze", lambda *args, **kw: passes.append(args[3]) or load(*args, **kw))
+    together, by_day = lake(spark, publish=True), lake(spark, publish=True)
+    outcome = late_pages.load_arrivals(spark, together, pages)
+    assert len(passes) == 2
+    daily = [o for i in range(1, 7) for o in late_pages.load_arrivals(spark, by_day, pages, dt.date(2026, 1, i), dt.date(2026, 1, i))]
+    assert outcome == daily and [o.run_date for o in outcome if o.status == "rejected"] == [days[2]]
+    for name in ("bronze_orders", "silver_orders", "gold_orders", "rejected_dates"):
+        a, b = (spark.table(lk.ref(name).name) for lk in (together, by_day))
+        assert a.dtypes == b.dtypes and Counter(map(str, a.collect())) == Counter(map(str, b.collect()))
+    history = [Counter((r.table_name, r.ingest_date, r.added_records) for r in read_history(spark, lk.history).collect()) for lk in (together, by_day)]
+    assert history[0] == history[1]
