@@ -262,3 +262,20 @@ def test_command_line_publishes_through_a_connector(spark, capsys):
     summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert spark.read.json(warehouse).count() == summary["gold_rows"][str(D2)] > 0
     assert len(set(summary["snapshots"].values())) == 3 and None not in summary["snapshots"].values()
+
+
+def test_many_partitions_are_emptied_without_a_statement_for_each(spark, monkeypatch):
+    ref = lake(spark).ref("t")
+    lake_db = ref.name.split(".")[0]
+    spark.sql(f"CREATE DATABASE {lake_db}")
+    days = [dt.date(2026, 1, i) for i in range(1, 6)]
+    tables.create_if_missing(spark, ref, [("n", T.IntegerType()), ("ingest_date", T.DateType())])
+    tables.append(spark, ref, spark.createDataFrame([(i, d) for i, d in enumerate([*days, None])], "n int, ingest_date date"))
+    assert spark.table(ref.name).count() == 6
+    statements = []
+    run = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *args, **kw: statements.append(text) or run(self, text, *args, **kw))
+    tables.clear_partitions(spark, ref, [p for p in tables.partitions(spark, ref) if p["ingest_date"] != "2026-01-02"])
+    assert not [s for s in statements if s.startswith("INSERT")]
+    assert [tuple(r) for r in spark.table(ref.name).collect()] == [(1, days[1])]
+    assert len(tables.partitions(spark, ref)) == 6
