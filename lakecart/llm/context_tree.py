@@ -218,6 +218,44 @@ def byte_scores(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
     return trees.applyInPandas(scores, "gram long, n long, score double")
 
 
+class GramScores:
+    """Scores by gram, found by a hash of the gram.
+
+    Grams with the same hash stand together, so the first place looked at is
+    nearly always the right one. A binary search over so many grams would wait
+    for the memory at every step.
+    """
+
+    def __init__(self, grams: np.ndarray, scores: np.ndarray):
+        self.shift = np.uint64(63 - max(1, len(grams)).bit_length())
+        hashes = self._hash(grams)
+        order = np.argsort(hashes, kind="stable")
+        self.start = np.append(0, np.cumsum(np.bincount(hashes, minlength=1 << 64 - int(self.shift)))).astype(np.int32)
+        self.longest = int(np.diff(self.start).max())
+        # The last row is for hashes above all others.
+        self.grams, self.scores = np.append(grams[order], -1), np.append(scores[order], 0.0)
+
+    def _hash(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of those ``grams`` that are known, in their order, and the others."""
+        hashes = self._hash(grams)
+        place = self.start[hashes]
+        there = self.grams[place] == grams
+        rest = np.flatnonzero(~there)
+        for step in range(1, self.longest):
+            at = self.start[hashes[rest]] + step
+            inside = at < self.start[hashes[rest] + 1]
+            rest, at = rest[inside], at[inside]
+            if not len(rest):
+                break
+            hit = self.grams[at] == grams[rest]
+            place[rest[hit]], there[rest[hit]] = at[hit], True
+            rest = rest[~hit]
+        return self.scores[place[there]], grams[~there]
+
+
 def _most_frequent(rows: DataFrame, most: int) -> Column:
     """Holds for the rows with the largest ``n``, at most ``most`` of them; equal counts stay together."""
     least, taken = None, 0
@@ -245,14 +283,14 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     words = words.withColumn("base", base(F.col("n")))
     grams = written(byte_scores(written(gram_counts(docs, learn, depth, text), "grams"), depth), "grams")
     hot_words = words.where(_most_frequent(words, HOT_WORDS)).toArrow()
-    hot_grams = grams.where(_most_frequent(grams, HOT_GRAMS)).select("gram", "score").toArrow().sort_by("gram")
-    # The last row is for words that aren't there, the last gram for those above all others.
+    hot_grams = grams.where(_most_frequent(grams, HOT_GRAMS)).select("gram", "score").toArrow()
+    # The last row is for words that aren't there.
     values = np.vstack([np.column_stack([hot_words["n"].to_numpy() > 0, hot_words["base"].to_numpy()]), np.zeros(2)])
-    known = np.append(hot_grams["gram"].to_numpy(), np.iinfo(np.int64).max)
-    shared = docs.sparkSession.sparkContext.broadcast((hot_words["word"].to_pylist(), values, known, np.append(hot_grams["score"].to_numpy(), 0.0)))
+    known = GramScores(hot_grams["gram"].to_numpy(), hot_grams["score"].to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast((hot_words["word"].to_pylist(), values, known))
 
     def make():
-        names, values, known, scores = shared.value
+        names, values, known = shared.value
         row = {w: i for i, w in enumerate(names)}.get
 
         def of_text(t: str | None) -> tuple:
@@ -262,10 +300,9 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             other_words = [found[i] for i in np.flatnonzero(at < 0)]
             score, other_grams = 0.0, []
             for code in _grams([b" ".join(found)], depth):
-                place = np.searchsorted(known, code)
-                there = known[place] == code
-                score += float(scores[place[there]].sum())
-                other_grams += code[~there].tolist()
+                scores, others = known.find(code)
+                score += float(scores.sum())
+                other_grams += others.tolist()
             return len(found), len((t or "").encode("utf-8", "replace")), int(n_known), base_score, score, other_words or None, other_grams or None
 
         return of_text

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,16 @@ def test_pipeline_runs_on_odd_rows(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert rows.where("not exact").count() == 0
     assert 500 < rows.count() < 1000
+
+
+def test_gram_scores_are_found_whatever_their_hashes():
+    rng = np.random.default_rng(1)
+    grams = np.unique(rng.integers(0, 1 << 56, 50_000))
+    scores = -rng.random(len(grams))
+    asked = rng.permutation(np.concatenate([grams[::3], grams[:500], rng.integers(0, 1 << 56, 5_000), [0, (1 << 56) - 1]]))
+    by_gram = dict(zip(grams.tolist(), scores.tolist()))
+    for known in (len(grams), 1, 0):
+        table = dict(list(by_gram.items())[:known])
+        found, others = context_tree.GramScores(grams[:known], scores[:known]).find(asked)
+        assert found.tolist() == [table[g] for g in asked.tolist() if g in table]
+        assert others.tolist() == [g for g in asked.tolist() if g not in table]
