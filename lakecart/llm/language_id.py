@@ -18,16 +18,32 @@ DOCS_PER_LANGUAGE = 1000
 #: Words and n-grams found less often in every language tell little; they are left to shorter n-grams.
 MIN_COUNT = 2
 GRAMS = (5, 4, 3, 2, 1)
+#: Chunks of text whose scores a worker remembers; each takes some 200 bytes.
+REMEMBERED = 100_000
 #: Words after which further evidence no longer raises the certainty.
 FULL_EVIDENCE = 20
 
 _LETTERS = regex.compile(r"\p{L}+")
 
 
+class Frequencies:
+    """Log frequencies of words or n-grams in each language: one row of a shared table for each unit."""
+
+    def __init__(self, units: list[str], table: np.ndarray):
+        self.units, self.table = units, table
+        self.row = {u: i for i, u in enumerate(units)}
+
+    def __reduce__(self):
+        return type(self), (self.units, self.table)
+
+    def get(self, unit: str) -> np.ndarray | None:
+        return None if (i := self.row.get(unit)) is None else self.table[i]
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams in each of ``languages``."""
 
-    def __init__(self, languages: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
+    def __init__(self, languages: list[str], words: Frequencies, grams: Frequencies):
         self.languages, self.words, self.grams = languages, words, grams
         self._forget()
 
@@ -68,7 +84,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without letters."""
-        if len(self.rows) > 300_000:
+        if len(self.rows) > REMEMBERED:
             self._forget()
         known = self.rows.get
         rows = [row if (row := known(chunk)) is not None else self._row(chunk) for chunk in (text or "").split()]
@@ -82,12 +98,13 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def _frequencies(counts: DataFrame, unit: str, languages: list[str]) -> dict[str, np.ndarray]:
+def _frequencies(counts: DataFrame, unit: str, languages: list[str]) -> Frequencies:
     """Smoothed log frequency of each unit in each language."""
     wide = counts.groupBy(unit).agg(*[F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)])
     totals = np.array(wide.agg(*[F.sum(f"n{i}") for i in range(len(languages))]).first(), dtype=float)
     rows = wide.where(F.array_max(F.array(*[f"n{i}" for i in range(len(languages))])) >= MIN_COUNT).collect()
-    return {r[0]: np.log((np.array(r[1:]) + 0.1) / (totals + 0.1 * len(rows))).astype(np.float32) for r in rows}
+    counted = np.array([r[1:] for r in rows], float).reshape(-1, len(languages))
+    return Frequencies([r[0] for r in rows], np.log((counted + 0.1) / (totals + 0.1 * len(rows))).astype(np.float32))
 
 
 def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, key: str = "doc_id") -> LanguageModel:
@@ -100,7 +117,8 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, k
     sizes = {r[0]: r[1] for r in docs.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], {}, {})
+        nothing = Frequencies([], np.zeros((0, 0), np.float32))
+        return LanguageModel([], nothing, nothing)
     share = F.coalesce(*[F.when(F.col("lang") == x, F.lit(min(1.0, docs_per_language / n))) for x, n in sizes.items()])
     chosen = docs.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20))
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")

@@ -1,6 +1,7 @@
 """Models trained on the sample corpus, judged on rows they didn't learn from."""
 
 import os
+import pickle
 
 import numpy as np
 import pytest
@@ -91,3 +92,17 @@ def test_gram_scores_are_found_whatever_their_hashes():
         found, others = context_tree.GramScores(grams[:known], scores[:known]).find(asked)
         assert found.tolist() == [table[g] for g in asked.tolist() if g in table]
         assert others.tolist() == [g for g in asked.tolist() if g not in table]
+
+
+def test_language_model_shares_one_table_and_forgets_old_chunks(monkeypatch):
+    units = [f"w{i}" for i in range(1000)]
+    table = np.random.default_rng(1).random((1000, 2), np.float32)
+    frequencies = language_id.Frequencies(units, table)
+    model = pickle.loads(pickle.dumps(language_id.LanguageModel(["a", "b"], frequencies, frequencies)))
+    # One array for all words: arrays of their own would take several times the memory in each worker.
+    assert model.words.get("w7").base is model.words.get("w8").base and model.words.get("x") is None
+    assert model.words.get("w7").tolist() == table[7].tolist()
+    monkeypatch.setattr(language_id, "REMEMBERED", 50)
+    texts = [f"word{'x' * i} again" for i in range(200)]
+    first = [model.predict(t) for t in texts]
+    assert len(model.rows) < 60 and first == [model.predict(t) for t in texts]
