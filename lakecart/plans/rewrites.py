@@ -89,7 +89,7 @@ def rewrite_dates(
     rows.write.parquet(copy)
     _log(spark, lake, rewrite_id, layer, dates, copy, "copied")
     on_step(f"{layer}_copied", dates)
-    counts = tables.replace_dates(spark, layer_table(lake, layer), spark.read.parquet(copy), dates)
+    counts = tables.replace_dates(spark, layer_table(lake, layer), spark.read.parquet(copy), dates, by_date=True)
     on_step(f"{layer}_replaced", dates)
     _record(spark, lake, layer, counts)
     _log(spark, lake, rewrite_id, layer, dates, copy, "replaced")

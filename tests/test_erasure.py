@@ -12,6 +12,7 @@ from lakecart.plans import layer_runs as lr
 from lakecart.plans import medallion as m
 from lakecart.plans.erasure import erase_customers
 from lakecart.plans.history import read_history
+from lakecart.session import new_work_dir, unique_name
 from lakecart.sources.tables import delete_folder
 
 CARTS = "id string, userId string, products array<struct<productId:string,quantity:int>>, ingest_date date"
@@ -57,3 +58,20 @@ def test_nothing_of_the_customer_is_left_and_nothing_else_is_lost(spark, step):
         assert Counter((r[column], r.ingest_date) for r in stored) == Counter((r[1], r[3]) for r in want)
     dates = Counter(r.ingest_date for r in read_history(spark, lk.history).collect())
     assert dates[D1] >= 6 and dates[D3] == 3
+
+
+def test_rows_that_lie_by_date_are_not_shuffled_again(spark, monkeypatch):
+    lk = m.Lake(root=new_work_dir(spark, "test"), database=unique_name("test"), publish=True)
+    ddl = "id string, userId string, products array<struct<productId: string, quantity: int>>, ingest_date date"
+    day = dt.date(2026, 1, 1)
+    carts = [(str(i), str(i % 2), [("1", 1), ("2", 1)], day + dt.timedelta(i % 3)) for i in range(12)]  # made up for the test
+    m.land_bronze_batch(spark, lk, spark.createDataFrame(carts, ddl))
+    hints = []
+    frame = type(spark.range(1))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *args: hints.append(name) or hint(self, name, *args))
+    m.promote_silver(spark, lk)
+    m.publish_gold(spark, lk)
+    report = erase_customers(spark, lk, ["1"]).collect()
+    assert "rebalance" not in hints
+    assert {(r.layer, r.rows_before, r.erased_rows, r.remaining_rows) for r in report} == {("bronze", 4, 2, 2), ("silver", 8, 4, 4), ("gold", 8, 4, 4)}
