@@ -29,9 +29,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPLIT = regex.compile(PATTERN)
 #: A space with white space on both sides; the pattern then splits by what is around it.
 INNER_SPACE = re.compile(r" (?<=\s )(?=\s)")
-#: Sizes at which what a Python worker remembers is forgotten and built anew; together some 300 MB.
+#: Sizes at which what a Python worker remembers is forgotten and built anew; together some 200 MB.
 MAX_MOVES = 600_000
-MAX_WORDS = 500_000
+MAX_WORDS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

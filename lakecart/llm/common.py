@@ -13,6 +13,8 @@ from lakecart.session import new_work_dir
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
+#: Characters of text after which a worker hands on the results it holds.
+HELD_CHARS = 1 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,16 +51,29 @@ def text_udf(returns: str, make: Callable[[], Callable[[str | None], tuple]]):
     """A vectorised function of a text column that returns a struct.
 
     ``make`` runs once per task and returns the function applied to each text,
-    which gives the struct's fields in order. Marked non-deterministic only so
-    that the optimizer never evaluates it twice for one row.
+    which gives the struct's fields in order. Results are handed on in small
+    parts, since those of a whole batch can take several times its memory.
+    Marked non-deterministic only so that the optimizer never evaluates it
+    twice for one row.
     """
     names = [part.split()[0] for part in returns.split(", ")]
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, zip(*rows))}, columns=names)
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         of_text = make()
         for texts in batches:
-            rows = [of_text(t if isinstance(t, (str, bytes)) else None) for t in texts]
-            yield pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, zip(*rows))}, columns=names)
+            rows, held = [], 0
+            for t in texts:
+                t = t if isinstance(t, (str, bytes)) else None
+                rows.append(of_text(t))
+                held += len(t or "")
+                if held >= HELD_CHARS:
+                    yield frame(rows)
+                    rows, held = [], 0
+            if rows:
+                yield frame(rows)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(run, returns).asNondeterministic()

@@ -6,6 +6,8 @@ unseen word is scored by its longest character n-grams that are known.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,9 @@ class Frequencies:
     def __reduce__(self):
         return type(self), (self.units, self.table)
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.units)
+
     def get(self, unit: str) -> np.ndarray | None:
         return None if (i := self.row.get(unit)) is None else self.table[i]
 

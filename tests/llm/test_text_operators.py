@@ -5,11 +5,12 @@ import os
 import random
 import struct
 
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from lakecart.llm import byte_bpe, chat_format, decontamination, minhash, quality_rules, sharding, url_templates
+from lakecart.llm import byte_bpe, chat_format, common, decontamination, minhash, quality_rules, sharding, url_templates
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, found string, score string"
 
@@ -143,6 +144,16 @@ def test_tokens_equal_the_library_and_decode_exactly(spark):
         assert row.decoded == (row.text or "")
 
 
+def test_results_are_handed_on_before_a_batch_ends(spark, monkeypatch):
+    monkeypatch.setattr(common, "HELD_CHARS", 10)
+    texts = [None, "", "abcd", "é" * 6, "x" * 25, None, "yz"]
+    both = common.text_udf("n bigint, same string", lambda: lambda t: (len(t or ""), t))
+    parts = list(both.func(iter([pd.Series(texts, dtype=object), pd.Series(["x" * 10])])))
+    assert [p["same"].tolist() for p in parts] == [texts[:4], texts[4:5], texts[5:], ["x" * 10]]
+    rows = documents(spark, texts * 20).withColumn("got", both(F.col("text"))).collect()
+    assert len(rows) == 140 and all(r.got.same == r.text and r.got.n == len(r.text or "") for r in rows)
+
+
 def test_utf8_stream_waits_for_whole_characters():
     data = "aé中😀z".encode()
     for size in range(1, 5):
